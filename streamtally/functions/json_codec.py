@@ -31,7 +31,7 @@ def parse_variant(text: Column) -> Column:
 
 def variant_kind(v: Column, path: str = "$") -> Column:
     """Type name of the value at ``path`` (``OBJECT<...>``, ``STRING``, ...)."""
-    return F.schema_of_variant(F.variant_get(v, path) if path != "$" else v)
+    return F.schema_of_variant(F.variant_get(v, path, "variant") if path != "$" else v)
 
 
 def is_object(v: Column) -> Column:

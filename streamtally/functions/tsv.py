@@ -80,7 +80,7 @@ def typed_double(c: Column) -> Column:
 
 def typed_date(c: Column) -> Column:
     """DATE when the text is exactly 8 digits ``yyyyMMdd`` forming a real date."""
-    return F.when(c.rlike(_EIGHT_DIGITS), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(_EIGHT_DIGITS), F.try_to_date(c, "yyyyMMdd"))
 
 
 def typed_events(parsed: DataFrame, keep: list[str]) -> DataFrame:
