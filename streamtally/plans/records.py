@@ -277,6 +277,11 @@ def positioned_records(records: DataFrame) -> DataFrame:
                          "arrived_at", "first_read_at")
 
 
+def read_keyed_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every record once, with its position in its shard and its first read."""
+    return positioned_records(stream_records(spark, sf_dir))
+
+
 RESUME_FROM_CHECKPOINT_SQL = """
 WITH u AS (SELECT DISTINCT stream_name, shard_id, sequence_number, partition_key, arrived_at FROM stream_records),
 cp AS (SELECT stream_name, shard_id, max(CAST(sequence_number AS DECIMAL(38,0))) AS pos

@@ -57,12 +57,14 @@ def _run_partition(writer, batch_id):
     return run
 
 
-def callback_sink(df: DataFrame, callback, batch_id: int = 0, checkpoint: str | None = None):
+def callback_sink(df: DataFrame, callback, batch_id: int = 0, checkpoint: str | None = None,
+                  available_now: bool = False):
     """Call ``callback`` for every row of ``df``.
 
     A batch DataFrame is delivered as one batch, ``batch_id``.  A streaming
     DataFrame starts a query that delivers every micro-batch under its own
-    id; the query is returned.
+    id (only the data available now, with ``available_now``); the query is
+    returned.
     """
     writer = _as_writer(callback)
     if df.isStreaming:
@@ -71,6 +73,8 @@ def callback_sink(df: DataFrame, callback, batch_id: int = 0, checkpoint: str |
         w = df.writeStream.foreachBatch(each_batch)
         if checkpoint:
             w = w.option("checkpointLocation", checkpoint)
+        if available_now:
+            w = w.trigger(availableNow=True)
         return w.start()
     df.foreachPartition(_run_partition(writer, batch_id))
     return None
