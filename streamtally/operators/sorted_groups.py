@@ -70,3 +70,53 @@ def iter_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd
         pending.append(batch.iloc[bounds[-2]:bounds[-1]])
     if pending:
         yield pd.concat(pending, ignore_index=True)
+
+
+def iter_group_blocks(batches: Iterator[pd.DataFrame], keys: list[str],
+                      min_rows: int = 65_536) -> Iterator[pd.DataFrame]:
+    """Yield blocks of complete groups, each of at least ``min_rows`` rows but the last.
+
+    Blocks let a function work on many small groups at once with vectorised
+    code; a group is never split between blocks.  Memory holds one block
+    plus the group that is still open.
+    """
+    done: list[pd.DataFrame] = []
+    done_rows = 0
+    open_part: list[pd.DataFrame] = []
+    for batch in batches:
+        if len(batch) == 0:
+            continue
+        batch = batch.reset_index(drop=True)
+        starts = _starts(batch, keys)
+        cont = bool(open_part) and _same_group(open_part[-1], batch, keys)
+        if cont and len(starts) == 1:
+            open_part.append(batch)
+            continue
+        if cont:
+            open_part.append(batch.iloc[:starts[1]])
+            rest, rest_starts = batch.iloc[starts[1]:], starts[1:] - starts[1]
+        else:
+            rest, rest_starts = batch, starts
+        done.extend(open_part)
+        done_rows += sum(len(p) for p in open_part)
+        last = int(rest_starts[-1])
+        if last > 0:
+            done.append(rest.iloc[:last])
+            done_rows += last
+        open_part = [rest.iloc[last:]]
+        if done_rows >= min_rows:
+            yield pd.concat(done, ignore_index=True)
+            done, done_rows = [], 0
+    tail = done + open_part
+    if tail:
+        yield pd.concat(tail, ignore_index=True)
+
+
+def group_index(block: pd.DataFrame, keys: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(group id of every row, first row of every group, end row of every group)."""
+    starts = _starts(block, keys)
+    gid = np.zeros(len(block), dtype=np.int64)
+    gid[starts[1:]] = 1
+    gid = np.cumsum(gid)
+    ends = np.append(starts[1:], len(block)).astype(np.int64)
+    return gid, starts.astype(np.int64), ends

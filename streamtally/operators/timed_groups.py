@@ -47,59 +47,161 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from streamtally.functions.timekeys import GROUP_SECONDS, instant_micros
-from streamtally.operators.sorted_groups import iter_groups
+from streamtally.operators.sorted_groups import group_index, iter_group_blocks
 
 _NEG_INF = np.iinfo(np.int64).min
 _POS_INF = np.iinfo(np.int64).max
 _MICROS = 1_000_000
 
 
-def _last_starts(u: np.ndarray, width: int) -> np.ndarray:
-    """For every event index, the index of the last group start of its chain.
+class _Layout:
+    """Rows of a block as one sorted int64 array ``group * shift + offset in segment``.
 
-    ``u`` is sorted and distinct.  The chain from event i continues at the
-    first event at or after ``u[i] + width``; it ends at the last event whose
-    successor falls beyond the array.
+    Offsets plus one group lifetime stay below ``shift``, so a search for
+    "first row at or after t + width" never leaves the row's own group.
     """
-    n = len(u)
-    nxt = np.searchsorted(u, u + width, side="left")
-    jump = np.where(nxt < n, nxt, np.arange(n))
-    while True:
-        nj = jump[jump]
-        if np.array_equal(nj, jump):
-            return jump
-        jump = nj
 
-
-def _segment_map(u: np.ndarray, seg_start: int, seg_len: int, width: int) -> list[tuple[int, int, int | None]]:
-    """Intervals ``(lo, hi]`` of entry deadline -> deadline handed to the next segment.
-
-    A free entry (no open group) is the deadline ``_NEG_INF + 1``.  A handed-on
-    deadline of ``None`` means the last group closes inside the segment.
+    def __init__(self, block: pd.DataFrame, seg_len: int, width: int):
+        self.gid, self.gstart, self.gend = group_index(block, ["_key", "_seg"])
+        self.t = block["_t"].to_numpy(dtype=np.int64)
+        seg = block["_seg"].to_numpy(dtype=np.int64)
+        self.seg_start = seg * seg_len
+        self.shift = 1 << int(np.ceil(np.log2(seg_len + width + 1)))
+        if len(self.gstart) * self.shift >= (1 << 62):
+            raise ValueError("block too large for the segment length")
+        self.comb = self.gid * self.shift + (self.t - self.seg_start)
+        self.nxt = np.searchsorted(self.comb, self.comb + width, side="left")
+
+    def group_base(self, groups: np.ndarray) -> np.ndarray:
+        return groups * self.shift
+
+    def last_starts(self) -> np.ndarray:
+        """Per row, the row of the last group start of the chain that starts there."""
+        own = np.arange(len(self.t))
+        jump = np.where(self.nxt < self.gend[self.gid], self.nxt, own)
+        while True:
+            nj = jump[jump]
+            if np.array_equal(nj, jump):
+                return jump
+            jump = nj
+
+
+def _segment_maps_block(block: pd.DataFrame, seg_len: int, width: int) -> pd.DataFrame:
+    """Interval maps ``(lo, hi] -> exit`` of every (key, segment) of a block.
+
+    Candidates are the distinct times in a segment's first group lifetime
+    and the first time after it; an entry deadline D selects the first
+    candidate at or after D.  Neighbouring candidates with the same handed-on
+    deadline are merged, and every group gets a last interval for entries
+    after all its candidates.
     """
-    n = len(u)
-    k = int(np.searchsorted(u, seg_start + width, side="left"))
-    cand = np.arange(min(k + 1, n))
-    last = _last_starts(u, width)[cand]
-    exits = u[last] + width
-    seg_end = seg_start + seg_len
-    out: list[tuple[int, int, int | None]] = []
-    lo = _NEG_INF
-    for j in range(len(cand)):
-        ex = int(exits[j])
-        ex_val = ex if ex > seg_end else None
-        hi = int(u[cand[j]])
-        if out and out[-1][2] == ex_val:
-            out[-1] = (out[-1][0], hi, ex_val)
-        else:
-            out.append((lo, hi, ex_val))
-        lo = hi
-    out.append((lo, _POS_INF, None))
-    return out
-
-
-def _as_scalar(v):
-    return None if pd.isna(v) else v
+    lay = _Layout(block, seg_len, width)
+    n = len(lay.t)
+    groups = np.arange(len(lay.gstart))
+    off = lay.t - lay.seg_start
+    first_of_time = np.ones(n, dtype=bool)
+    first_of_time[1:] = lay.comb[1:] != lay.comb[:-1]
+    early = first_of_time & (off < width)
+    first_late = np.searchsorted(lay.comb, lay.group_base(groups) + width, side="left")
+    late = first_late[first_late < lay.gend]
+    cand = np.union1d(np.flatnonzero(early), late)
+    last = lay.last_starts()
+    exits = lay.t[last[cand]] + width
+    has_exit = exits > lay.seg_start[cand] + seg_len
+    cg = lay.gid[cand]
+    hi = lay.t[cand]
+    new_group = np.ones(len(cand), dtype=bool)
+    new_group[1:] = cg[1:] != cg[:-1]
+    lo = np.full(len(cand), _NEG_INF, dtype=np.int64)
+    lo[1:] = np.where(new_group[1:], _NEG_INF, hi[:-1])
+    exit_key = np.where(has_exit, exits, _NEG_INF)
+    new_run = new_group.copy()
+    new_run[1:] |= exit_key[1:] != exit_key[:-1]
+    run_first = np.flatnonzero(new_run)
+    run_last = np.append(run_first[1:], len(cand)) - 1
+    group_last = np.append(np.flatnonzero(new_group)[1:], len(cand)) - 1
+    keys = block["_key"].to_numpy()
+    segs = block["_seg"].to_numpy(dtype=np.int64)
+    rg, fg = cg[run_first], cg[group_last]
+    out_exit = np.where(has_exit[run_first], exits[run_first].astype(np.float64), np.nan)
+    return pd.DataFrame({
+        "_key": np.concatenate((keys[lay.gstart[rg]], keys[lay.gstart[fg]])),
+        "_seg": np.concatenate((segs[lay.gstart[rg]], segs[lay.gstart[fg]])),
+        "_lo": np.concatenate((lo[run_first], hi[group_last])),
+        "_hi": np.concatenate((hi[run_last], np.full(len(fg), _POS_INF, dtype=np.int64))),
+        "_exit": np.concatenate((out_exit, np.full(len(fg), np.nan))),
+    })
+
+
+def _stitch_block(block: pd.DataFrame, seg_len: int) -> pd.DataFrame:
+    """Entry deadline of every (key, segment) that starts with a group still open.
+
+    Walks each key's segments in time order: a segment's entry is the
+    deadline handed on by the segment just before it, when that deadline is
+    later than the segment's start.
+    """
+    gid, _, _ = group_index(block, ["_key"])
+    keys = block["_key"].to_numpy()
+    segs = block["_seg"].to_numpy(dtype=np.int64).tolist()
+    los = block["_lo"].to_numpy(dtype=np.int64).tolist()
+    his = block["_hi"].to_numpy(dtype=np.int64).tolist()
+    exits = block["_exit"].to_numpy(dtype=np.float64).tolist()
+    gids = gid.tolist()
+    out_k, out_s, out_e = [], [], []
+    n = len(segs)
+    i = 0
+    while i < n:
+        g = gids[i]
+        deadline, prev_seg = None, None
+        while i < n and gids[i] == g:
+            seg = segs[i]
+            if deadline is not None and (prev_seg != seg - 1 or deadline <= seg * seg_len):
+                deadline = None
+            if deadline is not None:
+                out_k.append(keys[i])
+                out_s.append(seg)
+                out_e.append(deadline)
+            d = _NEG_INF + 1 if deadline is None else deadline
+            found, handed = False, None
+            while i < n and gids[i] == g and segs[i] == seg:
+                if not found and los[i] < d <= his[i]:
+                    found = True
+                    e = exits[i]
+                    handed = None if e != e else int(e)
+                i += 1
+            deadline, prev_seg = handed, seg
+    return pd.DataFrame({"_key": pd.Series(out_k, dtype=object), "_seg": pd.Series(out_s, dtype=np.int64),
+                         "_entry": pd.Series(out_e, dtype=np.int64)})
+
+
+def _emit_block(block: pd.DataFrame, seg_len: int, width: int) -> pd.DataFrame:
+    """Partial (key, group start, rows) of every (key, segment), replayed from its entry deadline."""
+    lay = _Layout(block, seg_len, width)
+    groups = np.arange(len(lay.gstart))
+    entry = block["_entry"].to_numpy(dtype=np.float64)[lay.gstart]
+    has = ~np.isnan(entry)
+    cur = lay.gstart.copy()
+    ent = entry[has].astype(np.int64)
+    cur[has] = np.searchsorted(lay.comb, lay.group_base(groups[has]) + (ent - lay.seg_start[lay.gstart[has]]),
+                               side="left")
+    out_g = [groups[has]]
+    out_start = [ent - width]
+    out_n = [cur[has] - lay.gstart[has]]
+    active = np.flatnonzero(cur < lay.gend)
+    while len(active):
+        c = cur[active]
+        nx = lay.nxt[c]
+        out_g.append(active)
+        out_start.append(lay.t[c])
+        out_n.append(nx - c)
+        cur[active] = nx
+        active = active[nx < lay.gend[active]]
+    g = np.concatenate(out_g)
+    start = np.concatenate(out_start)
+    n = np.concatenate(out_n)
+    keep = n > 0
+    keys = block["_key"].to_numpy()
+    return pd.DataFrame({"_key": keys[lay.gstart[g[keep]]], "_start": start[keep], "n": n[keep]})
 
 
 def timed_group_count(df: DataFrame, key: str, time_col: str, group_seconds: int = GROUP_SECONDS,
@@ -118,7 +220,8 @@ def timed_group_count(df: DataFrame, key: str, time_col: str, group_seconds: int
 
     events = (df.select(F.col(key).alias("_key"), instant_micros(df, time_col).alias("_t"))
               .where(F.col("_t").isNotNull())
-              .withColumn("_seg", F.floor(F.col("_t") / F.lit(seg_len)).cast("bigint")))
+              .withColumn("_seg", ((F.col("_t") - F.pmod(F.col("_t"), F.lit(seg_len))) / F.lit(seg_len))
+                          .cast("bigint")))
     by_segment = events.repartition("_key", "_seg").sortWithinPartitions("_key", "_seg", "_t")
 
     map_schema = StructType([
@@ -127,17 +230,8 @@ def timed_group_count(df: DataFrame, key: str, time_col: str, group_seconds: int
     ])
 
     def segment_maps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = []
-        for g in iter_groups(batches, ["_key", "_seg"]):
-            k, seg = _as_scalar(g["_key"].iloc[0]), int(g["_seg"].iloc[0])
-            u = np.unique(g["_t"].to_numpy(dtype=np.int64))
-            for lo, hi, ex in _segment_map(u, seg * seg_len, seg_len, width):
-                rows.append((k, seg, lo, hi, ex))
-            if len(rows) >= 10_000:
-                yield pd.DataFrame(rows, columns=["_key", "_seg", "_lo", "_hi", "_exit"])
-                rows = []
-        if rows:
-            yield pd.DataFrame(rows, columns=["_key", "_seg", "_lo", "_hi", "_exit"])
+        for block in iter_group_blocks(batches, ["_key", "_seg"]):
+            yield _segment_maps_block(block, seg_len, width)
 
     maps = by_segment.mapInPandas(segment_maps, map_schema)
 
@@ -146,37 +240,8 @@ def timed_group_count(df: DataFrame, key: str, time_col: str, group_seconds: int
     ])
 
     def stitch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = []
-        for g in iter_groups(batches, ["_key"]):
-            k = _as_scalar(g["_key"].iloc[0])
-            segs = g["_seg"].to_numpy(dtype=np.int64)
-            los = g["_lo"].to_numpy(dtype=np.int64)
-            his = g["_hi"].to_numpy(dtype=np.int64)
-            exits = g["_exit"].to_numpy(dtype=np.float64)
-            deadline = None
-            prev_seg = None
-            i, n = 0, len(g)
-            while i < n:
-                seg = int(segs[i])
-                j = i
-                while j < n and segs[j] == seg:
-                    j += 1
-                if deadline is not None and (prev_seg != seg - 1 or deadline <= seg * seg_len):
-                    deadline = None
-                if deadline is not None:
-                    rows.append((k, seg, deadline))
-                d = _NEG_INF + 1 if deadline is None else deadline
-                nxt = None
-                for r in range(i, j):
-                    if los[r] < d <= his[r]:
-                        nxt = None if np.isnan(exits[r]) else int(exits[r])
-                        break
-                deadline, prev_seg, i = nxt, seg, j
-            if len(rows) >= 10_000:
-                yield pd.DataFrame(rows, columns=["_key", "_seg", "_entry"])
-                rows = []
-        if rows:
-            yield pd.DataFrame(rows, columns=["_key", "_seg", "_entry"])
+        for block in iter_group_blocks(batches, ["_key"]):
+            yield _stitch_block(block, seg_len)
 
     entries = (maps.repartition("_key").sortWithinPartitions("_key", "_seg", "_lo")
                .mapInPandas(stitch, entry_schema))
@@ -186,28 +251,8 @@ def timed_group_count(df: DataFrame, key: str, time_col: str, group_seconds: int
     ])
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = []
-        for g in iter_groups(batches, ["_key", "_seg"]):
-            k = _as_scalar(g["_key"].iloc[0])
-            entry = g["_entry"].iloc[0]
-            u, cnt = np.unique(g["_t"].to_numpy(dtype=np.int64), return_counts=True)
-            cum = np.concatenate(([0], np.cumsum(cnt)))
-            i = 0
-            if not pd.isna(entry):
-                entry = int(entry)
-                i = int(np.searchsorted(u, entry, side="left"))
-                if i > 0:
-                    rows.append((k, entry - width, int(cum[i])))
-            n = len(u)
-            while i < n:
-                e = int(np.searchsorted(u, u[i] + width, side="left"))
-                rows.append((k, int(u[i]), int(cum[e] - cum[i])))
-                i = e
-            if len(rows) >= 10_000:
-                yield pd.DataFrame(rows, columns=["_key", "_start", "n"])
-                rows = []
-        if rows:
-            yield pd.DataFrame(rows, columns=["_key", "_start", "n"])
+        for block in iter_group_blocks(batches, ["_key", "_seg"]):
+            yield _emit_block(block, seg_len, width)
 
     # NULL-safe on the key: a NULL key is a key like any other.
     entry = entries.withColumnRenamed("_key", "_ekey").withColumnRenamed("_seg", "_eseg")
