@@ -204,6 +204,31 @@ def payload_fidelity_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     return joined.groupBy(*LINE_KEY).agg(F.min(ok).alias("matches"))
 
 
+UNLOGGED_RECORDS_SQL = """
+WITH rec AS (SELECT stream_name, shard_id, sequence_number, min(partition_key) AS partition_key,
+                    min(arrived_at) AS arrived_at
+             FROM stream_records WHERE stream_name IN (SELECT stream_name FROM publish_log) GROUP BY 1, 2, 3)
+SELECT * FROM rec ANTI JOIN (SELECT stream_name, shard_id, sequence_number FROM publish_log
+                             WHERE sequence_number IS NOT NULL) p USING (stream_name, shard_id, sequence_number)
+"""
+
+
+def unlogged_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Records of a logged stream that no accepted publish attempt accounts for.
+
+    A publish call that timed out is logged as failed but may have landed;
+    its line is then retried and lands again, so consumers see the line
+    twice.  These are the extra records.
+    """
+    log = publish_log(spark, sf_dir)
+    records = read_table(spark, sf_dir, STREAM_RECORDS)
+    logged_streams = log.select("stream_name").distinct()
+    once = (records.join(logged_streams, "stream_name", "left_semi").groupBy(*RECORD_KEY)
+            .agg(F.min("partition_key").alias("partition_key"), F.min("arrived_at").alias("arrived_at")))
+    accepted = _accepted(log).select(*RECORD_KEY)
+    return once.join(accepted, RECORD_KEY, "left_anti")
+
+
 BATCHED_PUBLISH_SQL = f"""
 WITH r AS (SELECT shard_id, attempt_id,
                   row_number() OVER (PARTITION BY shard_id ORDER BY attempted_at, attempt_id) AS r
