@@ -6,7 +6,7 @@ line's missing fields are absent keys, as in the original producer.
 Decoding must tell a string member from a number, keep unreadable payloads
 and never fail.  ``from_json`` turns a number into its text, so payloads are
 parsed once into a ``VARIANT`` with ``try_parse_json`` and every member is
-type-checked with ``schema_of_variant`` before it is read.
+type-checked before it is read.
 """
 
 from __future__ import annotations
@@ -44,9 +44,13 @@ def _member_path(name: str) -> str:
 
 
 def string_member(v: Column, name: str) -> Column:
-    """Member ``name`` when it is a JSON string, else NULL."""
-    path = _member_path(name)
-    return F.when(variant_kind(v, path) == "STRING", F.variant_get(v, path, "string"))
+    """Member ``name`` when it is a JSON string, else NULL.
+
+    A member is a string exactly when its JSON text starts with a quote;
+    that test is cheaper than naming the member's type.
+    """
+    member = F.variant_get(v, _member_path(name), "variant")
+    return F.when(F.to_json(member).startswith('"'), F.variant_get(member, "$", "string"))
 
 
 def integer_member(v: Column, name: str) -> Column:

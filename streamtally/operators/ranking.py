@@ -8,7 +8,8 @@ all records, so neither operator ranks a whole group in one place:
   order key at approximate quantiles, ranks rows inside each (group, bucket)
   with a window, and adds the row count of all earlier buckets of the group,
   taken from a small table of per-bucket counts.  The result is the exact
-  1-based position.
+  1-based position.  Its input is checkpointed once, since three passes read
+  it; the session needs a checkpoint folder (``spark.checkpoint.dir``).
 * :func:`top_k_per_group` keeps the best ``k`` rows of each (group, salt)
   first, where the salt spreads a group over ``spread`` tasks, and ranks the
   at most ``k * spread`` survivors of each group at the end.
@@ -19,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamtally.session import checkpoint_root
+
 
 def position_within(df: DataFrame, group_cols: list[str], order_cols: list[Column],
                     bucket_key: Column, name: str = "position", buckets: int = 64,
@@ -31,7 +34,10 @@ def position_within(df: DataFrame, group_cols: list[str], order_cols: list[Colum
     harmless.
     """
     fractions = [i / buckets for i in range(1, buckets)]
-    keyed = df.withColumn("_bk", bucket_key.cast("double"))
+    # Three passes read the input (cuts, bucket counts, ranks): materialise it once in
+    # the shared checkpoint folder rather than recompute its shuffles three times.
+    checkpoint_root(df.sparkSession)
+    keyed = df.withColumn("_bk", bucket_key.cast("double")).checkpoint(eager=True)
     cuts = keyed.groupBy(*group_cols).agg(
         F.percentile_approx("_bk", fractions, accuracy).alias("_cuts"))
     bucketed = keyed.join(cuts, on=group_cols, how="left").withColumn(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.session import checkpoint_root
 from streamtally.sources.tables import STREAM_SHARDS, read_table
 
 SHARD_LINEAGE_SQL = """
@@ -50,7 +51,8 @@ def ancestor_paths(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
                 .select(F.col("p.stream_name"), F.col("p.child"), F.col("e.parent").alias("anc"),
                         (F.col("p.d") + 1).alias("d")))
         grown = paths.unionByName(step).groupBy("stream_name", "child", "anc").agg(F.max("d").alias("d"))
-        grown = grown.checkpoint(eager=True) if grown.sparkSession.sparkContext.getCheckpointDir() else grown.cache()
+        checkpoint_root(grown.sparkSession)
+        grown = grown.checkpoint(eager=True)
         new_size = grown.count()
         changed = new_size != size or grown.agg(F.sum("d")).first()[0] != paths.agg(F.sum("d")).first()[0]
         paths, size = grown, new_size

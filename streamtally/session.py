@@ -46,8 +46,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     raises, since work files must live in storage every executor shares.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
+        sc.setCheckpointDir(root)
         return root
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
