@@ -62,8 +62,12 @@ def strip_line_end(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, r"\n\z", ""), r"\r\z", "")
 
 
+# White space ignored around numbers: space, tab, line feed, vertical tab, form feed, carriage return.
+_SPACE = " \t\n\x0b\f\r"
+
+
 def _trimmed(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(_SPACE))
 
 
 def typed_int(c: Column) -> Column:

@@ -22,6 +22,7 @@ from streamtally.sources.keyed_stream import FolderStreamClient
 from streamtally.sources.tables import COUNTER_TICKS, NEWS_LINES, STREAM_SHARDS, read_table
 
 NEWS_STREAM = "news-events"
+MAX_SHARDS = 100_000
 RANDOM_STREAM = "random-events"
 
 _OPEN_SHARD = """(SELECT * FROM stream_shards WHERE stream_name = '{s}' AND closed_at IS NULL)"""
@@ -61,6 +62,8 @@ def service_status(shards: DataFrame) -> DataFrame:
 def register_streams(spark: SparkSession, shards: DataFrame, root: str) -> FolderStreamClient:
     """Create every stream of ``shards`` in a folder-backed service at ``root``."""
     client = FolderStreamClient(root)
+    if shards.limit(MAX_SHARDS + 1).count() > MAX_SHARDS:
+        raise ValueError(f"a shard map of more than {MAX_SHARDS} rows is not control-plane metadata")
     rows = (shards.dropDuplicates(["stream_name", "shard_id"])
             .select("stream_name", "shard_id", "parent_shard_id", "adjacent_parent_shard_id",
                     F.col("closed_at").isNotNull().alias("closed"))

@@ -126,13 +126,13 @@ def round_trip(spark: SparkSession, landing: str, schema: StructType, work: str)
 # -- counting streams ---------------------------------------------------------
 
 def stream_minute_counts(spark: SparkSession, landing: str, schema: StructType, time_col: str, work: str,
-                         extra_keys: list[str] | None = None, type_from_payload: str | None = None,
-                         run: str = "all") -> StreamingQuery:
+                         extra_keys: list[str] | None = None,
+                         type_from_payload: str | None = None) -> StreamingQuery:
     """Start counting landed rows per (extra keys, minute of ``time_col``); results in ``work``.
 
     With ``type_from_payload``, the first key is the payload's member Target
-    (NULL unless a JSON string).  ``run`` only names the checkpoint-sharing
-    run; restarting with the same ``work`` resumes from the checkpoint.
+    (NULL unless a JSON string).  Starting again with the same ``work``
+    resumes from its checkpoint.
     """
     rows = landing_stream(spark, landing, schema)
     keys = [F.col(k) for k in (extra_keys or [])]
