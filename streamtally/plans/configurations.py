@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.hashing import synthetic_payload
-from streamtally.functions.tsv import parse_events
+from streamtally.functions.json_codec import encode_json
+from streamtally.functions.tsv import EVENT_FIELDS, parse_events
 from streamtally.operators.keys import key_by_constant, key_by_minute, key_by_random
 from streamtally.operators.timed_groups import timed_group_count
 from streamtally.sinks.console import console_sink
+from streamtally.sinks.keyed_stream import publish_keyed, route_events, split_by_key
 from streamtally.streaming.channel import start_channel_writer
 from streamtally.streaming.timed_groups import start_timed_group_count
 
@@ -31,6 +33,19 @@ def file_to_channel(lines: DataFrame, channel: str, checkpoint: str):
     return start_channel_writer(parse_events(lines, keep=["file_name", "line_no"]), channel, checkpoint)
 
 
+def file_to_keyed_stream(lines: DataFrame, shard_map: DataFrame, client_factory, stream: str,
+                         batch_id: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Lines -> events -> routing by Target -> JSON -> the sharded stream.
+
+    Returns (published events, events set aside for lacking a Target).
+    """
+    events = parse_events(lines, keep=[c for c in ("file_name", "line_no") if c in lines.columns])
+    accepted, rejected = split_by_key(events, F.col("Target"))
+    routed = route_events(accepted, F.col("Target"), encode_json(EVENT_FIELDS), stream, shard_map)
+    publish_keyed(routed, client_factory, stream, batch_id=batch_id)
+    return routed, rejected
+
+
 def counter_to_console(ids: DataFrame) -> DataFrame:
     """Counter values -> synthetic events -> console."""
     events = ids.select("id", synthetic_payload(F.col("id")).alias("data"))

@@ -160,6 +160,43 @@ def consumer_lag_per_shard(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.max(lag).alias("max_lag_s"), F.avg(lag).alias("avg_lag_s"))
 
 
+LATE_ARRIVALS_PER_MINUTE_SQL = f"""
+WITH s AS (SELECT stream_name, {_MIN.format(c='read_at')} AS minute_key, arrived_at FROM stream_records),
+m AS (SELECT stream_name, minute_key, max(arrived_at) AS mx FROM s GROUP BY 1, 2),
+p AS (SELECT stream_name, minute_key, max(mx) OVER (PARTITION BY stream_name ORDER BY minute_key
+                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM m),
+r AS (SELECT s.stream_name, s.minute_key, (epoch_us(p.prior) - epoch_us(s.arrived_at)) / 1e6 AS lag
+      FROM s JOIN p USING (stream_name, minute_key))
+SELECT stream_name, minute_key, count(*) AS n, count(*) FILTER (WHERE lag > 60) AS late_1m,
+       count(*) FILTER (WHERE lag > 3600) AS late_1h, max(lag) FILTER (WHERE lag > 0) AS max_lateness_s
+FROM r GROUP BY 1, 2
+"""
+
+
+def late_arrivals_per_minute(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per stream and read minute: reads, and those accepted well before what was already read.
+
+    A read is behind by the time between its acceptance and the newest
+    acceptance time of the stream's reads in earlier minutes.  Counts of
+    reads behind by over a minute and over an hour, and the largest lag,
+    show how long a watermark must wait before a minute's counts are final.
+    The per-minute maxima are a small table (one row per stream and minute),
+    so only they are ordered; the reads are joined to them and aggregated.
+    """
+    r = stream_records(spark, sf_dir)
+    reads = r.select("stream_name", minute_key(r, "read_at").alias("minute_key"), "arrived_at")
+    per_minute = reads.groupBy("stream_name", "minute_key").agg(F.max("arrived_at").alias("_mx"))
+    earlier = Window.partitionBy("stream_name").orderBy("minute_key").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_minute.select("stream_name", "minute_key", F.max("_mx").over(earlier).alias("_prior"))
+    lag = seconds_between(F.col("_prior"), F.col("arrived_at"))
+    return (reads.join(prior, ["stream_name", "minute_key"]).withColumn("_lag", lag)
+            .groupBy("stream_name", "minute_key").agg(
+                F.count(F.lit(1)).alias("n"),
+                F.count(F.when(F.col("_lag") > 60, True)).alias("late_1m"),
+                F.count(F.when(F.col("_lag") > 3600, True)).alias("late_1h"),
+                F.max(F.when(F.col("_lag") > 0, F.col("_lag"))).alias("max_lateness_s")))
+
+
 HOT_PARTITION_KEYS_SQL = """
 WITH c AS (SELECT stream_name, partition_key, count(*) AS n FROM stream_records GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY stream_name ORDER BY n DESC, partition_key) AS rank,

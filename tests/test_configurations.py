@@ -44,3 +44,21 @@ def test_counter_stream_single_key_groups(spark):
 def test_counter_to_console_payloads(spark):
     rows = cfg.counter_to_console(range_source(spark, 3)).orderBy("id").collect()
     assert rows[0].data == "UNQJ2I6UME5OF706DYWSK5QA3AVWZ8RQ"
+
+
+def test_file_to_keyed_stream_publishes_lines_with_a_target(spark, tiny_dir):
+    import os
+    from streamtally.plans.keyed_publish import register_streams
+    from streamtally.sources.keyed_stream import FolderStreamClient
+    from streamtally.sources.tables import read_table
+    root = fresh_dir()
+    shards = read_table(spark, tiny_dir, "stream_shards")
+    register_streams(spark, shards, root)
+    lines = read_table(spark, tiny_dir, "news_lines")
+    routed, rejected = cfg.file_to_keyed_stream(lines, shards, lambda: FolderStreamClient(root), "news-events")
+    assert routed.count() + rejected.count() == lines.count()
+    client = FolderStreamClient(root)
+    stored = sum(len(list(client.read("news-events", s["shard_id"], None, None)))
+                 for s in client.shards("news-events"))
+    assert stored == routed.count()
+    assert os.path.isdir(os.path.join(root, "news-events"))
