@@ -1,7 +1,7 @@
 """JSON encoding and strict decoding of event payloads.
 
 Encoding uses ``to_json`` over a struct, which omits NULL fields, so a short
-line's missing fields are absent keys, as in the original producer.
+line's missing fields are absent keys rather than nulls.
 
 Decoding must tell a string member from a number, keep unreadable payloads
 and never fail.  ``from_json`` turns a number into its text, so payloads are

@@ -266,7 +266,7 @@ def timed_group_count(df: DataFrame, key: str, time_col: str, group_seconds: int
                     F.col("n").cast("bigint").alias("n")))
 
 
-def timed_group_count_reference(times: list[int], group_seconds: int = GROUP_SECONDS) -> list[tuple[int, int]]:
+def timed_group_count_sequential(times: list[int], group_seconds: int = GROUP_SECONDS) -> list[tuple[int, int]]:
     """Sequential definition over one key's times (any unit, seconds here): (start, n) pairs."""
     out: list[tuple[int, int]] = []
     start = None

@@ -1,4 +1,4 @@
-"""The original pipeline's ten configurations, as compositions of sources, builders and sinks.
+"""Ready-made wirings of sources, builders and sinks: files, counters, channels and streams.
 
 Each function wires one configuration and returns what its sink received
 (batch) or the running query (streams).  Sources and sinks are arguments, so

@@ -1,4 +1,4 @@
-"""Generated sources and the original configurations wired from library parts."""
+"""Generated sources and the ready-made wirings of library parts."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import time
 from pyspark.sql import functions as F
 
 from landing import fresh_dir
-from streamtally.operators.timed_groups import timed_group_count_reference
+from streamtally.operators.timed_groups import timed_group_count_sequential
 from streamtally.plans import configurations as cfg
 from streamtally.sources.counter import counter_stream, range_source
 from streamtally.streaming.timed_groups import read_timed_groups
@@ -21,7 +21,7 @@ def test_finite_configuration_counts_every_id_once(spark):
     for r in ids.select("id", "t").withColumn("key", F.pmod(F.conv(F.substring(
             F.md5(F.concat_ws(":", F.lit(42), F.col("id"))), 1, 8), 16, 10).cast("bigint"), F.lit(1001))).collect():
         per_key.setdefault(r.key, []).append(r.id * 5)
-    expect = sorted((k, s, n) for k, ts in per_key.items() for s, n in timed_group_count_reference(ts))
+    expect = sorted((k, s, n) for k, ts in per_key.items() for s, n in timed_group_count_sequential(ts))
     got = sorted((r.key, int(r.opened_at.timestamp()), r.n) for r in counts)
     assert [(k, n) for k, _, n in got] == [(k, n) for k, _, n in expect]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.json_codec import decode_event_columns, encode_json, parse_variant
 from streamtally.functions.tsv import EVENT_FIELDS, parse_events
 from streamtally.operators.keys import key_by_minute, key_by_random
-from streamtally.operators.timed_groups import timed_group_count, timed_group_count_reference
+from streamtally.operators.timed_groups import timed_group_count, timed_group_count_sequential
 
 EPOCH = datetime(2026, 3, 2, tzinfo=timezone.utc)
 SLOW = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
@@ -29,7 +29,7 @@ def test_timed_groups_equal_the_sequential_definition(spark, rows, segment):
     have = sorted((r.key, int((r.opened_at - naive) / timedelta(microseconds=1)), r.n) for r in got)
     want = []
     for k in {k for k, _ in rows}:
-        want += [(k, s, n) for s, n in timed_group_count_reference([t for kk, t in rows if kk == k], 64_000_000)]
+        want += [(k, s, n) for s, n in timed_group_count_sequential([t for kk, t in rows if kk == k], 64_000_000)]
     assert have == sorted(want)
     assert sum(n for _, _, n in have) == len(rows)
 

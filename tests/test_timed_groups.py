@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta, timezone
 
-from streamtally.operators.timed_groups import timed_group_count, timed_group_count_reference
+from streamtally.operators.timed_groups import timed_group_count, timed_group_count_sequential
 
 EPOCH = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -35,7 +35,7 @@ def _expected(rows):
         by_key.setdefault(k, []).append(us)
     out = []
     for k, times in by_key.items():
-        out += [(k, s, n) for s, n in timed_group_count_reference(times, 64_000_000)]
+        out += [(k, s, n) for s, n in timed_group_count_sequential(times, 64_000_000)]
     return sorted(out, key=_order)
 
 
