@@ -27,6 +27,28 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition sizing for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Scans read splits of ``target_partition_bytes``.  Shuffles start with
+    one partition per split of input, at least two and at most ten waves of
+    tasks (more reducers would only multiply shuffle blocks; the jobs here
+    shuffle a few narrow columns, far less than their input), and adaptive
+    execution coalesces small partitions and splits skewed ones.  For 100 TB
+    on 1,000 executors of 8 cores this gives 80,000 initial shuffle
+    partitions.
+    """
+    splits = -(-input_bytes // target_partition_bytes)
+    partitions = min(max(2 * total_cores, splits), 10 * total_cores)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(target_partition_bytes // 4),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "streamtally",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF` plus ``conf``."""
