@@ -22,8 +22,7 @@ from streamtally.functions.tsv import EVENT_FIELDS
 from streamtally.operators.keys import key_by as add_key
 from streamtally.operators.timed_groups import timed_group_count
 from streamtally.session import new_work_dir
-from streamtally.sinks.tables import read_table as read_back
-from streamtally.sinks.tables import write_table
+from streamtally.sinks.tables import read_stored, write_table
 from streamtally.sources.tables import COUNTER_TICKS, NEWS_LINES, STREAM_RECORDS, read_table
 
 
@@ -49,7 +48,7 @@ def map_events(df: DataFrame, builder: Callable, schema: StructType | None = Non
             out = pd.DataFrame({n: [e.get(n) for e in built] for n in names}, columns=names)
             yield pd.concat([b[keep].reset_index(drop=True), out], axis=1)
 
-    return df.select(*set(keep) | set(inputs)).mapInPandas(apply, out_schema)
+    return df.select(*dict.fromkeys(keep + inputs)).mapInPandas(apply, out_schema)
 
 
 def line_to_event(line: str) -> dict:
@@ -111,8 +110,8 @@ def ingest_events_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     ingest(read_table(spark, sf_dir, COUNTER_TICKS),
            lambda df: df.select("run_id", F.col("value").alias("id"), synthetic_payload(F.col("value")).alias("data")),
            table_sink(f"{work}/synthetic_events"))
-    news = read_back(spark, f"{work}/news_events").agg(F.count(F.lit(1)).alias("events"))
-    synth = read_back(spark, f"{work}/synthetic_events").agg(F.count(F.lit(1)).alias("events"))
+    news = read_stored(spark, f"{work}/news_events").agg(F.count(F.lit(1)).alias("events"))
+    synth = read_stored(spark, f"{work}/synthetic_events").agg(F.count(F.lit(1)).alias("events"))
     return (news.select(F.lit("news_lines").alias("source"), "events")
             .unionByName(synth.select(F.lit("counter_ticks").alias("source"), "events")))
 
@@ -147,4 +146,4 @@ def count_events_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     records = read_table(spark, sf_dir, STREAM_RECORDS)
     count(records, lambda df: df.withColumn("key", F.substring("partition_key", 1, 3)), "arrived_at",
           table_sink(f"{work}/counts"))
-    return read_back(spark, f"{work}/counts").select("key", "opened_at", "n")
+    return read_stored(spark, f"{work}/counts").select("key", "opened_at", "n")

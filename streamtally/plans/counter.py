@@ -17,8 +17,7 @@ from streamtally.operators.keys import key_by_constant, key_by_random
 from streamtally.operators.timed_groups import timed_group_count
 from streamtally.session import new_work_dir
 from streamtally.sinks.console import console_sink
-from streamtally.sinks.tables import read_table as read_back
-from streamtally.sinks.tables import write_table
+from streamtally.sinks.tables import read_stored, write_table
 from streamtally.sources.tables import COUNTER_TICKS, read_table
 
 _H = "('0x' || substr(md5({args}), 1, 8))::BIGINT"
@@ -114,7 +113,7 @@ def counter_minute_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counter events per UTC minute of emission, stored durably and read back."""
     path = new_work_dir(spark, "counter_minute_counts")
     write_table(minute_groups(counter_ticks(spark, sf_dir)), path)
-    return read_back(spark, path).select("minute_key", "opened_at", "n")
+    return read_stored(spark, path).select("minute_key", "opened_at", "n")
 
 
 def _timed_groups_sql(key_expr: str) -> str:

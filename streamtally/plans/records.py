@@ -27,7 +27,7 @@ from streamtally.operators.timed_groups import timed_group_count
 from streamtally.operators.validation import record_problems
 from streamtally.session import new_work_dir
 from streamtally.sinks.console import console_sink
-from streamtally.sinks.tables import read_table, write_table
+from streamtally.sinks.tables import read_stored, write_table
 from streamtally.sources.tables import STREAM_RECORDS, STREAM_SHARDS, read_table as read_source
 
 RECORD_KEY = ["stream_name", "shard_id", "sequence_number"]
@@ -251,7 +251,7 @@ def dedupe_stream_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per record, first read kept, written to a table and read back."""
     path = new_work_dir(spark, "dedupe_stream_records")
     write_table(unique_records(stream_records(spark, sf_dir)), path)
-    return read_table(spark, path, DEDUPED_RECORDS_SCHEMA)
+    return read_stored(spark, path, DEDUPED_RECORDS_SCHEMA)
 
 
 EXACTLY_ONCE_MINUTE_COUNTS_SQL = f"""
@@ -356,7 +356,7 @@ def resume_from_checkpoint(spark: SparkSession, sf_dir: str, cut: datetime = DEF
     records = stream_records(spark, sf_dir)
     path = new_work_dir(spark, "resume_from_checkpoint")
     write_table(shard_positions(records, cut), path)
-    return remaining_records(records, read_table(spark, path, POSITIONS_SCHEMA))
+    return remaining_records(records, read_stored(spark, path, POSITIONS_SCHEMA))
 
 
 def approx_distinct_keys_per_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -418,9 +418,9 @@ def quarantine_bad_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = new_work_dir(spark, "quarantine_bad_records")
     write_table(checked.where("valid").drop("valid", "reason"), f"{root}/clean")
     write_table(checked.where("NOT valid").drop("valid"), f"{root}/quarantine")
-    good = read_table(spark, f"{root}/clean").select(*RECORD_KEY, F.lit(True).alias("valid"),
+    good = read_stored(spark, f"{root}/clean").select(*RECORD_KEY, F.lit(True).alias("valid"),
                                                      F.lit(None).cast("string").alias("reason"))
-    bad = read_table(spark, f"{root}/quarantine").select(*RECORD_KEY, F.lit(False).alias("valid"), "reason")
+    bad = read_stored(spark, f"{root}/quarantine").select(*RECORD_KEY, F.lit(False).alias("valid"), "reason")
     return good.unionByName(bad)
 
 
@@ -507,4 +507,4 @@ def result_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per-minute counts stored by day and read back with an explicit schema."""
     path = new_work_dir(spark, "result_sink")
     write_minute_counts(acceptance_minute_counts(stream_records(spark, sf_dir)), path)
-    return read_table(spark, path, RESULT_SCHEMA).select("day", "minute_key", "n")
+    return read_stored(spark, path, RESULT_SCHEMA).select("day", "minute_key", "n")

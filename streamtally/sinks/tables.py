@@ -32,7 +32,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet table, with an explicit schema when given.
 
     Partition columns are read with the types of ``schema``, so a key such as
@@ -59,7 +59,7 @@ def read_merged(spark: SparkSession, path: str, schema: StructType, key_cols: li
     batch; ``how="add"`` sums ``value_cols`` over batches.
     """
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-    rows = read_table(spark, path, full)
+    rows = read_stored(spark, path, full)
     others = [f.name for f in schema.fields if f.name not in key_cols]
     if how == "add":
         values = value_cols or []

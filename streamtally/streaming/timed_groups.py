@@ -33,7 +33,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from streamtally.functions.timekeys import GROUP_SECONDS, as_instant
-from streamtally.sinks.tables import merge_batch, read_table
+from streamtally.sinks.tables import merge_batch, read_stored
 
 _MICROS = 1_000_000
 FINAL = "final"
@@ -139,7 +139,7 @@ def read_timed_groups(spark: SparkSession, result_path: str, key_type: DataType
     schema = StructType([StructField("key", key_type), StructField("_start", LongType()),
                          StructField("n", LongType()), StructField("_kind", StringType()),
                          StructField("batch_id", LongType())])
-    rows = read_table(spark, result_path, schema)
+    rows = read_stored(spark, result_path, schema)
     final = rows.where(F.col("_kind") == FINAL).groupBy("key", "_start").agg(F.max_by("n", "batch_id").alias("n"))
     opened = rows.where(F.col("_kind") == OPEN)
     latest = opened.groupBy("key").agg(F.max("batch_id").alias("batch_id"))
