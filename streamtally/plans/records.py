@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from streamtally.functions.json_codec import decode_event_columns, parse_variant, string_member
 from streamtally.functions.tsv import EVENT_FIELDS
 from streamtally.functions.timekeys import day_key, hour_key, minute_key, seconds_between
+from streamtally.operators.layout import spread
 from streamtally.operators.ranking import position_within, top_k_per_group
 from streamtally.operators.routing import assign_shard, broadcast_if_small
 from streamtally.operators.sketches import heavy_hitters
@@ -388,7 +389,7 @@ DECODE_JSON_SQL = (
 
 def decode_json_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every read's payload decoded into event fields, unreadable payloads flagged."""
-    r = stream_records(spark, sf_dir)
+    r = spread(stream_records(spark, sf_dir).select("stream_name", "shard_id", "sequence_number", "data"))
     parsed = r.select("stream_name", "shard_id", "sequence_number", parse_variant(F.col("data")).alias("_v"))
     return parsed.select("stream_name", "shard_id", "sequence_number", *decode_event_columns(F.col("_v")))
 
