@@ -411,18 +411,17 @@ SELECT stream_name, shard_id, sequence_number, reason IS NULL AS valid, reason F
 
 
 def quarantine_bad_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Validate each record's payload; clean and quarantined records go to separate tables."""
+    """Validate each record's payload in one pass: clean records and failures with a reason.
+
+    Checked records are written once, partitioned by ``valid``: the
+    ``valid=true`` folder is the clean table, ``valid=false`` the quarantine.
+    """
     r = stream_records(spark, sf_dir)
     once = r.groupBy(*RECORD_KEY).agg(F.min("data").alias("data"), F.min("partition_key").alias("partition_key"),
                                       F.min("arrived_at").alias("arrived_at"))
-    checked = record_problems(once)
     root = new_work_dir(spark, "quarantine_bad_records")
-    write_table(checked.where("valid").drop("valid", "reason"), f"{root}/clean")
-    write_table(checked.where("NOT valid").drop("valid"), f"{root}/quarantine")
-    good = read_stored(spark, f"{root}/clean").select(*RECORD_KEY, F.lit(True).alias("valid"),
-                                                     F.lit(None).cast("string").alias("reason"))
-    bad = read_stored(spark, f"{root}/quarantine").select(*RECORD_KEY, F.lit(False).alias("valid"), "reason")
-    return good.unionByName(bad)
+    write_table(record_problems(once), root, partition_by=["valid"])
+    return read_stored(spark, root).select(*RECORD_KEY, F.col("valid").cast("boolean").alias("valid"), "reason")
 
 
 def console_sink_records(spark: SparkSession, sf_dir: str) -> DataFrame:
