@@ -16,8 +16,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a session for these jobs should have: UTC clock, adaptive
-# execution with skew handling, Arrow transfer for pandas functions.
+# execution with skew handling, Arrow transfer for pandas functions, and
+# streaming state kept in RocksDB (on local disk, not the JVM heap).
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
