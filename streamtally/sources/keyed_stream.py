@@ -19,7 +19,9 @@ hosted stream service in tests and local runs; no network is involved.
 :class:`KeyedStreamDataSource` is a Spark Python data source (``keyed_stream``)
 whose streaming reader polls every shard: one input partition per shard per
 micro-batch, per-shard positions as the offset stored in the checkpoint, and
-a child shard read only after all its parents are exhausted.
+a child shard read only after all its parents are closed and a previous
+micro-batch has reached their last record.  (The first micro-batch of a run
+cannot know what earlier runs read, so there a closed parent suffices.)
 """
 
 from __future__ import annotations
@@ -126,23 +128,38 @@ class _KeyedStreamReader(DataSourceStreamReader):
     def __init__(self, root: str, stream: str):
         self.client = FolderStreamClient(root)
         self.stream = stream
+        # End offsets of the last planned micro-batch; None until one is planned.
+        self._planned: dict | None = None
 
     def initialOffset(self) -> dict:
-        return {s["shard_id"]: None for s in self.client.shards(self.stream)}
+        start = {s["shard_id"]: None for s in self.client.shards(self.stream)}
+        self._planned = dict(start)
+        return start
 
     def latestOffset(self) -> dict:
         shards = self.client.shards(self.stream)
         ends = {s["shard_id"]: self.client.latest(self.stream, s["shard_id"]) for s in shards}
         closed = {s["shard_id"]: bool(s.get("closed")) for s in shards}
+
+        def exhausted(parent: str) -> bool:
+            # Closed, and an earlier micro-batch already reached its last record.  After a
+            # restart nothing is known yet about earlier batches; a closed parent then counts.
+            if not closed.get(parent, True):
+                return False
+            if self._planned is None or parent not in ends:
+                return True
+            return self._planned.get(parent) == ends[parent]
+
         out = {}
         for s in shards:
             parents = [p for p in (s.get("parent_shard_id"), s.get("adjacent_parent_shard_id")) if p]
-            # A child is read only after every parent shard is closed and fully published.
-            ready = all(closed.get(p, True) for p in parents)
-            out[s["shard_id"]] = ends[s["shard_id"]] if ready else None
+            ready = all(exhausted(p) for p in parents)
+            previous = (self._planned or {}).get(s["shard_id"])
+            out[s["shard_id"]] = ends[s["shard_id"]] if ready else previous
         return out
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        self._planned = dict(end)
         parts = []
         for shard_id, upto in end.items():
             after = start.get(shard_id)

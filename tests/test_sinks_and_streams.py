@@ -128,3 +128,35 @@ def test_failing_publish_fails_the_job_with_its_cause(spark):
                           F.lit("{}"), "t", shards)
     with pytest.raises(Exception, match="service timed out"):
         publish_keyed(routed, lambda: Broken(root), "t")
+
+
+def test_children_are_read_in_a_later_batch_than_their_parents(spark):
+    root = fresh_dir()
+    client = FolderStreamClient(root)
+    parent = {"shard_id": "shardId-0", "parent_shard_id": None, "adjacent_parent_shard_id": None, "closed": False}
+    child = {"shard_id": "shardId-1", "parent_shard_id": "shardId-0", "adjacent_parent_shard_id": None,
+             "closed": False}
+    # A shard map and records made up for the test: the parent is split while being read.
+    client.create_stream("t", [parent, child])
+    client.put_records("t", "shardId-0", [{"partition_key": "p", "data": "{}"}] * 3, 0, 0, 0)
+    spark.dataSource.register(KeyedStreamDataSource)
+    out = fresh_dir()
+    q = (spark.readStream.format("keyed_stream").option("root", root).option("stream", "t").load()
+         .writeStream.foreachBatch(lambda b, bid: b.withColumn("batch", F.lit(bid)).write.mode("append")
+                                   .parquet(out + "/rows"))
+         .option("checkpointLocation", out + "/cp").start())
+    try:
+        q.processAllAvailable()
+        client.put_records("t", "shardId-0", [{"partition_key": "p", "data": "{}"}] * 2, 1, 0, 0)
+        client.create_stream("t", [dict(parent, closed=True), child])
+        client.put_records("t", "shardId-1", [{"partition_key": "c", "data": "{}"}] * 4, 2, 0, 0)
+        q.processAllAvailable()
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = spark.read.parquet(out + "/rows").collect()
+    parent_batches = {r.batch for r in got if r.shard_id == "shardId-0"}
+    child_batches = {r.batch for r in got if r.shard_id == "shardId-1"}
+    assert len([r for r in got if r.shard_id == "shardId-0"]) == 5
+    assert len([r for r in got if r.shard_id == "shardId-1"]) == 4
+    assert max(parent_batches) < min(child_batches)
