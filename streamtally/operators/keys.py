@@ -17,6 +17,7 @@ from pyspark.sql.types import DataType, StringType
 
 from streamtally.functions.hashing import CONSTANT_KEY, DEFAULT_SEED, RANDOM_KEY_SPACE, random_key
 from streamtally.functions.timekeys import minute_key
+from streamtally.session import ship_package
 
 
 def key_by_minute(df: DataFrame, time_col: str | None = None, key: str = "minute_key") -> DataFrame:
@@ -57,6 +58,8 @@ def key_by(df: DataFrame, builder: Callable[..., object], key: str = "key",
             raise TypeError("a key builder without inputs must return a Column")
         return df.withColumn(key, out)
 
+    ship_package(df.sparkSession)
+
     @F.pandas_udf(return_type)
     def apply(*series: pd.Series) -> pd.Series:
         return pd.Series([builder(*vals) for vals in zip(*series)], dtype=object)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.hashing import decimal_to_hex, routing_hash_hex
+from streamtally.session import ship_package
 
 # Largest shard map (rows) that is broadcast to every task.
 MAX_BROADCAST_SHARDS = 100_000
@@ -49,6 +50,7 @@ def assign_shard(records: DataFrame, shards: DataFrame, stream: Column, key: Col
     Only shards open at ``at`` qualify (currently open ones when ``at`` is
     None).  Records whose hash no open shard holds get NULL.
     """
+    ship_package(records.sparkSession)
     ranges = broadcast_if_small(shard_ranges(shards), MAX_BROADCAST_SHARDS)
     tagged = records.withColumn("_hash", routing_hash_hex(key)).withColumn("_stream", stream)
     if at is not None:

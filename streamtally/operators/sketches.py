@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from streamtally.session import ship_package
+
 
 def _reduce(summary: dict, counters: int) -> dict:
     if len(summary) <= counters:
@@ -40,6 +42,7 @@ def heavy_hitters(df: DataFrame, group: str, key: str, min_share: float = 0.01,
     ``1 / (counters + 1)``; the default number of counters keeps that
     within a tenth of ``max_exclusive_share``.
     """
+    ship_package(df.sparkSession)
     if counters is None:
         counters = int(np.ceil(10.0 / max_exclusive_share))
     bound = 1.0 / (counters + 1)

@@ -48,6 +48,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from streamtally.functions.timekeys import GROUP_SECONDS, instant_micros
 from streamtally.operators.sorted_groups import group_index, iter_group_blocks
+from streamtally.session import ship_package
 
 _NEG_INF = np.iinfo(np.int64).min
 _POS_INF = np.iinfo(np.int64).max
@@ -212,6 +213,7 @@ def timed_group_count(df: DataFrame, key: str, time_col: str, group_seconds: int
     and ``n`` (rows in the group, repeats included).  Rows with a NULL time
     are not counted; a NULL key forms its own key.
     """
+    ship_package(df.sparkSession)
     if segment_seconds < group_seconds:
         raise ValueError("segment_seconds must be at least group_seconds")
     width = int(group_seconds) * _MICROS

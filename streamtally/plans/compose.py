@@ -21,7 +21,7 @@ from streamtally.functions.hashing import synthetic_payload
 from streamtally.functions.tsv import EVENT_FIELDS
 from streamtally.operators.keys import key_by as add_key
 from streamtally.operators.timed_groups import timed_group_count
-from streamtally.session import new_work_dir
+from streamtally.session import new_work_dir, ship_package
 from streamtally.sinks.tables import read_stored, write_table
 from streamtally.sources.tables import COUNTER_TICKS, NEWS_LINES, STREAM_RECORDS, read_table
 
@@ -37,6 +37,7 @@ def map_events(df: DataFrame, builder: Callable, schema: StructType | None = Non
     """
     if schema is None:
         return builder(df)
+    ship_package(df.sparkSession)
     inputs = inputs or []
     keep = keep or []
     out_schema = StructType([df.schema[k] for k in keep] + list(schema.fields))

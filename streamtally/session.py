@@ -10,7 +10,9 @@ machine-local folder would not survive the loss of an executor.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -93,3 +95,27 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Jobs that run Python on executors (pandas functions, sinks, stream
+    clients) need ``streamtally`` there.  An installed package already is;
+    otherwise the package is zipped once per application and added with
+    ``addPyFile``, which Spark distributes to every executor.
+    """
+    sc = spark.sparkContext
+    with _SHIP_LOCK:
+        if sc.applicationId in _SHIPPED:
+            return
+        package = os.path.dirname(os.path.abspath(__file__))
+        staging = tempfile.mkdtemp(prefix="streamtally-package-")
+        archive = shutil.make_archive(os.path.join(staging, "streamtally"), "zip",
+                                      root_dir=os.path.dirname(package), base_dir=os.path.basename(package))
+        sc.addPyFile(archive)
+        _SHIPPED.add(sc.applicationId)

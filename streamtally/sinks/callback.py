@@ -18,6 +18,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from streamtally.session import ship_package
+
 
 class _FunctionWriter:
     def __init__(self, fn: Callable):
@@ -66,6 +68,7 @@ def callback_sink(df: DataFrame, callback, batch_id: int = 0, checkpoint: str |
     id (only the data available now, with ``available_now``); the query is
     returned.
     """
+    ship_package(df.sparkSession)
     writer = _as_writer(callback)
     if df.isStreaming:
         def each_batch(batch: DataFrame, bid: int) -> None:

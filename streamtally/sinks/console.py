@@ -15,6 +15,8 @@ import sys
 
 from pyspark.sql import DataFrame
 
+from streamtally.session import ship_package
+
 
 def _plain(v):
     if isinstance(v, (_dt.datetime, _dt.date)):
@@ -45,6 +47,7 @@ def console_sink(df: DataFrame, checkpoint: str | None = None):
     query that prints each micro-batch; it is returned so that the caller
     can wait for it or stop it.
     """
+    ship_package(df.sparkSession)
     if df.isStreaming:
         writer = df.writeStream.foreachBatch(lambda batch, _bid: batch.foreachPartition(_print_partition))
         if checkpoint:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.hashing import hex_to_decimal
 from streamtally.operators.routing import assign_shard
 from streamtally.sources.keyed_stream import StreamServiceError
+from streamtally.session import ship_package
 
 MAX_BATCH = 500
 
@@ -67,6 +68,7 @@ def split_by_key(events: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
 
 def route_events(events: DataFrame, key: Column, value: Column, stream: str, shard_map: DataFrame) -> DataFrame:
     """Add ``partition_key``, ``hash_key`` (decimal), ``value`` (JSON) and ``shard_id``."""
+    ship_package(events.sparkSession)
     keyed = events.withColumn("partition_key", key.cast("string")).withColumn("value", value)
     routed = assign_shard(keyed, shard_map.where(F.col("stream_name") == stream), F.lit(stream),
                           F.col("partition_key"), at=None, name="shard_id")
@@ -110,6 +112,7 @@ def publish_keyed(routed: DataFrame, client_factory, stream: str, batch_id: int
                   readiness_timeout_s: float = 60.0) -> None:
     """Publish routed events (see :func:`route_events`) to ``stream``."""
     wait_until_active(client_factory(), stream, readiness_timeout_s)
+    ship_package(routed.sparkSession)
     rows = routed.select("partition_key", "value", "shard_id", *(order or []))
     if order:
         rows = rows.sortWithinPartitions(*order)

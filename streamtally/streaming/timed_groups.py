@@ -34,6 +34,7 @@ from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructF
 
 from streamtally.functions.timekeys import GROUP_SECONDS, as_instant
 from streamtally.sinks.tables import merge_batch, read_stored
+from streamtally.session import ship_package
 
 _MICROS = 1_000_000
 FINAL = "final"
@@ -116,6 +117,7 @@ def start_timed_group_count(stream: DataFrame, key: str, time_col: str, result_p
                             watermark_delay: str = "48 hours", group_seconds: int = GROUP_SECONDS,
                             available_now: bool = True) -> StreamingQuery:
     """Start the streaming timed group count; results go to ``result_path``."""
+    ship_package(stream.sparkSession)
     key_type: DataType = stream.schema[key].dataType
     events = (stream.select(F.col(key).alias("key"), as_instant(stream, time_col).alias("_ts"))
               .withColumn("_t", F.unix_micros("_ts"))
