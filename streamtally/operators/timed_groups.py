@@ -72,6 +72,8 @@ class _Layout:
             raise ValueError("block too large for the segment length")
         self.comb = self.gid * self.shift + (self.t - self.seg_start)
         self.nxt = np.searchsorted(self.comb, self.comb + width, side="left")
+        w = block["_w"].to_numpy(dtype=np.int64) if "_w" in block.columns else np.ones(len(self.t), dtype=np.int64)
+        self.cumw = np.concatenate(([0], np.cumsum(w)))
 
     def group_base(self, groups: np.ndarray) -> np.ndarray:
         return groups * self.shift
@@ -187,14 +189,14 @@ def _emit_block(block: pd.DataFrame, seg_len: int, width: int) -> pd.DataFrame:
                                side="left")
     out_g = [groups[has]]
     out_start = [ent - width]
-    out_n = [cur[has] - lay.gstart[has]]
+    out_n = [lay.cumw[cur[has]] - lay.cumw[lay.gstart[has]]]
     active = np.flatnonzero(cur < lay.gend)
     while len(active):
         c = cur[active]
         nx = lay.nxt[c]
         out_g.append(active)
         out_start.append(lay.t[c])
-        out_n.append(nx - c)
+        out_n.append(lay.cumw[nx] - lay.cumw[c])
         cur[active] = nx
         active = active[nx < lay.gend[active]]
     g = np.concatenate(out_g)
@@ -206,12 +208,13 @@ def _emit_block(block: pd.DataFrame, seg_len: int, width: int) -> pd.DataFrame:
 
 
 def timed_group_count(df: DataFrame, key: str, time_col: str, group_seconds: int = GROUP_SECONDS,
-                      segment_seconds: int = 600, key_name: str = "key") -> DataFrame:
+                      segment_seconds: int = 600, key_name: str = "key", weight: str | None = None) -> DataFrame:
     """Count ``df`` rows per ``key`` in timed groups of ``group_seconds``.
 
     Returns ``key_name``, ``opened_at`` (TIMESTAMP of the group's first event)
     and ``n`` (rows in the group, repeats included).  Rows with a NULL time
-    are not counted; a NULL key forms its own key.
+    are not counted; a NULL key forms its own key.  With ``weight``, each row
+    stands for that many events (a compacted log of (key, time, count)).
     """
     ship_package(df.sparkSession)
     if segment_seconds < group_seconds:
@@ -220,7 +223,8 @@ def timed_group_count(df: DataFrame, key: str, time_col: str, group_seconds: int
     seg_len = int(segment_seconds) * _MICROS
     key_type = df.schema[key].dataType
 
-    events = (df.select(F.col(key).alias("_key"), instant_micros(df, time_col).alias("_t"))
+    weights = [F.col(weight).cast("bigint").alias("_w")] if weight else []
+    events = (df.select(F.col(key).alias("_key"), instant_micros(df, time_col).alias("_t"), *weights)
               .where(F.col("_t").isNotNull())
               .withColumn("_seg", ((F.col("_t") - F.pmod(F.col("_t"), F.lit(seg_len))) / F.lit(seg_len))
                           .cast("bigint")))

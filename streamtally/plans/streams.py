@@ -23,7 +23,8 @@ from streamtally.sinks.tables import merge_batch, read_merged
 from streamtally.streaming.channel import channel_stream, landing_stream, start_channel_writer
 from streamtally.streaming.counts import read_counts, start_counts, start_watermarked_minute_counts
 from streamtally.streaming.runner import await_backlog, stop_when_idle
-from streamtally.streaming.timed_groups import read_timed_groups, start_timed_group_count
+from streamtally.streaming.timed_groups import (read_timed_groups, read_timed_groups_from_log,
+                                                start_timed_group_count, start_timed_group_log)
 
 MINUTE_KEY_SCHEMA = StructType([StructField("minute_key", StringType())])
 TYPE_MINUTE_SCHEMA = StructType([StructField("event_type", StringType()), StructField("minute_key", StringType())])
@@ -174,6 +175,17 @@ def stored_timed_groups(spark: SparkSession, work: str) -> DataFrame:
     return read_timed_groups(spark, f"{work}/groups")
 
 
+def logged_timed_groups(spark: SparkSession, landing: str, schema: StructType, key: str, time_col: str,
+                        work: str) -> StreamingQuery:
+    """Start logging landed rows for timed groups without streaming state (any lateness)."""
+    rows = landing_stream(spark, landing, schema)
+    return start_timed_group_log(rows, key, time_col, f"{work}/log", f"{work}/cp")
+
+
+def timed_groups_of_log(spark: SparkSession, work: str) -> DataFrame:
+    return read_timed_groups_from_log(spark, f"{work}/log")
+
+
 def upsert_stream_minute_counts(batch: DataFrame, batch_id: int, table: str) -> None:
     """Merge one micro-batch's per-stream read-minute counts into the keyed result table.
 

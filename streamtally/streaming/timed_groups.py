@@ -1,4 +1,4 @@
-"""Timed group count as a stateful streaming job.
+"""Timed group count as a streaming job: stateful, or as a compacted log.
 
 Groups open at a key's first event and hold ``[opened_at, opened_at + 64 s)``
 (see :mod:`streamtally.operators.timed_groups`).  Records may arrive far out
@@ -18,6 +18,14 @@ more arrived) as one replaceable set, so the stored result is complete when
 input ends, open groups included.  The watermark delay must exceed the
 largest disorder of the input; rows older than the watermark are dropped by
 Spark.
+
+When disorder is large (a key's state would hold everything newer than the
+watermark), :func:`start_timed_group_log` keeps no state at all: every
+micro-batch appends its events, compacted to (key, time, count), to a log
+under its batch id, and :func:`read_timed_groups_from_log` resolves the
+groups with the distributed batch operator, spreading each key over time
+segments.  Any lateness is then exact and replayed batches rewrite, never
+add.
 """
 
 from __future__ import annotations
@@ -30,9 +38,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (ArrayType, DataType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from streamtally.functions.timekeys import GROUP_SECONDS, as_instant
+from streamtally.operators.timed_groups import timed_group_count
 from streamtally.sinks.tables import merge_batch, read_stored
 from streamtally.session import ship_package
 
@@ -151,3 +161,26 @@ def read_timed_groups(spark: SparkSession, result_path: str, key_type: DataType
     return (final.unionByName(current)
             .select("key", F.timestamp_micros("_start").alias("opened_at"), F.col("n").cast("bigint").alias("n")))
 
+
+
+def start_timed_group_log(stream: DataFrame, key: str, time_col: str, log_path: str, checkpoint: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """Append each micro-batch's events, compacted to (key, time, count), to the log at ``log_path``."""
+    events = stream.select(F.col(key).alias("key"), as_instant(stream, time_col).alias("event_time"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch.groupBy("key", "event_time").agg(F.count(F.lit(1)).alias("n")), log_path, batch_id)
+
+    w = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return w.start()
+
+
+def read_timed_groups_from_log(spark: SparkSession, log_path: str, key_type: DataType = StringType(),
+                               group_seconds: int = GROUP_SECONDS) -> DataFrame:
+    """Timed groups of everything logged so far, resolved by the batch operator."""
+    schema = StructType([StructField("key", key_type), StructField("event_time", TimestampType()),
+                         StructField("n", LongType()), StructField("batch_id", LongType())])
+    return timed_group_count(read_stored(spark, log_path, schema), "key", "event_time",
+                             group_seconds=group_seconds, weight="n")

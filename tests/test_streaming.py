@@ -48,6 +48,21 @@ def test_streaming_timed_groups_tolerate_disorder_and_restart(spark):
     assert got == [(10, 3), (74, 3), (138, 1), (300, 1)]
 
 
+def test_logged_timed_groups_take_any_lateness(spark):
+    # A row far older than everything before it, arriving after a restart.
+    batches = [_rows("a", [300, 10]), _rows("a", [137, 74]), _rows("b", [5]), _rows("a", [50, 73, 138, 100])]
+    folder = fresh_dir()
+    land_batches(batches[:3], KT, folder)
+    work = fresh_dir()
+    schema = _spark_schema(spark, folder)
+    await_backlog(streams.logged_timed_groups(spark, folder, schema, "key", "ts", work))
+    land_batches([batches[3]], KT, folder, first=9)
+    await_backlog(streams.logged_timed_groups(spark, folder, schema, "key", "ts", work))
+    got = sorted((r.key, int((r.opened_at.replace(tzinfo=timezone.utc) - T0).total_seconds()), r.n)
+                 for r in streams.timed_groups_of_log(spark, work).collect())
+    assert got == [("a", 10, 3), ("a", 74, 3), ("a", 138, 1), ("a", 300, 1), ("b", 5, 1)]
+
+
 def _minute_counts(spark, batches, delay):
     folder = land_batches(batches, KT)
     work = fresh_dir()

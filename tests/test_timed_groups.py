@@ -68,3 +68,11 @@ def test_random_keys_and_segments_match_sequential(spark):
 def test_periodic_key_whose_chains_never_meet(spark):
     rows = [("p", i * 1_000_000) for i in range(0, 2000)]
     assert _run(spark, rows, segment_seconds=100) == _expected(rows)
+
+
+def test_weighted_rows_count_as_that_many_events(spark):
+    rows = [("k", EPOCH + timedelta(seconds=s), w) for s, w in [(10, 2), (50, 1), (73, 5), (74, 1), (300, 3)]]
+    df = spark.createDataFrame(rows, "key string, ts timestamp, w long")
+    got = sorted((_micros(r.opened_at) // 1_000_000, r.n)
+                 for r in timed_group_count(df, "key", "ts", weight="w").collect())
+    assert got == [(10, 8), (74, 1), (300, 3)]
