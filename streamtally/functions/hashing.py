@@ -4,8 +4,8 @@
 MD5 of the arguments written in decimal and joined by ``:``.  It replaces
 unseeded randomness, so a value maps to the same key or payload in every run
 and under any partitioning.  Everything here is a JVM-side column expression
-except the two conversions between 128-bit hex and decimal text, which Spark
-has no integer type for.
+except the conversion of shard-map boundaries from decimal text to hex, a
+pandas function over a table of a few rows.
 """
 
 from __future__ import annotations
@@ -54,10 +54,40 @@ def routing_hash_hex(partition_key: Column) -> Column:
     return F.md5(partition_key.cast("string"))
 
 
-@F.pandas_udf(StringType())
-def hex_to_decimal(hex_text: pd.Series) -> pd.Series:
-    """128-bit hex text to unsigned decimal text."""
-    return hex_text.map(lambda s: None if s is None else str(int(s, 16)))
+# Powers of two of the four 32-bit limbs of a 128-bit number, each split as
+# (power div 10**19, power mod 10**19): 2**96, 2**64, 2**32 and 1.
+_LIMB_POWERS = [
+    (7922816251, 4264337593543950336),
+    (1, 8446744073709551616),
+    (0, 4294967296),
+    (0, 1),
+]
+_TEN19 = 10 ** 19
+
+
+def hex_to_decimal(hex_text: Column) -> Column:
+    """32 hex digits (a 128-bit unsigned number) as decimal text, exactly, on the JVM.
+
+    The number is sum(limb_k * P_k) over its four 32-bit limbs.  With
+    P_k = D_k * 10**19 + M_k it is Q * 10**19 + R where
+    S = sum(limb_k * M_k), R = S mod 10**19 and Q = sum(limb_k * D_k) + S div 10**19;
+    every intermediate fits a DECIMAL(38, 0).
+    """
+    limbs = [F.conv(F.substring(hex_text, 8 * k + 1, 8), 16, 10).cast("decimal(10,0)") for k in range(4)]
+    small = None
+    high = None
+    for limb, (d, m) in zip(limbs, _LIMB_POWERS):
+        term = limb * F.lit(str(m)).cast("decimal(20,0)")
+        small = term if small is None else small + term
+        if d:
+            hterm = limb * F.lit(str(d)).cast("decimal(10,0)")
+            high = hterm if high is None else high + hterm
+    ten19 = F.lit(str(_TEN19)).cast("decimal(20,0)")
+    rest = (small % ten19).cast("decimal(20,0)")
+    carry = F.floor(small / ten19).cast("decimal(20,0)")
+    top = (high + carry).cast("decimal(38,0)")
+    return F.when(top > 0, F.concat(top.cast("string"), F.lpad(rest.cast("string"), 19, "0"))) \
+        .otherwise(rest.cast("string"))
 
 
 @F.pandas_udf(StringType())

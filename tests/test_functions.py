@@ -119,3 +119,15 @@ def test_line_validation_reports_the_first_failing_rule(spark):
     got = {r["case"]: r["reason"] for r in line_problems(df).collect()}
     assert got == {"good": None, "fields": "field_count", "date": "date", "actor": "actor", "cameo": "cameo",
                    "quad": "number", "gold": "number"}
+
+
+def test_hash_hex_to_decimal_is_exact(spark):
+    import hashlib
+    import random
+    from streamtally.functions.hashing import hex_to_decimal
+    rng = random.Random(11)
+    vals = ["0" * 32, "f" * 32, "0" * 31 + "1", "1" + "0" * 31, "8ac7230489e80000" + "0" * 16]
+    vals += [hashlib.md5(str(rng.random()).encode()).hexdigest() for _ in range(2000)]
+    df = spark.createDataFrame([(v,) for v in vals], "h string")
+    got = df.select("h", hex_to_decimal(F.col("h")).alias("d")).collect()
+    assert all(r.d == str(int(r.h, 16)) for r in got)
