@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from streamtally.functions.timekeys import MINUTE_FORMAT, as_instant, utc_clock
+from streamtally.functions.timekeys import MINUTE_FORMAT, as_instant
 from streamtally.sinks.tables import merge_batch, read_merged
 
 
@@ -49,11 +49,6 @@ def read_counts(spark: SparkSession, result_path: str, key_schema: StructType) -
     return read_merged(spark, result_path, schema, [f.name for f in key_schema.fields], how="replace")
 
 
-def minute_of(stream: DataFrame, time_col: str) -> Column:
-    """UTC minute key of ``time_col`` for grouping a stream."""
-    return F.date_format(utc_clock(stream, time_col), MINUTE_FORMAT)
-
-
 def start_watermarked_minute_counts(stream: DataFrame, time_col: str, delay: str, result_path: str,
                                     checkpoint: str, extra_keys: list[str] | None = None) -> StreamingQuery:
     """Minute counts that drop rows later than the watermark ``delay`` allows.
