@@ -9,12 +9,11 @@ is first reduced to one row per key with a partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.functions.json_codec import parse_variant, string_member, variant_kind
 from streamtally.functions.timekeys import day_key, hour_key, instant_micros, seconds_between
-from streamtally.functions.tsv import EVENT_FIELDS, split_line
+from streamtally.functions.tsv import EVENT_FIELDS, event_field_columns, split_line
 from streamtally.operators.ranking import position_within
 from streamtally.sources.tables import NEWS_LINES, PUBLISH_LOG, STREAM_RECORDS, read_table
 
@@ -181,29 +180,30 @@ SELECT file_name, line_no, bool_and(ok) AS matches FROM m GROUP BY 1, 2
 """
 
 
-def _expected_schema_names() -> list[str]:
-    """``schema_of_variant`` text of an object holding the first k fields as strings, k = 1..17."""
-    return ["OBJECT<" + ", ".join(f"{n}: STRING" for n in sorted(EVENT_FIELDS[:k])) + ">"
-            for k in range(1, len(EVENT_FIELDS) + 1)]
-
-
 def payload_fidelity_check(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per delivered line: does the stream payload decode to exactly the parsed line?"""
+    """Per delivered line: does the stream payload decode to exactly the parsed line?
+
+    Both sides are brought to one canonical JSON text: the payload is parsed
+    into a VARIANT and written back, and so is the object of the line's
+    present fields.  VARIANT objects keep their members sorted by name, so
+    the texts are equal exactly when the payload is an object with the same
+    names and equal string values; a member of another type, an extra or a
+    missing member, or unreadable JSON makes them differ.
+    """
     delivered = delivered_attempts(spark, sf_dir).select(*LINE_KEY, "data")
     lines = (read_table(spark, sf_dir, NEWS_LINES).groupBy(*LINE_KEY).agg(F.min("line").alias("line")))
-    joined = delivered.join(lines, LINE_KEY, "left").select(
-        *LINE_KEY, split_line(F.col("line")).alias("_f"), parse_variant(F.col("data")).alias("_v"))
-    k = F.least(F.size("_f"), F.lit(len(EVENT_FIELDS)))
-    shapes = F.array(*[F.lit(s) for s in _expected_schema_names()])
-    same_shape = variant_kind(F.col("_v")) == F.element_at(shapes, k)
-    same_values = F.lit(True)
-    for i, name in enumerate(EVENT_FIELDS):
-        same_values = same_values & string_member(F.col("_v"), name).eqNullSafe(F.get(F.col("_f"), i))
-    ok = F.when(F.col("_f").isNull() | F.col("_v").isNull(), F.lit(False)).otherwise(
-        F.coalesce(same_shape & same_values, F.lit(False)))
+    joined = delivered.join(lines, LINE_KEY, "left")
+    ok = payload_matches_line(F.col("data"), F.col("line"))
     return joined.groupBy(*LINE_KEY).agg(F.min(ok).alias("matches"))
 
 
+def payload_matches_line(data: Column, line: Column) -> Column:
+    """True when JSON ``data`` is exactly the object of ``line``'s present fields (never NULL)."""
+    expected = F.to_json(F.parse_json(F.to_json(F.struct(*event_field_columns(split_line(line))))))
+    actual = F.to_json(F.try_parse_json(data))
+    return F.coalesce(line.isNotNull() & (actual == expected), F.lit(False))
+
+
 UNLOGGED_RECORDS_SQL = """
 WITH rec AS (SELECT stream_name, shard_id, sequence_number, min(partition_key) AS partition_key,
                     min(arrived_at) AS arrived_at

@@ -131,3 +131,24 @@ def test_hash_hex_to_decimal_is_exact(spark):
     df = spark.createDataFrame([(v,) for v in vals], "h string")
     got = df.select("h", hex_to_decimal(F.col("h")).alias("d")).collect()
     assert all(r.d == str(int(r.h, 16)) for r in got)
+
+
+def test_payload_comparison_is_exact(spark):
+    from streamtally.plans.publish import payload_matches_line
+    # Payloads made up for the test, against the line "a<TAB>b<TAB>c".
+    cases = [
+        ('{"Target": "c", "Date": "a", "Source": "b"}', True),
+        ('{"Date":"\\u0061","Source":"b","Target":"c"}', True),
+        ('{"Date": "a", "Source": "b", "Target": "c", "x": "y"}', False),
+        ('{"Date": "a", "Source": "b"}', False),
+        ('{"Date": "a", "Source": "b", "Target": null}', False),
+        ('{"Date": "a", "Source": "b", "Target": "c "}', False),
+        ('{"Date": "a", "Source": "b", "Target": "c"', False),
+        ('["a", "b", "c"]', False),
+    ]
+    df = spark.createDataFrame([(d, "a\tb\tc\n") for d, _ in cases] + [('{"Date": "a", "Source": "b", "Target": 5}', None)],
+                               "data string, line string")
+    got = [r.m for r in df.select(payload_matches_line(F.col("data"), F.col("line")).alias("m")).collect()]
+    assert got == [want for _, want in cases] + [False]
+    numbers = spark.createDataFrame([('{"Date": "a", "Source": "b", "Target": 5}', "a\tb\t5")], "data string, line string")
+    assert numbers.select(payload_matches_line(F.col("data"), F.col("line"))).first()[0] is False
