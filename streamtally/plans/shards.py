@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.operators.routing import broadcast_if_small
 from streamtally.session import checkpoint_root
-from streamtally.sources.tables import STREAM_SHARDS, read_table
+from streamtally.sources.tables import STREAM_RECORDS, STREAM_SHARDS, read_table
 
 SHARD_LINEAGE_SQL = """
 WITH RECURSIVE s AS (SELECT DISTINCT * FROM stream_shards),
@@ -76,3 +77,44 @@ def lineage(shards: DataFrame) -> DataFrame:
 def shard_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every shard's ancestry through splits and merges."""
     return lineage(read_table(spark, sf_dir, STREAM_SHARDS))
+
+
+CHILD_BEFORE_PARENT_READS_SQL = """
+WITH s AS (SELECT DISTINCT stream_name, shard_id, parent_shard_id, adjacent_parent_shard_id FROM stream_shards
+           WHERE parent_shard_id IS NOT NULL OR adjacent_parent_shard_id IS NOT NULL),
+p AS (SELECT s.stream_name, s.shard_id, max(r.read_at) AS parents_done_at
+      FROM s LEFT JOIN stream_records r
+        ON r.stream_name = s.stream_name AND (r.shard_id = s.parent_shard_id OR r.shard_id = s.adjacent_parent_shard_id)
+      GROUP BY 1, 2)
+SELECT p.stream_name, p.shard_id, count(r.read_at) AS reads,
+       count(r.read_at) FILTER (WHERE r.read_at < p.parents_done_at) AS early_reads, p.parents_done_at
+FROM p LEFT JOIN stream_records r ON r.stream_name = p.stream_name AND r.shard_id = p.shard_id
+GROUP BY p.stream_name, p.shard_id, p.parents_done_at
+"""
+
+
+def child_before_parent_reads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per child shard: its reads, and those made before its parents' last read.
+
+    A consumer should finish a split or merged parent before reading its
+    children, or per-key order is lost.  Reads are reduced to one row per
+    shard (its last read) before they meet the shard map, and the child
+    shards, a table of at most a few thousand rows, are broadcast after a
+    size check to count each child's early reads in one pass.
+    """
+    shards = read_table(spark, sf_dir, STREAM_SHARDS).dropDuplicates(["stream_name", "shard_id"])
+    records = read_table(spark, sf_dir, STREAM_RECORDS).select("stream_name", "shard_id", "read_at")
+    edges = parent_edges(shards)
+    last_read = records.groupBy("stream_name", "shard_id").agg(F.max("read_at").alias("_last"))
+    done = (edges.join(last_read, (edges["stream_name"] == last_read["stream_name"])
+                       & (edges["parent"] == last_read["shard_id"]), "left")
+            .groupBy(edges["stream_name"], edges["child"].alias("shard_id"))
+            .agg(F.max("_last").alias("parents_done_at")))
+    children = broadcast_if_small(done, 100_000)
+    counted = (records.join(children, ["stream_name", "shard_id"])
+               .groupBy("stream_name", "shard_id").agg(
+                   F.count(F.lit(1)).alias("reads"),
+                   F.count(F.when(F.col("read_at") < F.col("parents_done_at"), True)).alias("early_reads")))
+    return (done.join(counted, ["stream_name", "shard_id"], "left")
+            .select("stream_name", "shard_id", F.coalesce("reads", F.lit(0)).alias("reads"),
+                    F.coalesce("early_reads", F.lit(0)).alias("early_reads"), "parents_done_at"))
