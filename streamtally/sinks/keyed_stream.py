@@ -81,17 +81,19 @@ def _publisher(client_factory, stream: str, batch_id: int, max_batch: int):
         task = ctx.partitionId() if ctx else 0
         client = client_factory()
         pending: dict[str, list[dict]] = {}
-        chunks = 0
+        # Chunks are numbered per shard: a retried task sends each shard the same
+        # number of chunks under the same (batch, task, chunk) ids, whatever its row order.
+        chunks: dict[str, int] = {}
 
         def flush(shard: str) -> None:
-            nonlocal chunks
             recs = pending.pop(shard)
+            chunk = chunks.get(shard, 0)
             try:
-                client.put_records(stream, shard, recs, batch_id, task, chunks)
+                client.put_records(stream, shard, recs, batch_id, task, chunk)
             except Exception as e:
                 raise StreamServiceError(
                     f"publishing {len(recs)} records to {stream}/{shard} failed: {e}") from e
-            chunks += 1
+            chunks[shard] = chunk + 1
 
         for row in rows:
             shard = row["shard_id"]
