@@ -19,9 +19,11 @@ hosted stream service in tests and local runs; no network is involved.
 :class:`KeyedStreamDataSource` is a Spark Python data source (``keyed_stream``)
 whose streaming reader polls every shard: one input partition per shard per
 micro-batch, per-shard positions as the offset stored in the checkpoint, and
-a child shard read only after all its parents are closed and a previous
-micro-batch has reached their last record.  (The first micro-batch of a run
-cannot know what earlier runs read, so there a closed parent suffices.)
+a child shard read only after all its parents are closed and an earlier
+micro-batch has reached their last record.  The consumer's committed
+positions are also kept in the service folder (like a consumer's lease
+table), so this holds across restarts and a child's position never moves
+back.
 """
 
 from __future__ import annotations
@@ -125,41 +127,45 @@ class _ShardPartition(InputPartition):
 
 
 class _KeyedStreamReader(DataSourceStreamReader):
-    def __init__(self, root: str, stream: str):
+    def __init__(self, root: str, stream: str, consumer: str):
         self.client = FolderStreamClient(root)
         self.stream = stream
-        # End offsets of the last planned micro-batch; None until one is planned.
-        self._planned: dict | None = None
+        self.positions_file = os.path.join(root, stream, "_consumers", f"{consumer}.json")
+
+    def _committed(self) -> dict:
+        """Per-shard positions of this consumer's planned micro-batches (empty for a new consumer)."""
+        try:
+            with open(self.positions_file, encoding="utf-8") as fh:
+                return json.load(fh)
+        except FileNotFoundError:
+            return {}
 
     def initialOffset(self) -> dict:
-        start = {s["shard_id"]: None for s in self.client.shards(self.stream)}
-        self._planned = dict(start)
-        return start
+        return {s["shard_id"]: None for s in self.client.shards(self.stream)}
 
     def latestOffset(self) -> dict:
         shards = self.client.shards(self.stream)
         ends = {s["shard_id"]: self.client.latest(self.stream, s["shard_id"]) for s in shards}
         closed = {s["shard_id"]: bool(s.get("closed")) for s in shards}
+        committed = self._committed()
 
         def exhausted(parent: str) -> bool:
-            # Closed, and an earlier micro-batch already reached its last record.  After a
-            # restart nothing is known yet about earlier batches; a closed parent then counts.
-            if not closed.get(parent, True):
-                return False
-            if self._planned is None or parent not in ends:
+            # Closed, and an earlier micro-batch already reached its last record.
+            if parent not in ends:
                 return True
-            return self._planned.get(parent) == ends[parent]
+            return closed[parent] and committed.get(parent) == ends[parent]
 
         out = {}
         for s in shards:
             parents = [p for p in (s.get("parent_shard_id"), s.get("adjacent_parent_shard_id")) if p]
             ready = all(exhausted(p) for p in parents)
-            previous = (self._planned or {}).get(s["shard_id"])
-            out[s["shard_id"]] = ends[s["shard_id"]] if ready else previous
+            out[s["shard_id"]] = ends[s["shard_id"]] if ready else committed.get(s["shard_id"])
         return out
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        self._planned = dict(end)
+        # Spark logs a planned micro-batch before planning it here and re-runs it after a
+        # failure, so its end positions are the consumer's positions from now on.
+        self._save(end)
         parts = []
         for shard_id, upto in end.items():
             after = start.get(shard_id)
@@ -176,11 +182,23 @@ class _KeyedStreamReader(DataSourceStreamReader):
                    None if arrived is None else datetime.fromtimestamp(arrived / 1e6, tz=timezone.utc))
 
     def commit(self, end: dict) -> None:
-        pass
+        self._save(end)
+
+    def _save(self, end: dict) -> None:
+        """Store the consumer's positions, like a stream consumer's lease table."""
+        os.makedirs(os.path.dirname(self.positions_file), exist_ok=True)
+        tmp = self.positions_file + ".tmp"
+        with open(tmp, "w", encoding="utf-8") as fh:
+            json.dump(end, fh)
+        os.replace(tmp, self.positions_file)
 
 
 class KeyedStreamDataSource(DataSource):
-    """``spark.readStream.format("keyed_stream").option("root", ...).option("stream", ...)``."""
+    """``spark.readStream.format("keyed_stream").option("root", ...).option("stream", ...)``.
+
+    Option ``consumer`` names the consuming application (default ``default``);
+    its committed positions decide when a child shard may be read.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -190,4 +208,5 @@ class KeyedStreamDataSource(DataSource):
         return RECORD_SCHEMA
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _KeyedStreamReader(self.options["root"], self.options["stream"])
+        return _KeyedStreamReader(self.options["root"], self.options["stream"],
+                                  self.options.get("consumer", "default"))

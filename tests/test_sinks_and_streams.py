@@ -160,3 +160,32 @@ def test_children_are_read_in_a_later_batch_than_their_parents(spark):
     assert len([r for r in got if r.shard_id == "shardId-0"]) == 5
     assert len([r for r in got if r.shard_id == "shardId-1"]) == 4
     assert max(parent_batches) < min(child_batches)
+
+
+def test_shard_reader_resumes_after_a_restart_without_repeats(spark):
+    root = fresh_dir()
+    client = FolderStreamClient(root)
+    # Shards and records made up for the test: a closed parent and its open child.
+    client.create_stream("t", [
+        {"shard_id": "shardId-0", "parent_shard_id": None, "adjacent_parent_shard_id": None, "closed": True},
+        {"shard_id": "shardId-1", "parent_shard_id": "shardId-0", "adjacent_parent_shard_id": None, "closed": False}])
+    client.put_records("t", "shardId-0", [{"partition_key": "p", "data": "{}"}] * 3, 0, 0, 0)
+    client.put_records("t", "shardId-1", [{"partition_key": "c", "data": "{}"}] * 2, 1, 0, 0)
+    spark.dataSource.register(KeyedStreamDataSource)
+    out = fresh_dir()
+
+    def run():
+        q = (spark.readStream.format("keyed_stream").option("root", root).option("stream", "t")
+             .option("consumer", "counter").load()
+             .writeStream.format("parquet").option("path", out + "/rows").option("checkpointLocation", out + "/cp")
+             .start())
+        q.processAllAvailable()
+        q.processAllAvailable()
+        q.stop()
+
+    run()
+    client.put_records("t", "shardId-1", [{"partition_key": "c", "data": "{}"}] * 4, 2, 0, 0)
+    run()
+    got = spark.read.parquet(out + "/rows").collect()
+    assert len(got) == 9
+    assert len({(r.shard_id, r.sequence_number) for r in got}) == 9
