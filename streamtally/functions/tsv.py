@@ -28,7 +28,6 @@ HEADER_LINE = "\t".join(EVENT_FIELDS)
 INT_FIELDS = ["NumEvents", "NumArts", "QuadClass", "SourceGeoType", "TargetGeoType", "ActionGeoType"]
 DOUBLE_FIELDS = ["Goldstein", "SourceGeoLat", "SourceGeoLong", "TargetGeoLat", "TargetGeoLong",
                  "ActionGeoLat", "ActionGeoLong"]
-TEXT_FIELDS = ["Source", "Target", "CAMEOCode"]
 
 _INT_PATTERN = r"^[+-]?[0-9]+$"
 _DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"

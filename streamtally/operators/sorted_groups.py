@@ -2,9 +2,10 @@
 
 After ``repartition(keys)`` and ``sortWithinPartitions(keys, ...)`` every
 group of rows with equal ``keys`` is contiguous in one partition, but Arrow
-batches cut groups at arbitrary rows.  :func:`iter_groups` re-assembles
-complete groups from the batch iterator while holding at most one group plus
-one batch in memory.
+batches cut groups at arbitrary rows.  :func:`iter_group_blocks` re-assembles
+blocks of complete groups from the batch iterator, so that vectorised code can
+work on many small groups at once, while holding at most one block plus the
+group still open in memory.
 """
 
 from __future__ import annotations
@@ -44,34 +45,6 @@ def _same_group(a: pd.DataFrame, b: pd.DataFrame, keys: list[str]) -> bool:
     return True
 
 
-def iter_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Yield each complete group of consecutive rows with equal ``keys``."""
-    pending: list[pd.DataFrame] = []
-    for batch in batches:
-        if len(batch) == 0:
-            continue
-        batch = batch.reset_index(drop=True)
-        starts = _starts(batch, keys)
-        if pending and not _same_group(pending[-1], batch, keys):
-            yield pd.concat(pending, ignore_index=True)
-            pending = []
-        bounds = list(starts) + [len(batch)]
-        if pending and starts[0] == 0 and len(starts) >= 1:
-            # The batch continues the pending group up to its second start.
-            first_end = bounds[1]
-            pending.append(batch.iloc[:first_end])
-            if len(starts) == 1:
-                continue
-            yield pd.concat(pending, ignore_index=True)
-            pending = []
-            bounds = bounds[1:]
-        for lo, hi in zip(bounds[:-2], bounds[1:-1]):
-            yield batch.iloc[lo:hi].reset_index(drop=True)
-        pending.append(batch.iloc[bounds[-2]:bounds[-1]])
-    if pending:
-        yield pd.concat(pending, ignore_index=True)
-
-
 def iter_group_blocks(batches: Iterator[pd.DataFrame], keys: list[str],
                       min_rows: int = 65_536) -> Iterator[pd.DataFrame]:
     """Yield blocks of complete groups, each of at least ``min_rows`` rows but the last.
