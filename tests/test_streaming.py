@@ -105,6 +105,7 @@ LINES = pa.schema([("file_name", pa.string()), ("line_no", pa.int64()), ("line",
 
 
 def _line_batches():
+    # Event lines made up for the test: three files of five short lines each.
     out = []
     for f in range(3):
         out.append([{"file_name": f"f{f}.tsv", "line_no": i + 1, "line": f"2026030{f}\tA\tB{i}\n",
