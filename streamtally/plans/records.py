@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from streamtally.functions.json_codec import decode_event_columns, parse_variant, string_member
 from streamtally.functions.tsv import EVENT_FIELDS
-from streamtally.functions.timekeys import day_key, hour_key, minute_key, seconds_between
+from streamtally.functions.timekeys import day_key, hour_key, minute_key, seconds_between, utc_clock
 from streamtally.operators.layout import spread
 from streamtally.operators.ranking import position_within, top_k_per_group
 from streamtally.operators.routing import assign_shard, broadcast_if_small
@@ -198,6 +198,44 @@ def late_arrivals_per_minute(spark: SparkSession, sf_dir: str) -> DataFrame:
                 F.max(F.when(F.col("_lag") > 0, F.col("_lag"))).alias("max_lateness_s")))
 
 
+# Write limits of one shard per second: records and payload bytes.
+SHARD_RECORDS_PER_SECOND = 1000
+SHARD_BYTES_PER_SECOND = 1 << 20
+
+SHARD_WRITE_PRESSURE_SQL = f"""
+WITH u AS (SELECT stream_name, shard_id, sequence_number, min(arrived_at) AS arrived_at, min(data) AS data
+           FROM stream_records GROUP BY 1, 2, 3),
+s AS (SELECT stream_name, shard_id, {_MIN.format(c='arrived_at')} AS minute_key,
+             strftime(arrived_at AT TIME ZONE 'UTC', '%S') AS sec, count(*) AS n, sum(octet_length(encode(data))) AS b
+      FROM u GROUP BY 1, 2, 3, 4)
+SELECT stream_name, shard_id, minute_key, CAST(sum(n) AS BIGINT) AS records, CAST(sum(b) AS BIGINT) AS bytes,
+       max(n) AS peak_records_per_second,
+       count(*) FILTER (WHERE n > {SHARD_RECORDS_PER_SECOND} OR b > {SHARD_BYTES_PER_SECOND}) AS seconds_over_limit
+FROM s GROUP BY 1, 2, 3
+"""
+
+
+def shard_write_pressure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per shard and minute of acceptance: records, payload bytes, busiest second, seconds over the limits.
+
+    Each record counts once however often it was read.  A shard accepts at
+    most 1,000 records or 1 MiB of payload per second; seconds beyond either
+    explain throttled publish calls.  Records are summed per second first, so
+    the per-minute step only sees one row per shard and second.
+    """
+    r = stream_records(spark, sf_dir)
+    once = r.groupBy(*RECORD_KEY).agg(F.min("arrived_at").alias("arrived_at"),
+                                      F.max(F.octet_length("data")).alias("_bytes"))
+    per_second = once.groupBy("stream_name", "shard_id", minute_key(once, "arrived_at").alias("minute_key"),
+                              F.date_format(utc_clock(once, "arrived_at"), "ss").alias("_sec")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_bytes").alias("_b"))
+    over = (F.col("_n") > SHARD_RECORDS_PER_SECOND) | (F.col("_b") > SHARD_BYTES_PER_SECOND)
+    return per_second.groupBy("stream_name", "shard_id", "minute_key").agg(
+        F.sum("_n").cast("bigint").alias("records"), F.sum("_b").cast("bigint").alias("bytes"),
+        F.max("_n").alias("peak_records_per_second"),
+        F.count(F.when(over, True)).alias("seconds_over_limit"))
+
+
 HOT_PARTITION_KEYS_SQL = """
 WITH c AS (SELECT stream_name, partition_key, count(*) AS n FROM stream_records GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY stream_name ORDER BY n DESC, partition_key) AS rank,
