@@ -220,13 +220,61 @@ def unlogged_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     its line is then retried and lands again, so consumers see the line
     twice.  These are the extra records.
     """
+    return unlogged_records_with_payload(spark, sf_dir).drop("data")
+
+
+TIMEOUT_DOUBLE_READS_SQL = f"""
+WITH rec AS (SELECT stream_name, shard_id, sequence_number, min(partition_key) AS partition_key,
+                    min(data) AS data, min(arrived_at) AS arrived_at
+             FROM stream_records WHERE stream_name IN (SELECT stream_name FROM publish_log) GROUP BY 1, 2, 3),
+orphan AS (SELECT * FROM rec ANTI JOIN (SELECT stream_name, shard_id, sequence_number FROM publish_log
+                                        WHERE sequence_number IS NOT NULL) p USING (stream_name, shard_id, sequence_number)),
+timed_out AS (SELECT DISTINCT stream_name, file_name, line_no, partition_key FROM publish_log WHERE error_code = 'Timeout'),
+l AS (SELECT t.*, string_split(replace(min(n.line), chr(10), ''), chr(9)) AS f
+      FROM timed_out t JOIN news_lines n USING (file_name, line_no) GROUP BY ALL),
+m AS (SELECT l.file_name, l.line_no, o.stream_name, o.shard_id, o.sequence_number, o.arrived_at, o.data, l.f
+      FROM orphan o JOIN l ON l.stream_name = o.stream_name AND l.partition_key = o.partition_key)
+SELECT file_name, line_no, stream_name, shard_id, sequence_number, arrived_at FROM m
+WHERE CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT' THEN
+        list_sort(json_keys(data)) = list_sort({_NAME_LIST}[1:least(len(f), 17)])
+        AND list_bool_and(list_transform(range(1, least(len(f), 17) + 1),
+              lambda i: coalesce(json_type(data, '$.' || {_NAME_LIST}[i]) = 'VARCHAR'
+                   AND json_extract_string(data, '$.' || {_NAME_LIST}[i]) = f[i], false)))
+      ELSE false END
+"""
+
+
+def timeout_double_reads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Extra records of lines whose publish call timed out but landed, matched back to their line.
+
+    An unlogged record (see :func:`unlogged_records`) belongs to a line with a
+    timed-out attempt when it carries the line's routing key and exactly the
+    line's event as payload.  Both sides meet on (stream, key, canonical
+    payload text), an equality join, so the busiest key spreads over its
+    distinct payloads.  Consumers drop these records to count each line once.
+    """
+    log = publish_log(spark, sf_dir)
+    timed_out = (log.where(F.col("error_code") == "Timeout")
+                 .select("stream_name", *LINE_KEY, "partition_key").distinct())
+    lines = read_table(spark, sf_dir, NEWS_LINES).groupBy(*LINE_KEY).agg(F.min("line").alias("line"))
+    canonical_line = F.to_json(F.parse_json(F.to_json(F.struct(*event_field_columns(split_line(F.col("line")))))))
+    candidates = timed_out.join(lines, LINE_KEY).select("stream_name", *LINE_KEY, "partition_key",
+                                                         canonical_line.alias("_canon"))
+    extra = unlogged_records_with_payload(spark, sf_dir).withColumn(
+        "_canon", F.to_json(F.try_parse_json(F.col("data"))))
+    return (extra.join(candidates, ["stream_name", "partition_key", "_canon"])
+            .select(*LINE_KEY, *RECORD_KEY, "arrived_at"))
+
+
+def unlogged_records_with_payload(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Unlogged records (see :func:`unlogged_records`) with their payload."""
     log = publish_log(spark, sf_dir)
     records = read_table(spark, sf_dir, STREAM_RECORDS)
     logged_streams = log.select("stream_name").distinct()
     once = (records.join(logged_streams, "stream_name", "left_semi").groupBy(*RECORD_KEY)
-            .agg(F.min("partition_key").alias("partition_key"), F.min("arrived_at").alias("arrived_at")))
-    accepted = _accepted(log).select(*RECORD_KEY)
-    return once.join(accepted, RECORD_KEY, "left_anti")
+            .agg(F.min("partition_key").alias("partition_key"), F.min("data").alias("data"),
+                 F.min("arrived_at").alias("arrived_at")))
+    return once.join(_accepted(log).select(*RECORD_KEY), RECORD_KEY, "left_anti")
 
 
 BATCHED_PUBLISH_SQL = f"""
