@@ -11,7 +11,7 @@ type-checked before it is read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.tsv import EVENT_FIELDS
@@ -73,3 +73,27 @@ def decode_event_columns(v: Column) -> list[Column]:
     cols.append(F.when(obj, string_member(v, "data")).alias("payload"))
     cols.append((~obj).alias("corrupt"))
     return cols
+
+
+def decode_payloads(df: DataFrame, data: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the decoded event fields of JSON column ``data``.
+
+    Same result as :func:`decode_event_columns`, in three projections: the
+    payload is parsed once, each member is taken out once, and each member is
+    then type-checked and read, so no member is extracted twice.
+    """
+    members = ["data" if n == "payload" else n for n in EVENT_FIELDS + ["payload"]]
+    parsed = df.select(*keep, parse_variant(F.col(data)).alias("_v"))
+    taken = parsed.select(*keep, "_v", *[F.variant_get("_v", _member_path(m), "variant").alias("_m_" + m)
+                                         for m in members])
+    obj = is_object(F.col("_v"))
+
+    def string_of(m: str) -> Column:
+        c = F.col("_m_" + m)
+        return F.when(F.to_json(c).startswith('"'), F.variant_get(c, "$", "string"))
+
+    cols = [F.when(obj, string_of(n)).alias(n) for n in EVENT_FIELDS]
+    cols.append(F.when(obj, integer_member(F.col("_v"), "id")).alias("id"))
+    cols.append(F.when(obj, string_of("data")).alias("payload"))
+    cols.append((~obj).alias("corrupt"))
+    return taken.select(*keep, *cols)

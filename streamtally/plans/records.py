@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from streamtally.functions.json_codec import decode_event_columns, parse_variant, string_member
+from streamtally.functions.json_codec import decode_payloads, parse_variant, string_member
 from streamtally.functions.tsv import EVENT_FIELDS
 from streamtally.functions.timekeys import day_key, hour_key, minute_key, seconds_between, utc_clock
 from streamtally.operators.layout import spread
@@ -428,8 +428,7 @@ DECODE_JSON_SQL = (
 def decode_json_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every read's payload decoded into event fields, unreadable payloads flagged."""
     r = spread(stream_records(spark, sf_dir).select("stream_name", "shard_id", "sequence_number", "data"))
-    parsed = r.select("stream_name", "shard_id", "sequence_number", parse_variant(F.col("data")).alias("_v"))
-    return parsed.select("stream_name", "shard_id", "sequence_number", *decode_event_columns(F.col("_v")))
+    return decode_payloads(r, "data", ["stream_name", "shard_id", "sequence_number"])
 
 
 QUARANTINE_BAD_RECORDS_SQL = """

@@ -152,3 +152,14 @@ def test_payload_comparison_is_exact(spark):
     assert got == [want for _, want in cases] + [False]
     numbers = spark.createDataFrame([('{"Date": "a", "Source": "b", "Target": 5}', "a\tb\t5")], "data string, line string")
     assert numbers.select(payload_matches_line(F.col("data"), F.col("line"))).first()[0] is False
+
+
+def test_payload_decoding_in_steps_equals_column_decoding(spark):
+    from streamtally.functions.json_codec import decode_payloads
+    rows = [('{"Target": 5, "id": "7", "data": "x"}',), ('{"Target": "A", "id": 7, "data": "QQ"}',), ("[1, 2]",),
+            ('{"Target": "A"',), ('"text"',), ('{"Date": "", "Source": null, "o": {"Target": "y"}}',)]
+    df = spark.createDataFrame(rows, "data string")
+    stepped = sorted(map(tuple, decode_payloads(df, "data", ["data"]).collect()), key=str)
+    columns = sorted(map(tuple, df.select("data", parse_variant(F.col("data")).alias("_v"))
+                         .select("data", *decode_event_columns(F.col("_v"))).collect()), key=str)
+    assert stepped == columns
