@@ -24,6 +24,7 @@ _H = "('0x' || substr(md5({args}), 1, 8))::BIGINT"
 
 
 def counter_ticks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The counter producers' output table of ``sf_dir``."""
     return read_table(spark, sf_dir, COUNTER_TICKS)
 
 

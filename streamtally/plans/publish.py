@@ -23,6 +23,7 @@ BATCH_SIZE = 500
 
 
 def publish_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The producer's log of publish attempts in ``sf_dir``."""
     return read_table(spark, sf_dir, PUBLISH_LOG)
 
 

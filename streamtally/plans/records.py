@@ -40,10 +40,12 @@ _HOUR = "strftime({c} AT TIME ZONE 'UTC', '%Y%m%d%H')"
 
 
 def stream_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every read of every record by the stream consumers, in ``sf_dir``."""
     return read_source(spark, sf_dir, STREAM_RECORDS)
 
 
 def stream_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shard map of both streams, closed shards included, in ``sf_dir``."""
     return read_source(spark, sf_dir, STREAM_SHARDS)
 
 

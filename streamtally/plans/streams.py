@@ -50,6 +50,7 @@ def start_lines_to_channel(spark: SparkSession, landing: str, line_schema: Struc
 
 
 def event_schema(keep: list[StructField]) -> StructType:
+    """Schema of parsed events: the ``keep`` fields, then the 17 text fields."""
     return StructType(keep + [StructField(n, StringType()) for n in EVENT_FIELDS])
 
 
@@ -145,6 +146,7 @@ def stream_minute_counts(spark: SparkSession, landing: str, schema: StructType,
 
 
 def stored_counts(spark: SparkSession, work: str, key_schema: StructType) -> DataFrame:
+    """Counts stored by :func:`stream_minute_counts` in ``work``."""
     return read_counts(spark, f"{work}/counts", key_schema)
 
 
@@ -172,6 +174,7 @@ def streaming_timed_groups(spark: SparkSession, landing: str, schema: StructType
 
 
 def stored_timed_groups(spark: SparkSession, work: str) -> DataFrame:
+    """Groups stored by :func:`streaming_timed_groups` in ``work``."""
     return read_timed_groups(spark, f"{work}/groups")
 
 
@@ -183,6 +186,7 @@ def logged_timed_groups(spark: SparkSession, landing: str, schema: StructType, k
 
 
 def timed_groups_of_log(spark: SparkSession, work: str) -> DataFrame:
+    """Groups of everything :func:`logged_timed_groups` has logged in ``work``."""
     return read_timed_groups_from_log(spark, f"{work}/log")
 
 
@@ -198,6 +202,7 @@ def upsert_stream_minute_counts(batch: DataFrame, batch_id: int, table: str) ->
 
 
 def read_upserted_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The keyed per-stream minute count table: each key's counts summed over batches."""
     schema = StructType(list(STREAM_MINUTE_SCHEMA.fields) + [StructField("n", LongType())])
     return read_merged(spark, table, schema, ["stream_name", "minute_key"], how="add", value_cols=["n"])
 
