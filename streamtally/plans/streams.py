@@ -145,6 +145,26 @@ def stream_minute_counts(spark: SparkSession, landing: str, schema: StructType,
     return start_counts(rows, keys, f"{work}/counts", f"{work}/cp")
 
 
+def stream_minute_groups(spark: SparkSession, landing: str, schema: StructType, time_col: str,
+                         work: str) -> StreamingQuery:
+    """Start the minute groups of landed rows: per UTC minute, its first time and rows, stored as produced.
+
+    A minute is shorter than a group's 64 s, so each minute is one timed
+    group opened at its earliest row; update mode stores every touched
+    minute's running (first time, count), the open last minute included.
+    """
+    rows = landing_stream(spark, landing, schema)
+    return start_counts(rows, [minute_key(rows, time_col).alias("minute_key")], f"{work}/counts", f"{work}/cp",
+                        extra_aggs=[F.min(time_col).alias("opened_at")])
+
+
+def stored_minute_groups(spark: SparkSession, work: str, time_type) -> DataFrame:
+    """Minute groups stored by :func:`stream_minute_groups` in ``work``."""
+    schema = StructType([StructField("minute_key", StringType()), StructField("opened_at", time_type),
+                         StructField("n", LongType())])
+    return read_merged(spark, f"{work}/counts", schema, ["minute_key"], how="replace")
+
+
 def stored_counts(spark: SparkSession, work: str, key_schema: StructType) -> DataFrame:
     """Counts stored by :func:`stream_minute_counts` in ``work``."""
     return read_counts(spark, f"{work}/counts", key_schema)

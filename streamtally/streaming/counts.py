@@ -27,9 +27,14 @@ from streamtally.sinks.tables import merge_batch, read_merged
 
 
 def start_counts(stream: DataFrame, keys: list[Column], result_path: str, checkpoint: str,
-                 trigger_available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
-    """Start counting ``stream`` rows per ``keys`` into the batch-keyed table at ``result_path``."""
-    counts = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+                 trigger_available_now: bool = True, query_name: str | None = None,
+                 extra_aggs: list[Column] | None = None) -> StreamingQuery:
+    """Start counting ``stream`` rows per ``keys`` into the batch-keyed table at ``result_path``.
+
+    ``extra_aggs`` adds running aggregates (such as the group's first time)
+    before the count.
+    """
+    counts = stream.groupBy(*keys).agg(*(extra_aggs or []), F.count(F.lit(1)).alias("n"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         merge_batch(batch, result_path, batch_id)

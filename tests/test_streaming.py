@@ -129,3 +129,14 @@ def test_end_to_end_minute_counts(spark):
     got = streams.end_to_end_minute_counts(spark, folder, _spark_schema(spark, folder), fresh_dir(), idle_s=1.5)
     assert sorted((r.minute_key, r.n) for r in got.collect()) == [("202603020000", 5), ("202603020001", 5),
                                                                   ("202603020002", 5)]
+
+
+def test_minute_groups_stream_keeps_each_minutes_first_time(spark):
+    batches = [_rows("a", [70, 10]), _rows("a", [5, 130]), _rows("a", [61])]
+    folder = land_batches(batches, KT)
+    work = fresh_dir()
+    schema = _spark_schema(spark, folder)
+    await_backlog(streams.stream_minute_groups(spark, folder, schema, "ts", work))
+    got = sorted((r.minute_key, int((r.opened_at.replace(tzinfo=timezone.utc) - T0).total_seconds()), r.n)
+                 for r in streams.stored_minute_groups(spark, work, schema["ts"].dataType).collect())
+    assert got == [("202603020000", 5, 2), ("202603020001", 61, 2), ("202603020002", 130, 1)]
