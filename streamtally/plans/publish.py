@@ -278,6 +278,32 @@ def unlogged_records_with_payload(spark: SparkSession, sf_dir: str) -> DataFrame
     return once.join(_accepted(log).select(*RECORD_KEY), RECORD_KEY, "left_anti")
 
 
+PUBLISH_TO_ARRIVAL_LATENCY_SQL = """
+WITH rec AS (SELECT stream_name, shard_id, sequence_number, min(arrived_at) AS arrived_at
+             FROM stream_records GROUP BY 1, 2, 3)
+SELECT p.stream_name, strftime(p.attempted_at AT TIME ZONE 'UTC', '%Y%m%d%H') AS hour_key, count(*) AS delivered,
+       avg((epoch_us(rec.arrived_at) - epoch_us(p.attempted_at)) / 1e6) AS avg_s,
+       max((epoch_us(rec.arrived_at) - epoch_us(p.attempted_at)) / 1e6) AS max_s
+FROM publish_log p JOIN rec USING (stream_name, shard_id, sequence_number)
+GROUP BY 1, 2
+"""
+
+
+def publish_to_arrival_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per stream and hour of publishing: delivered attempts and seconds from the call to acceptance.
+
+    Accepted attempts are matched to the records consumers read, each record
+    reduced to its acceptance time first, so the join is on unique keys.
+    """
+    acc = _accepted(publish_log(spark, sf_dir)).select(*RECORD_KEY, "attempted_at")
+    arrived = read_table(spark, sf_dir, STREAM_RECORDS).groupBy(*RECORD_KEY).agg(
+        F.min("arrived_at").alias("arrived_at"))
+    joined = acc.join(arrived, RECORD_KEY)
+    lag = seconds_between(F.col("arrived_at"), F.col("attempted_at"))
+    return joined.groupBy("stream_name", hour_key(joined, "attempted_at").alias("hour_key")).agg(
+        F.count(F.lit(1)).alias("delivered"), F.avg(lag).alias("avg_s"), F.max(lag).alias("max_s"))
+
+
 BATCHED_PUBLISH_SQL = f"""
 WITH r AS (SELECT shard_id, attempt_id,
                   row_number() OVER (PARTITION BY shard_id ORDER BY attempted_at, attempt_id) AS r
