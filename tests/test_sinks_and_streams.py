@@ -189,3 +189,28 @@ def test_shard_reader_resumes_after_a_restart_without_repeats(spark):
     got = spark.read.parquet(out + "/rows").collect()
     assert len(got) == 9
     assert len({(r.shard_id, r.sequence_number) for r in got}) == 9
+
+
+def test_shard_minute_counts_count_every_published_record_once(spark):
+    from streamtally.plans import streams
+    root = fresh_dir()
+    client = FolderStreamClient(root)
+    # Shards and records made up for the test.
+    client.create_stream("t", [
+        {"shard_id": "shardId-0", "parent_shard_id": None, "adjacent_parent_shard_id": None, "closed": True},
+        {"shard_id": "shardId-1", "parent_shard_id": "shardId-0", "adjacent_parent_shard_id": None, "closed": False},
+        {"shard_id": "shardId-2", "parent_shard_id": None, "adjacent_parent_shard_id": None, "closed": False}])
+    for shard, n in [("shardId-0", 4), ("shardId-1", 3), ("shardId-2", 5)]:
+        client.put_records("t", shard, [{"partition_key": "k", "data": "{}"}] * n, 0, 0, 0)
+    work = fresh_dir()
+    q = streams.start_shard_minute_counts(spark, root, "t", "minute-counter", work, by_worker=True)
+    try:
+        q.processAllAvailable()
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = streams.stored_counts(spark, work, streams.WORKER_MINUTE_SCHEMA).collect()
+    per_shard: dict = {}
+    for r in got:
+        per_shard[r.shard_id] = per_shard.get(r.shard_id, 0) + r.n
+    assert per_shard == {"shardId-0": 4, "shardId-1": 3, "shardId-2": 5}
