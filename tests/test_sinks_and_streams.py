@@ -214,3 +214,16 @@ def test_shard_minute_counts_count_every_published_record_once(spark):
     for r in got:
         per_shard[r.shard_id] = per_shard.get(r.shard_id, 0) + r.n
     assert per_shard == {"shardId-0": 4, "shardId-1": 3, "shardId-2": 5}
+
+
+def test_rewriting_minute_counts_replaces_their_days(spark, tiny_dir):
+    from streamtally.plans import records
+    from streamtally.sinks.tables import read_stored
+    path = fresh_dir() + "/counts"
+    counts = records.acceptance_minute_counts(records.stream_records(spark, tiny_dir))
+    records.write_minute_counts(counts, path)
+    records.write_minute_counts(counts, path)  # the same batch written again
+    once = sorted(map(tuple, counts.select("day", "minute_key", "n").collect()))
+    stored = sorted(map(tuple, read_stored(spark, path, records.RESULT_SCHEMA).select("day", "minute_key", "n").collect()))
+    assert stored == once
+    assert all(isinstance(day, str) for day, _, _ in stored)
