@@ -1,0 +1 @@
+"""Column expressions: TSV parsing, JSON coding, reproducible hashes and UTC time keys."""

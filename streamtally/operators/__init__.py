@@ -1,0 +1 @@
+"""DataFrame operators: keys, timed groups, ranking, sketches, routing, validation, layout."""

@@ -1,0 +1 @@
+"""Structured Streaming: channels, checkpointed counts, stateful timed groups and runners."""
