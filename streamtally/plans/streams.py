@@ -19,6 +19,7 @@ from streamtally.functions.timekeys import minute_key
 from streamtally.functions.tsv import EVENT_FIELDS, parse_events
 from streamtally.functions.json_codec import parse_variant, string_member
 from streamtally.sinks.callback import callback_sink
+from streamtally.sinks.console import console_sink
 from streamtally.sinks.tables import merge_batch, read_merged
 from streamtally.sources.keyed_stream import KeyedStreamDataSource
 from streamtally.streaming.channel import channel_stream, landing_stream, start_channel_writer
@@ -184,6 +185,26 @@ def start_shard_minute_counts(spark: SparkSession, root: str, stream: str, consu
     return start_counts(records, keys, f"{work}/counts", f"{work}/cp", trigger_available_now=False)
 
 
+def print_stream(spark: SparkSession, landing: str, schema: StructType, builder, work: str) -> DataFrame:
+    """Print every event built from landed rows, micro-batch by micro-batch; return what was printed.
+
+    Each micro-batch is built, printed in full on the executors and recorded
+    under its batch id, so the returned rows are exactly the printed ones,
+    once each even if a batch is replayed.
+    """
+    rows = landing_stream(spark, landing, schema)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        built = builder(batch).persist()
+        console_sink(built)
+        merge_batch(built, f"{work}/printed", batch_id)
+        built.unpersist()
+
+    await_backlog(rows.writeStream.foreachBatch(each).option("checkpointLocation", f"{work}/cp")
+                  .trigger(availableNow=True).start())
+    return spark.read.parquet(f"{work}/printed").drop("batch_id")
+
+
 def stored_counts(spark: SparkSession, work: str, key_schema: StructType) -> DataFrame:
     """Counts stored by :func:`stream_minute_counts` in ``work``."""
     return read_counts(spark, f"{work}/counts", key_schema)
