@@ -227,3 +227,18 @@ def test_rewriting_minute_counts_replaces_their_days(spark, tiny_dir):
     stored = sorted(map(tuple, read_stored(spark, path, records.RESULT_SCHEMA).select("day", "minute_key", "n").collect()))
     assert stored == once
     assert all(isinstance(day, str) for day, _, _ in stored)
+
+
+def test_retried_publish_task_leaves_no_stale_chunks():
+    from streamtally.sinks.keyed_stream import _publisher
+    root = fresh_dir()
+    client = FolderStreamClient(root)
+    # A two-shard stream and rows made up for the test.
+    client.create_stream("t", [{"shard_id": s, "parent_shard_id": None, "adjacent_parent_shard_id": None,
+                                "closed": False} for s in ("shardId-0", "shardId-1")])
+    rows = [{"shard_id": f"shardId-{i % 2}", "partition_key": str(i), "value": "{}"} for i in range(23)]
+    publish = _publisher(lambda: FolderStreamClient(root), "t", batch_id=4, max_batch=5)
+    publish(iter(rows))
+    publish(iter(sorted(rows, key=lambda r: r["shard_id"], reverse=True)))  # the retry sees another order
+    stored = {s: len(list(client.read("t", s, None, None))) for s in ("shardId-0", "shardId-1")}
+    assert stored == {"shardId-0": 12, "shardId-1": 11}
