@@ -140,3 +140,28 @@ def test_minute_groups_stream_keeps_each_minutes_first_time(spark):
     got = sorted((r.minute_key, int((r.opened_at.replace(tzinfo=timezone.utc) - T0).total_seconds()), r.n)
                  for r in streams.stored_minute_groups(spark, work, schema["ts"].dataType).collect())
     assert got == [("202603020000", 5, 2), ("202603020001", 61, 2), ("202603020002", 130, 1)]
+
+
+def test_consumer_stops_itself_once_idle(spark):
+    from streamtally.streaming.channel import landing_stream
+    from streamtally.streaming.runner import stop_when_idle
+    folder = land_batches([_rows("a", [1, 2, 3]), _rows("b", [4, 5])], KT)
+    work = fresh_dir()
+    q = (landing_stream(spark, folder, _spark_schema(spark, folder)).writeStream.format("parquet")
+         .option("path", work + "/out").option("checkpointLocation", work + "/cp")
+         .trigger(processingTime="200 milliseconds").start())
+    consumed = stop_when_idle(q, idle_s=1.0, poll_s=0.2, timeout_s=120)
+    assert consumed == 5
+    assert not q.isActive
+    assert spark.read.parquet(work + "/out").count() == 5
+
+
+def test_backlog_wait_finishes_an_available_now_query(spark):
+    from streamtally.streaming.channel import landing_stream
+    folder = land_batches([_rows("a", [1]), _rows("a", [2])], KT)
+    work = fresh_dir()
+    q = (landing_stream(spark, folder, _spark_schema(spark, folder)).writeStream.format("parquet")
+         .option("path", work + "/out").option("checkpointLocation", work + "/cp")
+         .trigger(availableNow=True).start())
+    assert await_backlog(q, timeout_s=120) is q
+    assert not q.isActive and spark.read.parquet(work + "/out").count() == 2
