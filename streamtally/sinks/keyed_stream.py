@@ -1,6 +1,6 @@
 """Publishing events to a sharded keyed stream.
 
-Before the first write the driver checks the stream once
+Before the first write the Spark driver checks the stream once
 (:func:`wait_until_active`): ``ACTIVE`` proceeds, ``DELETING`` fails, anything
 else is polled until a timeout, and a failing status call is reported with
 its cause.  Events without a routing key are set aside with a message
