@@ -10,6 +10,7 @@ a batch DataFrame.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -202,7 +203,11 @@ def print_stream(spark: SparkSession, landing: str, schema: StructType, builder,
 
     await_backlog(rows.writeStream.foreachBatch(each).option("checkpointLocation", f"{work}/cp")
                   .trigger(availableNow=True).start())
-    return spark.read.parquet(f"{work}/printed").drop("batch_id")
+    try:
+        return spark.read.parquet(f"{work}/printed").drop("batch_id")
+    except AnalysisException:
+        # Nothing landed, so nothing was printed.
+        return builder(spark.createDataFrame([], schema))
 
 
 def stored_counts(spark: SparkSession, work: str, key_schema: StructType) -> DataFrame:

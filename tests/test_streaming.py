@@ -165,3 +165,11 @@ def test_backlog_wait_finishes_an_available_now_query(spark):
          .trigger(availableNow=True).start())
     assert await_backlog(q, timeout_s=120) is q
     assert not q.isActive and spark.read.parquet(work + "/out").count() == 2
+
+
+def test_printing_an_empty_landing_folder_returns_no_rows(spark):
+    from pyspark.sql import functions as F
+    folder = fresh_dir()
+    schema = spark.createDataFrame([], "key string, ts timestamp").schema
+    got = streams.print_stream(spark, folder, schema, lambda df: df.select("key", F.lit(1).alias("one")), fresh_dir())
+    assert got.count() == 0 and got.columns == ["key", "one"]
