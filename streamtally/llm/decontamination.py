@@ -120,3 +120,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 50) ->
         F.max(F.exists("pairs", lambda p: p["item_values"] != p["values"])).alias("reworded"))
         .join(totals, "item_id").where(F.col("windows") * 100 >= F.col("item_windows") * percent)
         .select("doc_id", "item_id", "windows", F.col("item_windows").cast("int"), "reworded"))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 50) -> DataFrame:
+    """The rows of ``docs`` in which :func:`benchmark_leaks` finds nothing."""
+    return docs.join(benchmark_leaks(docs, benchmark, percent).select("doc_id").distinct(), "doc_id", "left_anti").select(
+        *(f"`{c}`" for c in docs.columns))

@@ -6,17 +6,31 @@ bucket boundaries; within a bucket, every batch but the last is full.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from streamtally.llm.tables import map_batches
+from streamtally.llm.words import NOT_SPACE, slices, text_bytes, word_spans
 
 FINE = 128
 SLICE_ROWS = 50_000
 
 
-def word_count(text: str = "text") -> Column:
-    """Words of a text; 0 if it is null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))
+def with_word_counts(docs: DataFrame, name: str = "n_words") -> DataFrame:
+    """``docs`` and the number of words of each whole ``text``, 0 if it is null, in place of any column of that name."""
+    docs = docs.drop(name)
+
+    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in slices(batch, "text"):
+            _, _, bounds = word_spans(*text_bytes(part.column("text")), NOT_SPACE)
+            yield part.append_column(name, pa.array(np.diff(bounds)))
+
+    return map_batches(docs, run, StructType([*docs.schema.fields, StructField(name, LongType())]))
 
 
 def grid_length(length: Column) -> Column:
@@ -55,8 +69,10 @@ def pack(docs: DataFrame, length: str, budget: int = 16_384, buckets: int = 16)
     each bucket) and slot (place in the batch, from 0).  A batch holds
     budget // padded_length rows, or one row that is longer than the budget;
     nothing is cut or left out.  A null length counts as 0.  Rows keep their
-    other columns, and repeated rows are each packed.
+    other columns, and repeated rows are each packed.  Columns of ``docs``
+    with the names of the new ones are replaced.
     """
+    docs = docs.drop("padded_length", "batch", "slot")
     own = F.greatest(F.coalesce(F.col(length), F.lit(0)), F.lit(0))
     histogram = docs.groupBy(grid_length(own).alias("padded")).count().orderBy("padded").collect()
     if not histogram:

@@ -20,6 +20,7 @@ from streamtally.llm.words import NOT_SPACE, hash_spans, hash_words, lower, mix,
 
 FEATURES = 1 << 16
 SAMPLE_TEXTS = 12_000
+ACCEPTED = 0.5
 ABSTAIN, BAD, GOOD = -1, 0, 1
 
 ABUSIVE_WORDS = (
@@ -186,8 +187,17 @@ def learn_quality(docs: DataFrame) -> np.ndarray:
     return train_scorer([np.frombuffer(r.features, np.int32) for r in sample], np.array([r.label for r in sample]))
 
 
+def _scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    numbers, words, bounds = text_statistics(texts)
+    features = hashed_features(numbers, words, bounds)
+    sizes = np.array([*map(len, features)])
+    own = weights[np.concatenate(features)] * _strengths(sizes)
+    sums = np.add.reduceat(own, np.cumsum(sizes) - sizes) + weights[-1]
+    return np.where(numbers["words"] > 0, 1 / (1 + np.exp(-np.clip(sums, -500, 500))), 0.0)
+
+
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``doc_id``, ``score`` (0 to 1) and ``accepted`` (from 0.5 on) for every row of ``docs``.
+    """``doc_id``, ``score`` (0 to 1) and ``accepted`` (from ``ACCEPTED`` on) for every row of ``docs``.
 
     Texts that are null or have no word score 0.  Texts are judged whole.
     """
@@ -195,13 +205,19 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for part in slices(batch, "text"):
-            numbers, words, bounds = text_statistics(part.column("text"))
-            features = hashed_features(numbers, words, bounds)
-            ends = np.cumsum([0, *map(len, features)])
-            own = shared.value[np.concatenate(features)] * _strengths(np.diff(ends))
-            sums = np.add.reduceat(own, ends[:-1]) + shared.value[-1]
-            scores = np.where(numbers["words"] > 0, 1 / (1 + np.exp(-np.clip(sums, -500, 500))), 0.0)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores), pa.array(scores >= 0.5)],
+            scores = _scores(part.column("text"), shared.value)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores), pa.array(scores >= ACCEPTED)],
                                              ["doc_id", "score", "accepted"])
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, score double, accepted boolean")
+
+
+def accepted_documents(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The rows of ``docs``, with all columns, that :func:`score_quality` accepts."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in slices(batch, "text"):
+            yield part.filter(pa.array(_scores(part.column("text"), shared.value) >= ACCEPTED))
+
+    return map_batches(docs, run, docs.schema)

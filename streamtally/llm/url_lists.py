@@ -43,7 +43,9 @@ def evaluate_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     ``captures`` has url and fetched_at, and keeps its other columns and all
     of its rows.  ``entries`` is as in :func:`listed_intervals`.  ``lists`` is
     sorted, and empty if none applies or the URL or time is null or malformed.
+    Columns of ``captures`` with these two names are replaced.
     """
+    captures = captures.drop("lists", "blocked")
     # Each URL and time is looked up once, however many captures share it.
     lookups = captures.select(F.col("url").alias("__url"), F.col("fetched_at").alias("__at")).dropna().distinct()
     patterns = lookups.select("__url", "__at", F.explode(url_patterns("__url")).alias("pattern"))
