@@ -8,10 +8,10 @@ rule stands for, so a reader expands only the symbols that it needs.
 
 from __future__ import annotations
 
-import re
+import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,67 +21,91 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from streamtally.llm.tables import map_batches
-from streamtally.llm.words import mix, slices
+from streamtally.llm.words import hash_spans, mix, slices, text_bytes
 from streamtally.session import ship_package
 
 END_ID = 0
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 19
 MIN_USES = 24
-LEAST_GAIN = 0.02
-SLOTS = 1 << 20
-MOST_PIECES = 400_000
+LEAST_GAIN = 0.04
+SLOTS = 1 << 18
+PIECE_SLOTS = 1 << 21
+MOST_PIECES = 2_000_000
 BLOCKS = ("shard int, block int, doc_ids array<long>, symbol_ends array<int>, id_ends array<int>, "
           "first_rule int, left_parts binary, right_parts binary, symbols binary")
 
 
-class _Pieces(dict):
-    """Numbers pieces of text as they are first seen."""
+def _kind(*ranges: tuple[int, int]) -> np.ndarray:
+    table = np.zeros(256, bool)
+    for low, high in ranges:
+        table[low:high + 1] = True
+    return table
 
-    def __missing__(self, piece: str) -> int:
-        self[piece] = number = len(self)
-        return number
+
+_SPACE = _kind((0x09, 0x0D), (0x20, 0x20))
+_LETTER = _kind((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
+_MARK = _kind((0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E))
+_RARE = _kind((0x00, 0x08), (0x0E, 0x1F), (0x7F, 0x7F), (0xC0, 0xC2), (0xCA, 0xFF))
 
 
 class Encoder:
     """Ids of whole texts by a byte-level BPE file of the tokenizers library.
 
-    Such a tokenizer always splits before a space that follows another
-    character than white space, so equal pieces between these places have
-    equal ids and are encoded once.  Texts with other white space before a
-    space are one piece.
+    Such a tokenizer always splits a text where white space begins, where a
+    word meets punctuation, and between a single line break and a word.  So texts
+    are cut there, and equal pieces are encoded once.  A text with characters
+    other than ASCII and Latin letters is one piece.
     """
 
-    _second_space = re.compile(r" (?<=\s )")
-
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self._clear()
 
     def _clear(self) -> None:
-        self.pieces = _Pieces()
-        self.ids, self.starts = np.zeros(0, np.int64), np.zeros(1, np.int64)
+        self.known = np.zeros(PIECE_SLOTS, np.uint64)  # the hash of the piece in each slot
+        self.numbers = np.zeros(PIECE_SLOTS, np.int32)
+        self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's end."""
-        if len(self.pieces) > MOST_PIECES:
+        if len(self.starts) > MOST_PIECES:
             self._clear()
-        known, numbers, ends = len(self.pieces), [], []
-        for text in texts:
-            text = text or ""
-            parts = [text] if "\0" in text or self._second_space.search(text) else text.split(" ")
-            parts[0] = "\0" + parts[0]  # stands for: no space before it
-            numbers.extend(map(self.pieces.__getitem__, parts))
-            ends.append(len(numbers))
-        if len(self.pieces) > known:
-            new = [k[1:] if k[:1] == "\0" else " " + k for k in islice(self.pieces, known, None)]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.int64)))
+        data, offsets = text_bytes(texts)
+        starts = self._cuts(data, offsets)
+        ends = np.append(starts[1:], len(data)) if len(starts) else starts
+        hashes = hash_spans(data, starts, ends)
+        slots = (hashes % np.uint64(PIECE_SLOTS)).astype(np.int64)
+        numbers = self.numbers[slots]
+        missing = np.flatnonzero(self.known[slots] != hashes)
+        if len(missing):
+            new, first, place = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            pieces = [data[a:b].tobytes().decode() for a, b in zip(starts[missing[first]].tolist(), ends[missing[first]].tolist())]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            number = np.arange(len(new), dtype=np.int32) + len(self.starts) - 1
+            numbers[missing] = number[place]
+            into = (new % np.uint64(PIECE_SLOTS)).astype(np.int64)
+            self.known[into] = new
+            self.numbers[into] = number
+            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.int32)))
             self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum([*map(len, found)])))
-        at = np.array(numbers, np.int64)
-        sizes = self.starts[at + 1] - self.starts[at]
+        sizes = self.starts[numbers + 1] - self.starts[numbers]
         total = np.concatenate(([0], np.cumsum(sizes)))
-        return self.ids[np.arange(total[-1]) + np.repeat(self.starts[at] - total[:-1], sizes)], total[ends]
+        ids = self.ids[np.arange(total[-1]) + np.repeat(self.starts[numbers] - total[:-1], sizes)]
+        return ids, total[np.searchsorted(starts, offsets[1:])]
+
+    @staticmethod
+    def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        space, letter = _SPACE[data], _LETTER[data]
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = (space[1:] & ~space[:-1]) | (_MARK[data[1:]] & letter[:-1])
+        cut[2:-1] |= (data[1:-1] == 0x0A) & letter[2:] & ~space[:-2]
+        rare = _RARE[data]
+        rare[1:] |= (data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7))  # multiplication and division signs
+        for text in np.unique(np.searchsorted(offsets, np.flatnonzero(rare), "right") - 1).tolist():
+            cut[offsets[text]:offsets[text + 1]] = False
+        cut[offsets[:-1]] = True
+        return np.flatnonzero(cut[:-1])
 
 
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
@@ -184,11 +208,12 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str) -> None:
         definition = spark.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks are what runs side by side
         encoder, shard = Encoder(definition.value), TaskContext.get().partitionId()
         waiting, held, number = [], 0, 0
         for batch in batches:
             for part in slices(batch, "text"):
-                ids, ends = encoder.encode(part.column("text").to_pylist())
+                ids, ends = encoder.encode(part.column("text"))
                 waiting.append((part.column("doc_id").to_pylist(), ids, ends))
                 held += len(ids)
                 if held >= BLOCK_IDS:
