@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -108,6 +109,12 @@ class Encoder:
         return np.flatnonzero(cut[:-1])
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    """The Python worker's encoder, which keeps its pieces from task to task."""
+    return Encoder(definition)
+
+
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
     """(symbols, ends of each document in them, left and right parts of the rules, the first rule's symbol).
 
@@ -209,7 +216,7 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str) -> None:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks are what runs side by side
-        encoder, shard = Encoder(definition.value), TaskContext.get().partitionId()
+        encoder, shard = _encoder(definition.value), TaskContext.get().partitionId()
         waiting, held, number = [], 0, 0
         for batch in batches:
             for part in slices(batch, "text"):
