@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +72,7 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = LICE
     digits, in any case.  Returns doc_id, license, first_word and last_word
     (from 0), and contained: the share of the template's three-word shingles
     found there, at least 0.8.  Overlapping finds of one licence are one
-    row.  Null and empty texts have no rows; repeated documents each have
+    row; of several licences, those with the largest share count.  Null and empty texts have no rows; repeated documents each have
     their own.
     """
     index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates))
@@ -105,8 +106,13 @@ def _statements(index: TemplateIndex, hashes: np.ndarray, bounds: np.ndarray) ->
             share = len(np.unique(hashes[own])) / len(wanted)
             if share >= CONTAINED:
                 found.append((owner, index.names[number], int(own[0]), int(own[-1]), share))
+    best: dict[int, list[tuple[int, str, int, int, float]]] = {}
+    for row in sorted(found, key=lambda x: -x[4]):  # a version's text nearly holds another's: the fuller one wins its place
+        own = best.setdefault(row[0], [])
+        if not any(x[1] != row[1] and x[4] > row[4] and x[2] <= row[3] and row[2] <= x[3] for x in own):
+            own.append(row)
     merged: list[tuple[int, str, int, int, float]] = []
-    for row in sorted(found):
+    for row in sorted(chain.from_iterable(best.values())):
         last = merged[-1] if merged else None
         if last and last[:2] == row[:2] and row[2] <= last[3]:
             merged[-1] = (*last[:3], max(last[3], row[3]), max(last[4], row[4]))
