@@ -25,8 +25,15 @@ def encode_json(fields: list[str]) -> Column:
 
 
 def parse_variant(text: Column) -> Column:
-    """``text`` as a VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """``text`` as a VARIANT, NULL when it is not one JSON value and nothing else.
+
+    The JSON parser stops after the first value, so the text is parsed as the
+    first element of an array that must end with a marker right after it.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end~"]')))
+    ends = F.try_variant_get(whole, "$[1]", "string") == "~end~"
+    alone = F.variant_get(whole, "$[2]", "variant").isNull()
+    return F.when(ends & alone, F.variant_get(whole, "$[0]", "variant"))
 
 
 def variant_kind(v: Column, path: str = "$") -> Column:

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-MINUTE_FORMAT = "yyyyMMddHHmm"
-HOUR_FORMAT = "yyyyMMddHH"
-DAY_FORMAT = "yyyyMMdd"
+# Characters of a clock's text, ``yyyy-MM-dd HH:mm:ss``, that a key is made of.
+MINUTE_TEXT = 16
+HOUR_TEXT = 13
+DAY_TEXT = 10
 
 # Group lifetime of a timed group, and the idle time that ends a drain.
 GROUP_SECONDS = 64
@@ -43,19 +44,28 @@ def as_instant(df: DataFrame, name: str) -> Column:
     return F.col(name)
 
 
+def clock_digits(clock: Column, length: int) -> Column:
+    """The digits in the first ``length`` characters of a ``TIMESTAMP_NTZ``.
+
+    Goes by the clock's text, since formatting functions would read the
+    clock in the session's zone, where some times don't exist.
+    """
+    return F.translate(F.substring(clock.cast("string"), 1, length), "- :", "")
+
+
 def minute_key(df: DataFrame, name: str) -> Column:
     """UTC minute of ``name`` as 12 digits ``yyyyMMddHHmm``."""
-    return F.date_format(utc_clock(df, name), MINUTE_FORMAT)
+    return clock_digits(utc_clock(df, name), MINUTE_TEXT)
 
 
 def hour_key(df: DataFrame, name: str) -> Column:
     """UTC hour of ``name`` as ``yyyyMMddHH``."""
-    return F.date_format(utc_clock(df, name), HOUR_FORMAT)
+    return clock_digits(utc_clock(df, name), HOUR_TEXT)
 
 
 def day_key(df: DataFrame, name: str) -> Column:
     """UTC date of ``name`` as ``yyyyMMdd``."""
-    return F.date_format(utc_clock(df, name), DAY_FORMAT)
+    return clock_digits(utc_clock(df, name), DAY_TEXT)
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

@@ -23,21 +23,28 @@ from pyspark.sql import functions as F
 from streamtally.session import checkpoint_root
 
 
+BUCKET_ROWS = 200_000
+
+
 def position_within(df: DataFrame, group_cols: list[str], order_cols: list[Column],
-                    bucket_key: Column, name: str = "position", buckets: int = 64,
+                    bucket_key: Column, name: str = "position", buckets: int | None = None,
                     accuracy: int = 10_000) -> DataFrame:
     """Add ``name``, the 1-based rank of each row within its group.
 
     ``order_cols`` must order the rows of a group totally.  ``bucket_key`` is
     a DOUBLE that never decreases along that order (the leading order column
     as a number); it only decides where groups are cut, so rounding is
-    harmless.
+    harmless, as long as the values differ.  The number of cuts follows the
+    largest group unless ``buckets`` is given.
     """
-    fractions = [i / buckets for i in range(1, buckets)]
     # Three passes read the input (cuts, bucket counts, ranks): materialise it once in
     # the shared checkpoint folder rather than recompute its shuffles three times.
     checkpoint_root(df.sparkSession)
     keyed = df.withColumn("_bk", bucket_key.cast("double")).checkpoint(eager=True)
+    if buckets is None:
+        largest = keyed.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+        buckets = max(64, -(-largest // BUCKET_ROWS))
+    fractions = [i / buckets for i in range(1, buckets)]
     cuts = keyed.groupBy(*group_cols).agg(
         F.percentile_approx("_bk", fractions, accuracy).alias("_cuts"))
     bucketed = keyed.join(cuts, on=group_cols, how="left").withColumn(

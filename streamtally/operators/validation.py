@@ -14,8 +14,8 @@ from streamtally.functions.hashing import PAYLOAD_LENGTH
 from streamtally.functions.json_codec import integer_member, is_object, parse_variant, string_member
 from streamtally.functions.tsv import strip_line_end
 
-_UNSIGNED = r"^[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_UNSIGNED = r"^[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def line_problems(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -33,7 +33,7 @@ def line_problems(lines: DataFrame, line: str = "line") -> DataFrame:
     def piece(i: int) -> Column:
         return F.get(f, i)
 
-    date_ok = piece(0).rlike(r"^[0-9]{8}$") & F.try_to_date(piece(0), "yyyyMMdd").isNotNull()
+    date_ok = piece(0).rlike(r"^[0-9]{8}\z") & F.try_to_date(piece(0), "yyyyMMdd").isNotNull()
     quad = piece(6)
     numbers_ok = (piece(4).rlike(_UNSIGNED) & piece(5).rlike(_UNSIGNED) & quad.rlike(_UNSIGNED)
                   & quad.try_cast("decimal(38,0)").between(1, 4)
@@ -41,7 +41,7 @@ def line_problems(lines: DataFrame, line: str = "line") -> DataFrame:
     reason = (F.when(F.size(f) != 17, F.lit("field_count"))
               .when(~date_ok, F.lit("date"))
               .when((piece(1) == "") | (piece(2) == ""), F.lit("actor"))
-              .when(~piece(3).rlike(r"^[0-9]{3,4}$"), F.lit("cameo"))
+              .when(~piece(3).rlike(r"^[0-9]{3,4}\z"), F.lit("cameo"))
               .when(~numbers_ok, F.lit("number")))
     return lines.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
@@ -58,7 +58,7 @@ def record_problems(records: DataFrame, data: str = "data", stream: str = "strea
     parsed = records.withColumn("_v", parse_variant(F.col(data)))
     v = F.col("_v")
     target = string_member(v, "Target")
-    payload_re = r"^[A-Z0-9]{%d}$" % PAYLOAD_LENGTH
+    payload_re = r"^[A-Z0-9]{%d}\z" % PAYLOAD_LENGTH
     payload_ok = integer_member(v, "id").isNotNull() & F.coalesce(string_member(v, "data").rlike(payload_re), F.lit(False))
     reason = (F.when(~is_object(v), F.lit("not_json"))
               .when((F.col(stream) == "news-events") & F.coalesce(target == "", F.lit(True)), F.lit("no_target"))

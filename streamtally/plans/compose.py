@@ -15,10 +15,10 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from streamtally.functions.hashing import synthetic_payload
-from streamtally.functions.tsv import EVENT_FIELDS
+from streamtally.functions.tsv import parse_events
 from streamtally.operators.keys import key_by as add_key
 from streamtally.operators.timed_groups import timed_group_count
 from streamtally.session import new_work_dir, ship_package
@@ -52,18 +52,14 @@ def map_events(df: DataFrame, builder: Callable, schema: StructType | None = Non
     return df.select(*dict.fromkeys(keep + inputs)).mapInPandas(apply, out_schema)
 
 
-def line_to_event(line: str) -> dict:
-    """A plain Python event builder: one raw line to a dict of its present fields."""
-    return dict(zip(EVENT_FIELDS, line.replace("\n", "").split("\t")))
-
-
-EVENT_SCHEMA = StructType([StructField(n, StringType()) for n in EVENT_FIELDS])
+def news_event(lines: DataFrame) -> DataFrame:
+    """An event builder made of column functions: each file line as its 17 named fields."""
+    return parse_events(lines, keep=["file_name", "line_no"])
 
 
 def map_events_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every raw line through the plain Python line builder, one event per line."""
-    lines = read_table(spark, sf_dir, NEWS_LINES)
-    return map_events(lines, line_to_event, EVENT_SCHEMA, inputs=["line"], keep=["file_name", "line_no"])
+    """Every raw line through a user-supplied event builder, one event per line."""
+    return map_events(read_table(spark, sf_dir, NEWS_LINES), news_event)
 
 
 def country_of(partition_key: str | None) -> str | None:
@@ -106,7 +102,7 @@ def ingest_events_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     work = new_work_dir(spark, "ingest_events")
     ingest(read_table(spark, sf_dir, NEWS_LINES),
-           lambda df: map_events(df, line_to_event, EVENT_SCHEMA, inputs=["line"], keep=["file_name", "line_no"]),
+           lambda df: map_events(df, news_event),
            table_sink(f"{work}/news_events"))
     ingest(read_table(spark, sf_dir, COUNTER_TICKS),
            lambda df: df.select("run_id", F.col("value").alias("id"), synthetic_payload(F.col("value")).alias("data")),

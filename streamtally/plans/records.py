@@ -349,8 +349,11 @@ FROM u
 def positioned_records(records: DataFrame) -> DataFrame:
     """Each record once, with its 1-based position in its shard by sequence number."""
     once = unique_records(records).withColumnRenamed("read_at", "first_read_at")
-    ranked = position_within(once, ["stream_name", "shard_id"], [sequence_value()],
-                             bucket_key=F.col("sequence_number").cast("double"))
+    # Numbers of one shard share their first 20 or so digits: only their distance from the first one tells them apart as doubles.
+    shard = ["stream_name", "shard_id"]
+    first = once.groupBy(*shard).agg(F.min(sequence_value()).alias("_first"))
+    ranked = position_within(once.join(first, shard), shard, [sequence_value()],
+                             bucket_key=(sequence_value() - F.col("_first")).cast("double"))
     return ranked.select("stream_name", "shard_id", "sequence_number", "position", "partition_key", "data",
                          "arrived_at", "first_read_at")
 

@@ -37,16 +37,18 @@ def parent_edges(shards: DataFrame) -> DataFrame:
             .distinct())
 
 
-def ancestor_paths(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def ancestor_paths(edges: DataFrame) -> DataFrame:
     """(stream_name, child, ancestor, d): the longest parent path from child to ancestor.
 
     Paths are extended by one parent per round until a round adds nothing;
     the number of rounds is the depth of the deepest shard, a handful of
-    resharding generations.
+    resharding generations.  A shard that is its own ancestor is an error.
     """
     paths = edges.select("stream_name", "child", F.col("parent").alias("anc"), F.lit(1).alias("d"))
     size = paths.count()
-    for _ in range(max_rounds):
+    while True:
+        if not paths.where("child = anc").isEmpty():
+            raise RuntimeError("the parent links of the shards form a cycle")
         step = (paths.alias("p").join(edges.alias("e"), (F.col("p.stream_name") == F.col("e.stream_name"))
                                       & (F.col("p.anc") == F.col("e.child")))
                 .select(F.col("p.stream_name"), F.col("p.child"), F.col("e.parent").alias("anc"),
@@ -59,7 +61,6 @@ def ancestor_paths(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         paths, size = grown, new_size
         if not changed:
             return paths
-    raise RuntimeError("shard ancestry did not converge; the parent links form a cycle")
 
 
 def lineage(shards: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from streamtally.sinks.tables import merge_batch, read_merged
 from streamtally.sources.keyed_stream import KeyedStreamDataSource
 from streamtally.streaming.channel import channel_stream, landing_stream, start_channel_writer
 from streamtally.streaming.counts import read_counts, start_counts, start_watermarked_minute_counts
-from streamtally.streaming.runner import await_backlog, stop_when_idle
+from streamtally.streaming.runner import await_backlog, finish
 from streamtally.streaming.timed_groups import (read_timed_groups, read_timed_groups_from_log,
                                                 start_timed_group_count, start_timed_group_log)
 
@@ -66,12 +66,11 @@ def start_channel_consumer(spark: SparkSession, channel: str, schema: StructType
 
 
 def hand_over(spark: SparkSession, landing: str, line_schema: StructType, channel: str, table: str,
-              checkpoints: str, keep: list[StructField], consumer_first: bool = True,
-              idle_s: float = 3.0) -> DataFrame:
+              checkpoints: str, keep: list[StructField], consumer_first: bool = True) -> DataFrame:
     """Run producer and consumer as two concurrent queries; return what the consumer stored.
 
-    The consumer runs on a processing-time trigger and stops itself once the
-    channel has been idle for ``idle_s`` seconds after the producer finished.
+    The consumer runs on a processing-time trigger and stops when it has
+    consumed all that the finished producer wrote.
     """
     schema = event_schema(keep)
     consumer = None
@@ -82,7 +81,7 @@ def hand_over(spark: SparkSession, landing: str, line_schema: StructType, channe
     await_backlog(producer)
     if consumer is None:
         consumer = start_channel_consumer(spark, channel, schema, table, f"{checkpoints}/consumer")
-    stop_when_idle(consumer, idle_s=idle_s)
+    finish(consumer)
     return spark.read.schema(schema).parquet(table)
 
 
@@ -97,13 +96,13 @@ def start_channel_minute_counts(spark: SparkSession, channel: str, schema: Struc
 
 
 def end_to_end_minute_counts(spark: SparkSession, landing: str, line_schema: StructType, work: str,
-                             time_col: str = "file_modified_at", idle_s: float = 3.0) -> DataFrame:
+                             time_col: str = "file_modified_at") -> DataFrame:
     """Lines -> events -> channel -> a concurrently running consumer -> minute counts.
 
     The producer keeps the receipt time with each event; the consumer counts
     per minute of it and stores running totals per micro-batch.  When the
-    producer has finished and the channel is idle, the consumer stops and
-    the stored counts, last minute included, are returned.
+    producer has finished and the consumer has counted the whole channel, it
+    stops and the stored counts, last minute included, are returned.
     """
     keep = [StructField("file_name", StringType()), StructField("line_no", LongType()),
             StructField(time_col, line_schema[time_col].dataType)]
@@ -113,7 +112,7 @@ def end_to_end_minute_counts(spark: SparkSession, landing: str, line_schema: Str
     producer = start_lines_to_channel(spark, landing, line_schema, channel, f"{work}/cp/producer",
                                       keep=[f.name for f in keep])
     await_backlog(producer)
-    stop_when_idle(consumer, idle_s=idle_s)
+    finish(consumer)
     return read_counts(spark, f"{work}/counts", MINUTE_KEY_SCHEMA)
 
 

@@ -19,7 +19,8 @@ from pyspark.sql import SparkSession
 
 # Settings a session for these jobs should have: UTC clock, adaptive
 # execution with skew handling, Arrow transfer for pandas functions, and
-# streaming state kept in RocksDB (on local disk, not the JVM heap).
+# streaming state kept in RocksDB (on local disk, not the JVM heap).  JSON
+# objects may repeat a name; the last value counts.
 RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -28,6 +29,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 

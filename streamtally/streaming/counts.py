@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from streamtally.functions.timekeys import MINUTE_FORMAT, as_instant
+from streamtally.functions.timekeys import MINUTE_TEXT, as_instant, clock_digits
 from streamtally.sinks.tables import merge_batch, read_merged
 
 
@@ -65,8 +65,8 @@ def start_watermarked_minute_counts(stream: DataFrame, time_col: str, delay: str
     keys = [F.col(k) for k in (extra_keys or [])] + [F.window("_event_time", "1 minute").alias("_w")]
     counts = timed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     out = counts.select(*(extra_keys or []),
-                        F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col("_w.start")),
-                                      MINUTE_FORMAT).alias("minute_key"), "n")
+                        clock_digits(F.convert_timezone(None, F.lit("UTC"), F.col("_w.start")),
+                                     MINUTE_TEXT).alias("minute_key"), "n")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         merge_batch(batch, result_path, batch_id)

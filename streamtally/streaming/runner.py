@@ -1,9 +1,10 @@
 """Running streaming queries to completion or until idle.
 
-Structured Streaming queries run until stopped.  Jobs here either process a
-fixed backlog (``trigger(availableNow=True)``, then wait with a timeout) or
-consume until nothing has arrived for a while and then stop the query itself
-(:func:`stop_when_idle`), the streaming form of draining a source.
+Structured Streaming queries run until stopped.  Jobs here process a fixed
+backlog (``trigger(availableNow=True)``), finish what a producer that has ended
+left behind (:func:`finish`), or consume until nothing has arrived for a while
+and then stop the query itself (:func:`stop_when_idle`).  None has a deadline
+unless the caller sets one.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from streamtally.functions.timekeys import IDLE_SECONDS
 
 
-def await_backlog(query: StreamingQuery, timeout_s: float = 600.0) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to finish its backlog; stop it on timeout."""
+def await_backlog(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
+    """Wait for an ``availableNow`` query to finish its backlog; stop it on timeout, if there is one."""
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if finished is False:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s} s")
     if query.exception() is not None:
@@ -26,12 +27,25 @@ def await_backlog(query: StreamingQuery, timeout_s: float = 600.0) -> StreamingQ
     return query
 
 
+def finish(query: StreamingQuery) -> None:
+    """Let ``query`` consume everything that its source holds, then stop it.
+
+    For a consumer whose producer has ended: however late the consumer
+    starts, nothing is left behind.
+    """
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def stop_when_idle(query: StreamingQuery, idle_s: float = IDLE_SECONDS, poll_s: float = 0.5,
-                   timeout_s: float = 600.0) -> int:
+                   timeout_s: float | None = None) -> int:
     """Stop ``query`` once no input has arrived for ``idle_s`` seconds; returns rows consumed.
 
     Idleness is judged from the query's progress reports, so the query
-    itself stops, not only its output.
+    itself stops, not only its output.  The clock starts with the first
+    report, not while the query still starts up.
     """
     seen_batches: set[int] = set()
     consumed = 0
@@ -44,16 +58,18 @@ def stop_when_idle(query: StreamingQuery, idle_s: float = IDLE_SECONDS, poll_s:
             bid = p["batchId"]
             if bid in seen_batches:
                 continue
+            if not seen_batches:
+                last_input = time.monotonic()
             seen_batches.add(bid)
             n = int(p.get("numInputRows", 0) or 0)
             if n > 0:
                 consumed += n
                 last_input = time.monotonic()
         now = time.monotonic()
-        if now - last_input >= idle_s and not query.status.get("isDataAvailable", False):
+        if seen_batches and now - last_input >= idle_s and not query.status.get("isDataAvailable", False):
             query.stop()
             return consumed
-        if now - start > timeout_s:
+        if timeout_s is not None and now - start > timeout_s:
             query.stop()
             raise TimeoutError("stream did not become idle in time")
         time.sleep(poll_s)

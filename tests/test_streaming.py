@@ -119,14 +119,14 @@ def test_hand_over_delivers_every_event_once(spark):
         work = fresh_dir()
         keep = [f for f in _spark_schema(spark, folder) if f.name in ("file_name", "line_no")]
         got = streams.hand_over(spark, folder, _spark_schema(spark, folder), f"{work}/channel", f"{work}/table",
-                                f"{work}/cp", keep, consumer_first=consumer_first, idle_s=1.5)
+                                f"{work}/cp", keep, consumer_first=consumer_first)
         rows = sorted((r.file_name, r.line_no, r.Target) for r in got.collect())
         assert rows == sorted((f"f{f}.tsv", i + 1, f"B{i}") for f in range(3) for i in range(5))
 
 
 def test_end_to_end_minute_counts(spark):
     folder = land_batches(_line_batches(), LINES)
-    got = streams.end_to_end_minute_counts(spark, folder, _spark_schema(spark, folder), fresh_dir(), idle_s=1.5)
+    got = streams.end_to_end_minute_counts(spark, folder, _spark_schema(spark, folder), fresh_dir())
     assert sorted((r.minute_key, r.n) for r in got.collect()) == [("202603020000", 5), ("202603020001", 5),
                                                                   ("202603020002", 5)]
 
