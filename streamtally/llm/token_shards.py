@@ -32,7 +32,7 @@ LEAST_GAIN = 0.04
 SLOTS = 1 << 18
 PIECE_SLOTS = 1 << 21
 MOST_PIECES = 2_000_000
-BLOCKS = ("shard int, block int, doc_ids array<long>, symbol_ends array<int>, id_ends array<int>, "
+BLOCKS = ("shard int, block int, ids_before long, doc_ids array<long>, symbol_ends array<int>, id_ends array<int>, "
           "first_rule int, left_parts binary, right_parts binary, symbols binary")
 
 
@@ -217,31 +217,32 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks are what runs side by side
         encoder, shard = _encoder(definition.value), TaskContext.get().partitionId()
-        waiting, held, number = [], 0, 0
+        waiting, held, number, before = [], 0, 0, 0
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, ends = encoder.encode(part.column("text"))
                 waiting.append((part.column("doc_id").to_pylist(), ids, ends))
                 held += len(ids)
                 if held >= BLOCK_IDS:
-                    yield _block(shard, number, waiting)
+                    yield _block(shard, number, before, waiting)
+                    before += held + sum(len(docs) for docs, _, _ in waiting)
                     waiting, held, number = [], 0, number + 1
         if waiting:
-            yield _block(shard, number, waiting)
+            yield _block(shard, number, before, waiting)
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(run, BLOCKS).write.parquet(path)
 
 
-def _block(shard: int, number: int, parts: list[tuple[list[int], np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+def _block(shard: int, number: int, ids_before: int, parts: list[tuple[list[int], np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     before = np.cumsum([0, *(len(ids) for _, ids, _ in parts)])
     ends = np.concatenate([e + b for (_, _, e), b in zip(parts, before)])
     symbols, symbol_ends, left, right, first = compress(np.concatenate([ids for _, ids, _ in parts]), ends)
-    row = {"shard": shard, "block": number, "doc_ids": [x for docs, _, _ in parts for x in docs],
+    row = {"shard": shard, "block": number, "ids_before": ids_before, "doc_ids": [x for docs, _, _ in parts for x in docs],
            "symbol_ends": symbol_ends.tolist(), "id_ends": ends.tolist(), "first_rule": first,
            "left_parts": left.astype("<u4").tobytes(), "right_parts": right.astype("<u4").tobytes(),
            "symbols": symbols.astype("<u4").tobytes()}
-    types = {"shard": pa.int32(), "block": pa.int32(), "doc_ids": pa.list_(pa.int64()), "symbol_ends": pa.list_(pa.int32()),
+    types = {"shard": pa.int32(), "block": pa.int32(), "ids_before": pa.int64(), "doc_ids": pa.list_(pa.int64()), "symbol_ends": pa.list_(pa.int32()),
              "id_ends": pa.list_(pa.int32()), "first_rule": pa.int32()}
     return pa.RecordBatch.from_pydict({k: pa.array([v], types.get(k, pa.binary())) for k, v in row.items()})
 
@@ -253,9 +254,11 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     end id), ids_crc32 (of the ids as little-endian unsigned 32-bit integers).
     """
     blocks = spark.read.schema(BLOCKS).parquet(path)
-    totals = blocks.select("shard", "block", (F.coalesce(F.element_at("id_ends", -1), F.lit(0)) + F.size("doc_ids")).cast("long").alias("ids"))
-    before = Window.orderBy("shard", "block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("shard", "block", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("block_start"))
+    ids = F.col("ids_before") + F.element_at("id_ends", -1) + F.size("doc_ids")
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per task that wrote, so small enough to broadcast; the blocks stay where they are read.
+    shards = blocks.groupBy("shard").agg(F.max(ids).alias("ids")).select(
+        "shard", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("shard_start"))
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for k in range(batch.num_rows):
@@ -266,7 +269,7 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
             sums = [zlib.crc32(b"\0\0\0\0", zlib.crc32(ids[a:b])) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
             count = np.arange(len(sums))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(block.doc_ids, pa.int64()), pa.array(row["block_start"] + ends[:-1] + count),
+                [pa.array(block.doc_ids, pa.int64()), pa.array(row["shard_start"] + row["ids_before"] + ends[:-1] + count),
                  pa.array(np.diff(ends) + 1), pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return map_batches(blocks.join(starts, ["shard", "block"]), run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return map_batches(blocks.join(F.broadcast(shards), "shard"), run, "doc_id long, start long, n_tokens long, ids_crc32 long")
