@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.llm.hash_filter import FILTER_BITS, occurring
 from streamtally.llm.tables import map_batches, store
 from streamtally.llm.words import ALPHANUMERIC, hash_spans, hash_words, lower, shingles, slices, text_bytes, word_spans
 
 WINDOW_WORDS = 5
-FILTER_BITS = 1 << 24
 NUMBER, UNIT, NAME = (np.uint64(k) for k in (1, 2, 3))
 
 # Words that are a unit when they follow a number.
@@ -75,21 +75,6 @@ def _windows(batch: pa.RecordBatch, key: str, wanted: np.ndarray | None) -> Iter
             [key, "place", "window", "values"])
 
 
-def _window_filter(windows: DataFrame) -> np.ndarray:
-    """Which of ``FILTER_BITS`` hash values occur; of one size, however many windows there are."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(FILTER_BITS, bool)
-        for batch in batches:
-            bits[batch.column("window").to_numpy().view(np.uint64) % np.uint64(FILTER_BITS)] = True
-        if bits.any():
-            yield pa.RecordBatch.from_pydict({"bits": [np.packbits(bits).tobytes()]})
-
-    found = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in windows.select("window").mapInArrow(run, "bits binary").toLocalIterator():
-        found |= np.frombuffer(row.bits, np.uint8)
-    return np.unpackbits(found).astype(bool)
-
-
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 50) -> DataFrame:
     """Documents with at least ``percent`` hundredths of a benchmark item's windows.
 
@@ -103,7 +88,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 50) ->
     items = store(map_batches(
         benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct(),
         lambda batch: _windows(batch, "item_id", None), "item_id long, place int, window long, values array<long>"), "items")
-    wanted = docs.sparkSession.sparkContext.broadcast(_window_filter(items))
+    wanted = docs.sparkSession.sparkContext.broadcast(occurring(items.select("window")))
     found = map_batches(
         docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text"),
         lambda batch: _windows(batch, "doc_id", wanted.value), "doc_id long, place int, window long, values array<long>")

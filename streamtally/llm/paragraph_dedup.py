@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.blocks import common_keys, links_in_blocks, set_id
 from streamtally.llm.components import connected_components
+from streamtally.llm.hash_filter import with_likely_partner
 from streamtally.llm.minhash import band_keys, band_shape
 from streamtally.llm.tables import map_batches, store
 from streamtally.llm.words import hash_words, shingles, slices
@@ -49,7 +50,8 @@ def repeated_paragraphs(docs: DataFrame, n: int = 5, percent: int = 80, min_word
     sets = found.groupBy("set_id").agg(
         F.min(F.struct("doc_id", "paragraph", "n_shingles")).alias("first"), F.count("*").alias("uses"))
     members = store(sets.join(blocks, "set_id").select("first.*", "set_id", "block", F.col("set_id").alias("item")), "members")
-    lines = (docs.select(F.col("doc_id").cast("long"), "text")
+    texts = with_likely_partner(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", members.select("doc_id"))
+    lines = (texts
              .join(members.groupBy("doc_id").agg(F.collect_set("paragraph").alias("wanted")), "doc_id")
              .select("doc_id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("paragraph"))
              .select("doc_id", "paragraph", F.get("lines", "paragraph").alias("text")))
