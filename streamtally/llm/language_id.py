@@ -129,7 +129,8 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     counts = rows.groupBy("lang").agg(F.count("*").alias("texts"))
     part = SAMPLE_BYTES // SAMPLE_TEXTS * 2
-    chosen = (rows.join(counts, "lang").where(F.pmod(F.xxhash64("text"), F.col("texts")) < SAMPLE_TEXTS)
+    # One row per language, so small enough to broadcast: most texts may be in one language.
+    chosen = (rows.join(F.broadcast(counts), "lang").where(F.pmod(F.xxhash64("text"), F.col("texts")) < SAMPLE_TEXTS)
               .select("lang", F.substring("text", 1, part).alias("text")).distinct())
     samples: dict[str, list[str]] = {}
     for row in chosen.orderBy("lang", F.xxhash64("text"), "text").toLocalIterator():
