@@ -34,15 +34,25 @@ def occurring(values: DataFrame) -> np.ndarray:
     return np.unpackbits(found).astype(bool)
 
 
-def with_likely_partner(df: DataFrame, name: str, values: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose ``name`` (long) may occur in ``values``; those with a null go."""
+def split_by_likely_partner(df: DataFrame, name: str, values: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` whose ``name`` (an integer) may occur in ``values``, and all others, nulls included."""
     wanted = df.sparkSession.sparkContext.broadcast(occurring(values))
 
-    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield batch.filter(pa.array(wanted.value[_remainders(batch.column(name))]))
+    def rows(likely: bool) -> DataFrame:
+        def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            column = batch.column(name)
+            found = wanted.value[_remainders(column.fill_null(0))] & column.is_valid().to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(found == likely))
+
+        return map_batches(df, run, df.schema)
+
+    return rows(True), rows(False)
 
-    return map_batches(df.where(df[name].isNotNull()), run, df.schema)
+
+def with_likely_partner(df: DataFrame, name: str, values: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``name`` (an integer) may occur in ``values``; those with a null go."""
+    return split_by_likely_partner(df.where(df[name].isNotNull()), name, values)[0]
 
 
 def _remainders(column: pa.Array) -> np.ndarray:
-    return column.to_numpy(zero_copy_only=False).view(np.uint64) % np.uint64(FILTER_BITS)
+    return column.cast(pa.int64()).to_numpy(zero_copy_only=False).view(np.uint64) % np.uint64(FILTER_BITS)
