@@ -5,10 +5,11 @@ record goes to the shard of its stream whose range holds the MD5 of its
 partition key, among the shards open at that moment.  Splits and merges
 close shards and open children, so the shard map is time-dependent.
 
-The shard map is small by nature (a stream has at most a few thousand
-shards), so it is broadcast, but only after its size is checked; above the
-bound the join runs as a shuffle join on the stream name.  Hash comparisons
-use fixed-width hex text, which orders exactly as the numbers do.
+Records and shards meet on the stream and the first digits of the hash: every
+shard is listed once under each prefix that its range touches, so a record is
+compared only with the few shards of its prefix, however many the stream has.
+Hash comparisons use fixed-width hex text, which orders exactly as the numbers
+do.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from streamtally.functions.hashing import decimal_to_hex, routing_hash_hex
 from streamtally.session import ship_package
 
-# Largest shard map (rows) that is broadcast to every task.
-MAX_BROADCAST_SHARDS = 100_000
+# Hex digits of the hash that records and shards are joined on.
+PREFIX_DIGITS = 3
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
@@ -37,6 +38,11 @@ def shard_ranges(shards: DataFrame) -> DataFrame:
         decimal_to_hex(F.col("ending_hash_key")).alias("end_hex"))
 
 
+def _prefix(hash_hex: Column) -> Column:
+    """The first digits of a hash in hex, as a number."""
+    return F.conv(F.substring(hash_hex, 1, PREFIX_DIGITS), 16, 10).cast("int")
+
+
 def _open_at(at: Column | None) -> Column:
     if at is None:
         return F.col("closed_at").isNull()
@@ -51,15 +57,16 @@ def assign_shard(records: DataFrame, shards: DataFrame, stream: Column, key: Col
     None).  Records whose hash no open shard holds get NULL.
     """
     ship_package(records.sparkSession)
-    ranges = broadcast_if_small(shard_ranges(shards), MAX_BROADCAST_SHARDS)
-    tagged = records.withColumn("_hash", routing_hash_hex(key)).withColumn("_stream", stream)
+    tagged = (records.withColumn("_hash", routing_hash_hex(key)).withColumn("_stream", stream)
+              .withColumn("_prefix", _prefix(F.col("_hash"))))
     if at is not None:
         tagged = tagged.withColumn("_at", at)
     at_col = F.col("_at") if at is not None else None
-    r = ranges.select(F.col("stream_name").alias("_rs"), F.col("shard_id").alias(name),
-                      "opened_at", "closed_at", "start_hex", "end_hex")
-    cond = ((F.col("_stream") == F.col("_rs")) & (F.col("start_hex") <= F.col("_hash"))
+    r = shard_ranges(shards).where("start_hex <= end_hex").select(
+        F.col("stream_name").alias("_rs"), F.col("shard_id").alias(name), "opened_at", "closed_at", "start_hex", "end_hex",
+        F.explode(F.sequence(_prefix(F.col("start_hex")), _prefix(F.col("end_hex")))).alias("_rp"))
+    cond = ((F.col("_stream") == F.col("_rs")) & (F.col("_prefix") == F.col("_rp")) & (F.col("start_hex") <= F.col("_hash"))
             & (F.col("_hash") <= F.col("end_hex")) & _open_at(at_col))
     out = tagged.join(r, on=cond, how="left").drop("_rs", "opened_at", "closed_at", "start_hex", "end_hex",
-                                                   "_stream")
+                                                   "_stream", "_prefix", "_rp")
     return out.drop("_at") if at is not None else out

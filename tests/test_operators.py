@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+from bisect import bisect_right
 from collections import Counter
+from hashlib import md5
 
 import pytest
 from pyspark.sql import functions as F
 
 from streamtally.operators.ranking import position_within, top_k_per_group
+from streamtally.operators.routing import assign_shard
 from streamtally.operators.sketches import heavy_hitters
 from streamtally.plans import publish, records
 from streamtally.plans.shards import lineage
@@ -99,3 +102,18 @@ def test_lineage_of_splits_and_merges(spark):
     assert got["4"] == (1, ["1"], False)
     assert got["5"] == (2, ["1", "2", "4"], True)
     assert got["6"] == (1, ["9"], True)
+
+
+def test_records_go_to_the_shard_that_holds_their_hash(spark):
+    keys = [f"key-{i}" for i in range(300)]
+    hashes = {k: int(md5(k.encode()).hexdigest(), 16) for k in keys}
+    inside = sorted(hashes.values())[::7]  # ranges end exactly at some keys' hashes, many within one hash prefix
+    starts = [0, 5, 6, *(h + 1 for h in inside)]
+    ends = [s - 1 for s in starts[1:]] + [(1 << 128) - 1]
+    shards = spark.createDataFrame(
+        [("s", f"shard-{i}", str(a), str(b), None, None) for i, (a, b) in enumerate(zip(starts, ends))],
+        "stream_name string, shard_id string, starting_hash_key string, ending_hash_key string, "
+        "opened_at timestamp, closed_at timestamp")
+    records = spark.createDataFrame([(k,) for k in keys], "key string")
+    got = {r.key: r.shard_id for r in assign_shard(records, shards, F.lit("s"), F.col("key")).collect()}
+    assert got == {k: f"shard-{bisect_right(starts, h) - 1}" for k, h in hashes.items()}
