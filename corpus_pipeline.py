@@ -8,14 +8,15 @@ from streamtally.llm.decontamination import without_leaks
 from streamtally.llm.length_buckets import pack, with_word_counts
 from streamtally.llm.ngram_join import one_of_each_group
 from streamtally.llm.paragraph_dedup import without_repetitions
-from streamtally.llm.quality import accepted_documents, learn_quality
+from streamtally.llm.quality import abusive_words, accepted_documents, learn_quality
 from streamtally.llm.tables import store
 from streamtally.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, fitted to these documents, accepts."""
-    return accepted_documents(docs, learn_quality(docs))
+    words = abusive_words(docs, read_table(spark, folder, "labels"))
+    return accepted_documents(docs, learn_quality(docs, words), words)
 
 
 def keep_one_of_alike(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

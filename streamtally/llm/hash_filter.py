@@ -13,12 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from streamtally.llm.tables import map_batches
+from streamtally.session import ship_package
 
 FILTER_BITS = 1 << 24
 
 
 def occurring(values: DataFrame) -> np.ndarray:
     """For each of ``FILTER_BITS`` remainders, whether the only column of ``values`` (long, no nulls) has it."""
+    ship_package(values.sparkSession)
     name = values.columns[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,8 @@
-"""A quality classifier that learns from heuristics instead of labelled documents.
+"""A quality classifier that learns from heuristics, and from labelled documents only which words are abusive.
 
-Overlapping heuristic labellers vote on each document.  Expectation
-maximisation estimates from their agreements how accurate each one is, and so
+Overlapping labellers vote on each document.  Some look for abusive words: a
+short English list, and words of any language that texts labelled toxic share.
+Expectation maximisation estimates from their agreements how accurate each one is, and so
 how likely a document is acceptable.  These posterior labels train a linear
 scorer over hashed words and text statistics, which then judges every document.
 """
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.llm.hash_filter import with_likely_partner
 from streamtally.llm.tables import map_batches, store
 from streamtally.llm.words import NOT_SPACE, hash_spans, hash_words, lower, mix, shingles, slices, text_bytes, word_spans
 
@@ -27,6 +29,13 @@ ABUSIVE_WORDS = (
     "asshole bastard bitch clown cretin cunt dimwit disgusting dumbass fool fucking idiot idiotic imbecile jerk loser moron "
     "moronic pathetic scum scumbag stupid trash vermin worthless").split()
 _ABUSIVE = np.unique(hash_words(pa.array(ABUSIVE_WORDS))[0])
+NO_WORDS = np.zeros(0, np.uint64)
+
+# A learned word is in so many texts labelled toxic at least, and in at most this part as many others.
+LEAST_TOXIC = 3
+MOST_CLEAN = 0.1
+# Of very many toxic texts, it is in one of so many at least: the learned words then fit in memory.
+TOXIC_PER_WORD = 10_000
 
 
 def _flags(characters: str) -> np.ndarray:
@@ -42,22 +51,27 @@ _SMALL = _flags("abcdefghijklmnopqrstuvwxyz")
 _AT_END = _flags(".,;:!?\"')(")
 
 # What the scorer sees besides words; nothing that follows from a text's length alone.
-STATISTICS = ("word_bytes", "symbols", "symbol_words", "loud", "capitals", "distinct_runs", "abusive", "abusive_kinds")
+STATISTICS = ("word_bytes", "symbols", "symbol_words", "loud", "capitals", "distinct_runs", "abusive", "abusive_kinds", "learned_kinds")
 
 # What each labeller looks at, and from which value on it votes good or bad; between them it abstains.
 READABLE = (
     ("symbols", 0.01, 0.04), ("symbol_words", 0.05, 0.2), ("loud", 0.05, 0.3), ("capitals", 0.15, 0.5),
     ("distinct_runs", 0.85, 0.5), ("distinct", 0.35, 0.2), ("word_bytes", 10.0, 16.0))
-CIVIL = (("abusive", 0.0005, 0.003), ("abusive_kinds", 1.5, 1.5), ("abusive_words", 1.5, 2.5))
+CIVIL = (("abusive", 0.0005, 0.003), ("abusive_kinds", 1.5, 1.5), ("abusive_words", 1.5, 2.5),
+         ("learned_kinds", 1.5, 1.5), ("learned_words", 1.5, 2.5))
+
 
+def _trimmed_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words in lower case, without a mark at their end."""
+    trimmed = ends - _AT_END[data[ends - 1]] if len(ends) else ends
+    return hash_spans(lower(data), starts, np.maximum(trimmed, starts + 1))
 
-def text_statistics(column: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+
+def text_statistics(column: pa.Array, learned_words: np.ndarray = NO_WORDS) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
     """Statistics of each whole text, the hashes of its words, and the words before each text."""
     data, offsets = text_bytes(column)
     starts, ends, bounds = word_spans(data, offsets, NOT_SPACE)
-    small = lower(data)
-    trimmed = ends - _AT_END[data[ends - 1]] if len(ends) else ends
-    words = hash_spans(small, starts, np.maximum(trimmed, starts + 1))
+    words = _trimmed_words(data, starts, ends)
     counts = np.diff(bounds)
     some = np.maximum(counts, 1)
 
@@ -71,6 +85,14 @@ def text_statistics(column: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray
 
     symbols = np.concatenate(([0], np.cumsum(_SYMBOLS[data])))
     abusive = np.isin(words, _ABUSIVE)
+    learned = np.zeros(len(words), bool)
+    if len(learned_words):
+        learned = learned_words[np.searchsorted(learned_words, words).clip(max=len(learned_words) - 1)] == words
+
+    def kinds(marks: np.ndarray) -> np.ndarray:
+        return np.array([len(np.unique(words[a:b][marks[a:b]])) if n else 0 for a, b, n in zip(
+            bounds[:-1].tolist(), bounds[1:].tolist(), of_words(marks).tolist())], int)
+
     runs, run_bounds, _ = shingles(words, bounds, 3)
     sizes = of_words(ends - starts)
     letters = share(_CAPITALS, 1) + share(_SMALL, 1)
@@ -81,8 +103,7 @@ def text_statistics(column: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray
         "distinct": _distinct(words, bounds) / some * np.minimum(1, np.sqrt(some / 200)).clip(0.35) / 0.35,
         "distinct_runs": _distinct(runs, run_bounds) / np.maximum(np.diff(run_bounds), 1),
         "abusive": of_words(abusive) / some, "abusive_words": of_words(abusive),
-        "abusive_kinds": np.array([len(np.unique(words[a:b][abusive[a:b]])) if n else 0 for a, b, n in zip(
-            bounds[:-1].tolist(), bounds[1:].tolist(), of_words(abusive).tolist())], int)}
+        "abusive_kinds": kinds(abusive), "learned_words": of_words(learned), "learned_kinds": kinds(learned)}
     return numbers, words, bounds
 
 
@@ -152,17 +173,53 @@ def train_scorer(features: list[np.ndarray], labels: np.ndarray, rounds: int = 1
     return weights
 
 
-def learn_quality(docs: DataFrame) -> np.ndarray:
+def abusive_words(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Sorted hashes of the words, of any language, that mark the texts labelled toxic.
+
+    ``labels`` has doc_id and toxic (0 or 1) for some of ``docs``.  Counts
+    each word once a text, over all labelled texts; copies of a text are one.
+    """
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    marked = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select(F.col("doc_id").cast("long"), (F.col("toxic") > 0).alias("toxic"))
+    chosen = store(texts.select("doc_id", F.xxhash64("text").alias("copy")).join(marked, "doc_id")
+                   .groupBy("copy").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")).drop("copy"), "labelled")
+    toxic = chosen.where("toxic").count()
+    if not toxic:
+        return NO_WORDS
+
+    def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in slices(batch, "text"):
+            data, offsets = text_bytes(part.column("text"))
+            starts, ends, bounds = word_spans(data, offsets, NOT_SPACE)
+            words = _trimmed_words(data, starts, ends)
+            own = [np.unique(words[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+            found, place = np.unique(np.concatenate(own), return_inverse=True)
+            in_toxic = np.repeat(part.column("toxic").to_numpy(zero_copy_only=False), [*map(len, own)])
+            yield pa.RecordBatch.from_pydict({
+                "word": found.view(np.int64), "toxic": np.bincount(place[in_toxic], minlength=len(found)),
+                "clean": np.bincount(place[~in_toxic], minlength=len(found))})
+
+    labelled = with_likely_partner(texts, "doc_id", chosen.select("doc_id")).join(chosen, "doc_id").select("text", "toxic")
+    counted = map_batches(labelled, count, "word long, toxic long, clean long").groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    least = max(LEAST_TOXIC, toxic / TOXIC_PER_WORD)
+    words = counted.where((F.col("toxic") >= least) & (F.col("clean") <= MOST_CLEAN * F.col("toxic"))).select("word")
+    return np.sort(np.array([r.word for r in words.toLocalIterator()], np.int64).view(np.uint64))
+
+
+def learn_quality(docs: DataFrame, learned_words: np.ndarray = NO_WORDS) -> np.ndarray:
     """The weights of a scorer for documents like those in ``docs``.
 
-    Votes are counted over all documents.  The scorer learns from about
+    ``learned_words`` come from :func:`abusive_words`; score with the same
+    ones.  Votes are counted over all documents.  The scorer learns from about
     ``SAMPLE_TEXTS`` different texts, chosen by hash.
     """
     texts = docs.where("text IS NOT NULL").select("text")
+    shared = docs.sparkSession.sparkContext.broadcast(learned_words)
 
     def vote(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for part in slices(batch, "text"):
-            numbers, _, _ = text_statistics(part.column("text"))
+            numbers, _, _ = text_statistics(part.column("text"), shared.value)
             found = np.concatenate((votes(numbers, READABLE), votes(numbers, CIVIL)), axis=1)
             patterns, counts = np.unique(found, axis=0, return_counts=True)
             yield pa.RecordBatch.from_pydict({"votes": pa.array(patterns.tolist(), pa.list_(pa.int32())), "texts": counts})
@@ -176,7 +233,7 @@ def learn_quality(docs: DataFrame) -> np.ndarray:
 
     def describe(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for part in slices(batch, "text"):
-            numbers, words, bounds = text_statistics(part.column("text"))
+            numbers, words, bounds = text_statistics(part.column("text"), shared.value)
             chance = readable.posterior(votes(numbers, READABLE)) * civil.posterior(votes(numbers, CIVIL))
             yield pa.RecordBatch.from_pydict({"label": chance, "features": pa.array(
                 [f.tobytes() for f in hashed_features(numbers, words, bounds)], pa.binary())})
@@ -187,8 +244,8 @@ def learn_quality(docs: DataFrame) -> np.ndarray:
     return train_scorer([np.frombuffer(r.features, np.int32) for r in sample], np.array([r.label for r in sample]))
 
 
-def _scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
-    numbers, words, bounds = text_statistics(texts)
+def _scores(texts: pa.Array, weights: np.ndarray, learned_words: np.ndarray) -> np.ndarray:
+    numbers, words, bounds = text_statistics(texts, learned_words)
     features = hashed_features(numbers, words, bounds)
     sizes = np.array([*map(len, features)])
     own = weights[np.concatenate(features)] * _strengths(sizes)
@@ -196,28 +253,28 @@ def _scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     return np.where(numbers["words"] > 0, 1 / (1 + np.exp(-np.clip(sums, -500, 500))), 0.0)
 
 
-def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+def score_quality(docs: DataFrame, weights: np.ndarray, learned_words: np.ndarray = NO_WORDS) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``accepted`` (from ``ACCEPTED`` on) for every row of ``docs``.
 
     Texts that are null or have no word score 0.  Texts are judged whole.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    shared = docs.sparkSession.sparkContext.broadcast((weights, learned_words))
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for part in slices(batch, "text"):
-            scores = _scores(part.column("text"), shared.value)
+            scores = _scores(part.column("text"), *shared.value)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores), pa.array(scores >= ACCEPTED)],
                                              ["doc_id", "score", "accepted"])
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, score double, accepted boolean")
 
 
-def accepted_documents(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+def accepted_documents(docs: DataFrame, weights: np.ndarray, learned_words: np.ndarray = NO_WORDS) -> DataFrame:
     """The rows of ``docs``, with all columns, that :func:`score_quality` accepts."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    shared = docs.sparkSession.sparkContext.broadcast((weights, learned_words))
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for part in slices(batch, "text"):
-            yield part.filter(pa.array(_scores(part.column("text"), shared.value) >= ACCEPTED))
+            yield part.filter(pa.array(_scores(part.column("text"), *shared.value) >= ACCEPTED))
 
     return map_batches(docs, run, docs.schema)

@@ -14,7 +14,7 @@ from streamtally.llm.length_buckets import pack, with_word_counts
 from streamtally.llm.license_scan import scan_licenses
 from streamtally.llm.ngram_join import ngram_groups
 from streamtally.llm.paragraph_dedup import repeated_paragraphs
-from streamtally.llm.quality import learn_quality, score_quality
+from streamtally.llm.quality import abusive_words, learn_quality, score_quality
 from streamtally.llm.tables import store
 from streamtally.llm.token_shards import read_token_index, write_token_shards
 from streamtally.session import new_work_dir
@@ -39,7 +39,8 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, and whether it is good enough to train on."""
     docs = read_table(spark, folder, "documents")
-    return score_quality(docs, learn_quality(docs))
+    words = abusive_words(docs, read_table(spark, folder, "labels"))
+    return score_quality(docs, learn_quality(docs, words), words)
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

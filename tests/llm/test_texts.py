@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from streamtally.llm import queries
@@ -15,7 +16,7 @@ from streamtally.llm.decontamination import benchmark_leaks, without_leaks
 from streamtally.llm.language_id import LanguageModel, identify_languages, learn_languages, suffix_automaton
 from streamtally.llm.license_scan import scan_licenses
 from streamtally.llm.license_templates import LICENSE_TEMPLATES
-from streamtally.llm.quality import accepted_documents, learn_quality, score_quality
+from streamtally.llm.quality import abusive_words, accepted_documents, learn_quality, score_quality
 from streamtally.llm.token_shards import BLOCKS, Block, Encoder, read_token_index, write_token_shards
 
 from .texts import ODD_TEXTS, sentence
@@ -80,6 +81,18 @@ def test_quality_agrees_with_labels(spark, small_dir):
     assert learn_quality(odd.limit(0)).any() == False
 
 
+def test_abuse_is_found_in_every_language(spark, small_dir):
+    folder = os.path.join(os.path.dirname(small_dir), "sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").repartition(8)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    words = abusive_words(docs, labels.where("doc_id % 2 = 1"))
+    judged = score_quality(docs, learn_quality(docs, words), words).join(labels.where("doc_id % 2 = 0"), "doc_id").join(
+        docs.select("doc_id", "lang"), "doc_id").where("toxic = 1")
+    shares = {r.lang: r.rejected for r in judged.groupBy("lang").agg(F.avg((~F.col("accepted")).cast("int")).alias("rejected")).collect()}
+    assert set(shares) == {"de", "en", "es", "fr"} and min(shares.values()) > 0.6
+    assert len(abusive_words(docs, labels.limit(0))) == 0
+
+
 ITEM = "In 2019 the farmer Miller bought 12 kg of apples from Jones and sold 7 kg of them in town for 30 dollars."
 
 
