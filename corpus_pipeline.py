@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.llm.decontamination import without_leaks
-from streamtally.llm.length_buckets import pack, with_word_counts
+from streamtally.llm.length_buckets import pack
 from streamtally.llm.ngram_join import one_of_each_group
 from streamtally.llm.paragraph_dedup import without_repetitions
 from streamtally.llm.quality import abusive_words, accepted_documents, learn_quality
 from streamtally.llm.tables import store
+from streamtally.llm.token_shards import tokenizer_path, with_token_counts
 from streamtally.sources.tables import read_table
 
 
@@ -36,7 +37,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document with its training batch."""
-    return pack(with_word_counts(docs), "n_words")
+    # Stored first: packing reads the lengths several times.
+    return pack(store(with_token_counts(docs, tokenizer_path()), "token-counts"), "n_tokens")
 
 
 STAGES = [

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.llm.decontamination import benchmark_leaks
 from streamtally.llm.exact_search import fixed_point, top_k
 from streamtally.llm.language_id import identify_languages, learn_languages
-from streamtally.llm.length_buckets import pack, with_word_counts
+from streamtally.llm.length_buckets import pack
 from streamtally.llm.license_scan import scan_licenses
 from streamtally.llm.ngram_join import ngram_groups
 from streamtally.llm.paragraph_dedup import repeated_paragraphs
 from streamtally.llm.quality import abusive_words, learn_quality, score_quality
 from streamtally.llm.tables import store
-from streamtally.llm.token_shards import read_token_index, write_token_shards
+from streamtally.llm.token_shards import read_token_index, tokenizer_path, with_token_counts, write_token_shards
 from streamtally.session import new_work_dir
 from streamtally.sources.tables import read_table
 
@@ -32,7 +30,7 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     Uses ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
     """
     path = new_work_dir(spark, "tokens") + "/blocks"
-    write_token_shards(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
+    write_token_shards(read_table(spark, folder, "documents"), tokenizer_path(), path)
     return read_token_index(spark, path)
 
 
@@ -55,9 +53,9 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def length_bucket_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """A training batch for every document, with little padding."""
-    counted = with_word_counts(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
-    return pack(store(counted, "word-counts"), "n_words")
+    """A training batch for every document, within a budget of model tokens and with little padding."""
+    counted = with_token_counts(read_table(spark, folder, "documents").select("doc_id", "text"), tokenizer_path()).drop("text")
+    return pack(store(counted, "token-counts"), "n_tokens")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from streamtally.llm.tables import map_batches
@@ -115,6 +116,26 @@ def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def tokenizer_path() -> str:
+    """``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def with_token_counts(docs: DataFrame, tokenizer_file: str, name: str = "n_tokens") -> DataFrame:
+    """``docs`` and the number of token ids of each whole ``text``, 0 if it is null, in place of any column of that name."""
+    docs = docs.drop(name)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks are what runs side by side
+        for part in slices(batch, "text"):
+            _, ends = _encoder(definition.value).encode(part.column("text"))
+            yield part.append_column(name, pa.array(np.diff(ends, prepend=0), pa.int64()))
+
+    return map_batches(docs, run, StructType([*docs.schema.fields, StructField(name, LongType())]))
+
+
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
     """(symbols, ends of each document in them, left and right parts of the rules, the first rule's symbol).
 

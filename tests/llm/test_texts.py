@@ -117,6 +117,16 @@ TOKEN_TEXTS = ODD_TEXTS + [
     "<|endoftext|> is text", *(sentence(3, 40) for _ in range(50)), sentence(4, 5000)]
 
 
+def test_batches_keep_to_the_token_budget(spark, tmp_path, tokenizer_file):
+    texts = TOKEN_TEXTS + ["\u4eca\u5929\u5929\u6c14\u5f88\u597d" * 200]
+    table(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.encode_special_tokens = True
+    rows = queries.length_bucket_batches(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.n_tokens for r in rows} == {k: len(tokenizer.encode(t or "", add_special_tokens=False).ids) for k, t in enumerate(texts)}
+    assert all(r.n_tokens <= r.padded_length and r.slot * r.padded_length < 16_384 for r in rows)
+
+
 def test_tokens_round_trip(spark, tmp_path, tokenizer_file):
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
