@@ -27,11 +27,18 @@ def listed_intervals(entries: DataFrame) -> DataFrame:
         "list_name", "pattern", F.col("dated").alias("valid_from"), "valid_to")
 
 
+# Taken apart without a URL parser, which rejects many URLs that crawlers fetch: with a space, |, { or a bare % in them,
+# an underscore in the host, or letters beyond ASCII.
+_SCHEME = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//"
+HOST = _SCHEME + r"(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^/?#:]*)"
+PATH = _SCHEME + r"[^/?#]*([^?#]*)"
+
+
 def url_patterns(url: str) -> F.Column:
     """Every pattern that covers a URL: its host, the domains above it, and the host with each part of the path."""
-    host = F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^www\.|\.$", "")
+    host = F.regexp_replace(F.nullif(F.trim(F.regexp_extract(F.lower(url), HOST, 1)), F.lit("")), r"^www\.|\.$", "")
     labels = F.split(host, r"\.")
-    steps = F.filter(F.split(F.lower(F.try_parse_url(url, F.lit("PATH"))), "/"), lambda x: x != "")
+    steps = F.filter(F.split(F.regexp_extract(F.lower(url), PATH, 1), "/"), lambda x: x != "")
     domains = F.transform(labels, lambda _, k: F.array_join(F.slice(labels, k + 1, F.size(labels)), "."))
     paths = F.transform(steps, lambda _, k: F.concat_ws("/", host, F.slice(steps, F.lit(1), k + 1)))
     return F.concat(domains, F.coalesce(paths, F.array().cast("array<string>")))

@@ -71,7 +71,10 @@ def entries(spark):
 @pytest.mark.parametrize("url, day, lists", [
     ("https://bad.example/a", 4, []), ("https://bad.example/a", 5, ["spam"]), ("http://m.bad.example", 9, ["adult", "spam"]),
     ("http://BAD.example:80/?q", 10, ["adult"]), ("http://bad.example", 25, ["adult", "spam"]), ("http://notbad.example", 25, []),
-    ("http://site.example/x/y.html", 2, ["adult"]), ("http://site.example/xy", 2, []), ("no url", 2, []), (None, 2, []), ("", 2, [])])
+    ("http://site.example/x/y.html", 2, ["adult"]), ("http://site.example/xy", 2, []), ("no url", 2, []), (None, 2, []), ("", 2, []),
+    ("http://bad.example/a|b", 5, ["spam"]), ("http://bad.example/a b?{c}", 5, ["spam"]), ("http://bad.example/100%", 5, ["spam"]),
+    ("http://my_shop.bad.example/", 5, ["spam"]), ("http://b\u00fccher.bad.example/", 5, ["spam"]), ("http://site.example/x/{y}", 2, ["adult"]),
+    ("http://me:pass@bad.example:80#x", 5, ["spam"]), ("http://else.example/?u=http://bad.example/", 5, []), ("http://bad.example@else.example/", 5, [])])
 def test_lists_as_of_the_fetch(spark, entries, url, day, lists):
     captures = spark.createDataFrame([(1, url, datetime(2026, 1, day), "p")] * 2, "page_id long, url string, fetched_at timestamp, pattern string")
     rows = evaluate_captures(captures, entries).collect()
