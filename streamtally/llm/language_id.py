@@ -122,12 +122,12 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """A model from rows with ``text`` and ``lang``; rows with a null in either are left out.
 
-    Reads all rows for the number of texts per language, then learns from
+    Reads all rows for the number of different texts per language, then learns from
     about ``SAMPLE_TEXTS`` different texts of each, chosen by hash, and at
     most ``SAMPLE_BYTES`` bytes in all; each text gives its fair part.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    counts = rows.groupBy("lang").agg(F.count("*").alias("texts"))
+    counts = rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
     part = SAMPLE_BYTES // SAMPLE_TEXTS * 2
     # One row per language, so small enough to broadcast: most texts may be in one language.
     chosen = (rows.join(F.broadcast(counts), "lang").where(F.pmod(F.xxhash64("text"), F.col("texts")) < SAMPLE_TEXTS)

@@ -238,7 +238,7 @@ def learn_quality(docs: DataFrame, learned_words: np.ndarray = NO_WORDS) -> np.n
             yield pa.RecordBatch.from_pydict({"label": chance, "features": pa.array(
                 [f.tobytes() for f in hashed_features(numbers, words, bounds)], pa.binary())})
 
-    total = int(counts.sum())
+    total = max(1, texts.select(F.approx_count_distinct("text")).first()[0])  # copies must not thin out the sample
     chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(total)) < SAMPLE_TEXTS).distinct()
     sample = map_batches(chosen, describe, "label double, features binary").collect()
     return train_scorer([np.frombuffer(r.features, np.int32) for r in sample], np.array([r.label for r in sample]))

@@ -67,6 +67,15 @@ def test_languages_of_odd_texts(spark):
     assert {r.lang_pred for r in identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_samples_of_tables_full_of_copies(spark, monkeypatch):
+    copies = spark.range(200_000).select(F.lit("the same text again").alias("text"))
+    others = spark.createDataFrame([(sentence(k, 20),) for k in range(20)], "text string")
+    texts = copies.union(others)
+    assert learn_languages(texts.withColumn("lang", F.lit("en"))).languages == ["en"]
+    monkeypatch.setattr("streamtally.llm.quality.SAMPLE_TEXTS", 12)
+    assert learn_quality(copies.limit(20_000).union(others)).any()
+
+
 def test_quality_agrees_with_labels(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     weights = learn_quality(docs)
