@@ -5,7 +5,7 @@ A set is known by ``set_id``, a 64-bit hash of its shingles.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +40,13 @@ def common_keys(rows: DataFrame) -> DataFrame:
     ).where("leader < last").drop("last")
 
 
-def links_in_blocks(members: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+def links_in_blocks(members: DataFrame, texts: DataFrame, n: int, percent: int,
+                    find: Callable[[list[np.ndarray], int], list[tuple[int, int]]] = links) -> DataFrame:
     """Pairs of items (x, y) that connect exactly what chains of alike texts connect.
 
     ``members`` has a row per set: ``block``, ``set_id``, ``n_shingles``,
     ``item`` (what a pair names) and the columns, shared with ``texts``, that
-    find its ``text``.  A block of more shingles than one task should hold is
+    find its ``text``.  ``find`` gives the links among some sets.  A block of more shingles than one task should hold is
     dealt into pages, and every two pages meet in a task of their own.
     """
     pages = members.groupBy("block").agg(F.ceil(F.sum("n_shingles") / PAGE_SHINGLES).cast("int").alias("pages"))
@@ -65,7 +66,7 @@ def links_in_blocks(members: DataFrame, texts: DataFrame, n: int, percent: int)
                     if len(found) and set_id(found) == wanted:  # else another text under the same keys
                         items.append(item)
                         chosen.append(found)
-        pairs = links(chosen, percent)
+        pairs = find(chosen, percent)
         return pa.table({"x": pa.array([items[i] for i, _ in pairs], pa.int64()),
                          "y": pa.array([items[j] for _, j in pairs], pa.int64())})
 

@@ -11,29 +11,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from streamtally.llm.tables import map_batches
-from streamtally.session import ship_package
 
 FILTER_BITS = 1 << 24
+PART_BITS = 1 << 15  # of one bitmap in Spark
 
 
 def occurring(values: DataFrame) -> np.ndarray:
     """For each of ``FILTER_BITS`` remainders, whether the only column of ``values`` (long, no nulls) has it."""
-    ship_package(values.sparkSession)
-    name = values.columns[0]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(FILTER_BITS, bool)
-        for batch in batches:
-            bits[_remainders(batch.column(name))] = True
-        if bits.any():
-            yield pa.RecordBatch.from_pydict({"bits": [np.packbits(bits).tobytes()]})
-
-    found = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in values.mapInArrow(run, "bits binary").toLocalIterator():
-        found |= np.frombuffer(row.bits, np.uint8)
-    return np.unpackbits(found).astype(bool)
+    place = F.pmod(F.col(f"`{values.columns[0]}`"), F.lit(FILTER_BITS)) + 1
+    maps = values.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit")).groupBy("part").agg(
+        F.bitmap_construct_agg("bit").alias("bits"))
+    found = np.zeros((FILTER_BITS // PART_BITS, PART_BITS // 8), np.uint8)
+    for row in maps.collect():
+        found[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return np.unpackbits(found, bitorder="little").astype(bool)
 
 
 def split_by_likely_partner(df: DataFrame, name: str, values: DataFrame) -> tuple[DataFrame, DataFrame]:

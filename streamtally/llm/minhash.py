@@ -36,8 +36,14 @@ def minima(hashes: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
 
 def band_keys(hashes: np.ndarray, starts: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """A key per run and band; equal keys mean equal MinHash values in the same band."""
-    values = minima(hashes, starts, bands * rows).reshape(bands, rows, -1)
-    keys = np.repeat(np.arange(bands, dtype=np.uint64)[:, None], len(starts), axis=1)
+    return keys_of_minima(minima(hashes, starts, bands * rows), bands)
+
+
+def keys_of_minima(values: np.ndarray, bands: int) -> np.ndarray:
+    """:func:`band_keys` of MinHash values that are there already."""
+    rows = len(values) // bands
+    values = values.reshape(bands, rows, -1)
+    keys = np.repeat(np.arange(bands, dtype=np.uint64)[:, None], values.shape[2], axis=1)
     for k in range(rows):
         keys = mix(keys * np.uint64(rows + 1) + values[:, k])
     return keys.T

@@ -9,7 +9,9 @@ from streamtally.llm.decontamination import benchmark_leaks
 from streamtally.llm.exact_search import fixed_point, top_k
 from streamtally.llm.language_id import identify_languages, learn_languages
 from streamtally.llm.length_buckets import pack
+from streamtally.llm.lexical_search import build_index, search
 from streamtally.llm.license_scan import scan_licenses
+from streamtally.llm.near_duplicates import near_duplicates
 from streamtally.llm.ngram_join import ngram_groups
 from streamtally.llm.paragraph_dedup import repeated_paragraphs
 from streamtally.llm.quality import abusive_words, learn_quality, score_quality
@@ -74,3 +76,13 @@ def paragraph_repetitions(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that links of at least 85 % common four-word shingles form."""
     return ngram_groups(read_table(spark, folder, "documents"), n=4, percent=85)
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that share the most telling words with each benchmark item."""
+    return search(build_index(read_table(spark, folder, "documents")), read_table(spark, folder, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with at least 85 % common five-word shingles, and which one of each to keep."""
+    return near_duplicates(read_table(spark, folder, "documents"), n=5, percent=85)
