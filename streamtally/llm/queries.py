@@ -14,6 +14,7 @@ from streamtally.llm.license_scan import scan_licenses
 from streamtally.llm.near_duplicates import near_duplicates
 from streamtally.llm.ngram_join import ngram_groups
 from streamtally.llm.paragraph_dedup import repeated_paragraphs
+from streamtally.llm.passages import repeated_passages
 from streamtally.llm.quality import abusive_words, learn_quality, score_quality
 from streamtally.llm.tables import store
 from streamtally.llm.token_shards import read_token_index, tokenizer_path, with_token_counts, write_token_shards
@@ -68,9 +69,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def paragraph_repetitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Paragraphs that repeat across the documents, and which occurrence of each stays."""
-    return repeated_paragraphs(read_table(spark, folder, "documents"))
+def repetitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs and passages that repeat across the documents, and which occurrence of each stays.
+
+    A paragraph is a line, alike or equal; ``paragraph`` is its number.  A
+    passage repeats word for word anywhere in a text; ``first_word`` is where.
+    """
+    docs = read_table(spark, folder, "documents")
+    return repeated_paragraphs(docs).unionByName(repeated_passages(docs), allowMissingColumns=True)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
