@@ -8,6 +8,7 @@ from streamtally.llm.decontamination import without_leaks
 from streamtally.llm.length_buckets import pack
 from streamtally.llm.ngram_join import one_of_each_group
 from streamtally.llm.paragraph_dedup import without_repetitions
+from streamtally.llm.passages import without_repeated_passages
 from streamtally.llm.quality import abusive_words, accepted_documents, learn_quality
 from streamtally.llm.tables import store
 from streamtally.llm.token_shards import tokenizer_path, with_token_counts
@@ -26,8 +27,8 @@ def keep_one_of_alike(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the paragraphs that an earlier one has, exactly or nearly."""
-    return without_repetitions(docs)
+    """Documents without the paragraphs and passages that an earlier one has, exactly or nearly."""
+    return without_repeated_passages(store(without_repetitions(docs), "without-paragraphs"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
