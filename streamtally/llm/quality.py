@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.llm.hash_filter import with_likely_partner
 from streamtally.llm.tables import map_batches, store
 from streamtally.llm.words import NOT_SPACE, hash_spans, hash_words, lower, mix, shingles, slices, text_bytes, word_spans
 
@@ -34,8 +33,8 @@ NO_WORDS = np.zeros(0, np.uint64)
 # A learned word is in so many texts labelled toxic at least, and in at most this part as many others.
 LEAST_TOXIC = 3
 MOST_CLEAN = 0.1
-# Of very many toxic texts, it is in one of so many at least: the learned words then fit in memory.
-TOXIC_PER_WORD = 10_000
+LABELLED_TEXTS = 20_000
+SLICE_BYTES = 1 << 20
 
 
 def _flags(characters: str) -> np.ndarray:
@@ -176,19 +175,24 @@ def train_scorer(features: list[np.ndarray], labels: np.ndarray, rounds: int = 1
 def abusive_words(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Sorted hashes of the words, of any language, that mark the texts labelled toxic.
 
-    ``labels`` has doc_id and toxic (0 or 1) for some of ``docs``.  Counts
-    each word once a text, over all labelled texts; copies of a text are one.
+    ``labels`` has doc_id and toxic (0 or 1) for some of ``docs``.  Learns from
+    about ``LABELLED_TEXTS`` whole texts labelled toxic and as many others,
+    chosen by hash, or from all if there are fewer.  Counts each word once a
+    text; copies of a text are one.
     """
-    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    marked = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select(F.col("doc_id").cast("long"), (F.col("toxic") > 0).alias("toxic"))
-    chosen = store(texts.select("doc_id", F.xxhash64("text").alias("copy")).join(marked, "doc_id")
-                   .groupBy("copy").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")).drop("copy"), "labelled")
-    toxic = chosen.where("toxic").count()
-    if not toxic:
+    marked = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
+        F.max(F.col("toxic") > 0).alias("toxic"))
+    totals = {r.toxic: r["count"] for r in marked.groupBy("toxic").count().collect()}
+    if not totals.get(True):
         return NO_WORDS
+    total = F.when(F.col("toxic"), totals[True]).otherwise(totals.get(False, 1))
+    sample = marked.where(F.pmod(F.xxhash64("doc_id"), total) < LABELLED_TEXTS)
+    # At most about twice LABELLED_TEXTS short rows, so the texts stay where they are read.
+    chosen = store(docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long"), "text").join(F.broadcast(sample), "doc_id")
+                   .groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled-texts")
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             data, offsets = text_bytes(part.column("text"))
             starts, ends, bounds = word_spans(data, offsets, NOT_SPACE)
             words = _trimmed_words(data, starts, ends)
@@ -199,12 +203,12 @@ def abusive_words(docs: DataFrame, labels: DataFrame) -> np.ndarray:
                 "word": found.view(np.int64), "toxic": np.bincount(place[in_toxic], minlength=len(found)),
                 "clean": np.bincount(place[~in_toxic], minlength=len(found))})
 
-    labelled = with_likely_partner(texts, "doc_id", chosen.select("doc_id")).join(chosen, "doc_id").select("text", "toxic")
-    counted = map_batches(labelled, count, "word long, toxic long, clean long").groupBy("word").agg(
+    counted = map_batches(chosen, count, "word long, toxic long, clean long").groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    least = max(LEAST_TOXIC, toxic / TOXIC_PER_WORD)
-    words = counted.where((F.col("toxic") >= least) & (F.col("clean") <= MOST_CLEAN * F.col("toxic"))).select("word")
-    return np.sort(np.array([r.word for r in words.toLocalIterator()], np.int64).view(np.uint64))
+    # How many texts of each kind a chosen one stands for.
+    per_toxic, per_clean = (max(1, totals.get(kind, 0) / LABELLED_TEXTS) for kind in (True, False))
+    words = counted.where((F.col("toxic") >= LEAST_TOXIC) & (F.col("clean") * per_clean <= MOST_CLEAN * F.col("toxic") * per_toxic))
+    return np.sort(words.select("word").toArrow().column("word").to_numpy().view(np.uint64))
 
 
 def learn_quality(docs: DataFrame, learned_words: np.ndarray = NO_WORDS) -> np.ndarray:
@@ -218,7 +222,7 @@ def learn_quality(docs: DataFrame, learned_words: np.ndarray = NO_WORDS) -> np.n
     shared = docs.sparkSession.sparkContext.broadcast(learned_words)
 
     def vote(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             numbers, _, _ = text_statistics(part.column("text"), shared.value)
             found = np.concatenate((votes(numbers, READABLE), votes(numbers, CIVIL)), axis=1)
             patterns, counts = np.unique(found, axis=0, return_counts=True)
@@ -232,7 +236,7 @@ def learn_quality(docs: DataFrame, learned_words: np.ndarray = NO_WORDS) -> np.n
     readable, civil = LabelModel(patterns[:, :split], counts), LabelModel(patterns[:, split:], counts)
 
     def describe(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             numbers, words, bounds = text_statistics(part.column("text"), shared.value)
             chance = readable.posterior(votes(numbers, READABLE)) * civil.posterior(votes(numbers, CIVIL))
             yield pa.RecordBatch.from_pydict({"label": chance, "features": pa.array(
@@ -261,7 +265,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray, learned_words: np.ndarra
     shared = docs.sparkSession.sparkContext.broadcast((weights, learned_words))
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             scores = _scores(part.column("text"), *shared.value)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores), pa.array(scores >= ACCEPTED)],
                                              ["doc_id", "score", "accepted"])
@@ -274,7 +278,7 @@ def accepted_documents(docs: DataFrame, weights: np.ndarray, learned_words: np.n
     shared = docs.sparkSession.sparkContext.broadcast((weights, learned_words))
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             yield part.filter(pa.array(_scores(part.column("text"), *shared.value) >= ACCEPTED))
 
     return map_batches(docs, run, docs.schema)
