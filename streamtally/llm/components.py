@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.llm.tables import store
+from streamtally.llm.tables import passing_tables, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,15 +22,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     from a partial aggregation, and joins spread a node with many edges.
     """
     a, b = (F.col(f"`{c}`") for c in edges.columns)
-    edges = store(edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "edges")
-    before = None
-    while (state := _fingerprint(edges)) != before:
-        before = state
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        edges = store(_to_smallest(both, F.col("b") > F.col("a")), "edges")
-        edges = store(_to_smallest(edges, F.lit(True)), "edges")
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+    with passing_tables(edges.sparkSession) as keep:
+        edges = keep(edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "0")
+        before, steps = None, 0
+        while (state := _fingerprint(edges)) != before:
+            before, steps = state, steps + 2
+            both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            edges = keep(_to_smallest(both, F.col("b") > F.col("a")), str(steps - 1))
+            edges = keep(_to_smallest(edges, F.lit(True)), str(steps))
+        return store(edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+            edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()), "components")
 
 
 def _to_smallest(edges: DataFrame, moved: F.Column) -> DataFrame:

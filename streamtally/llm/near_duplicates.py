@@ -29,7 +29,7 @@ from streamtally.llm.components import connected_components
 from streamtally.llm.hash_filter import with_likely_partner
 from streamtally.llm.minhash import band_shape, keys_of_minima, minima
 from streamtally.llm.signature_tree import alike
-from streamtally.llm.tables import map_batches, store
+from streamtally.llm.tables import map_batches, passing_tables, store
 from streamtally.llm.words import hash_words, mix, shingles, slices
 
 RECALL = 0.99999
@@ -57,23 +57,25 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     kept.
     """
     bands, rows = band_shape(percent / 100, RECALL, SAMPLES)
-    found = store(map_batches(
-        docs.select(F.col("doc_id").cast("long"), "text"), lambda batch: _sketch(batch, n, bands, rows),
-        "doc_id long, n_shingles long, set_id long, set_check long, bands array<long>, sketch array<long>"), "odd-sketches")
-    linked = found.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    key = ["set_id", "set_check", "n_shingles"]
-    sets = store(linked.groupBy(*key).agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("first"))
-                 .select(*key, F.col("first.doc_id").alias("first_id"), "first.bands", "first.sketch"), "distinct-sets")
-    copies = linked.select("doc_id", *key).join(sets.select("first_id", *key), key).where("doc_id > first_id").select("doc_id", "first_id")
-    members = store(sets.select("set_id", "n_shingles", "first_id", F.col("first_id").alias("item"))
-                    .join(_groups(sets, _most_bits(bands * rows, percent)), "set_id"), "members")
-    texts = with_likely_partner(docs.select(F.col("doc_id").cast("long").alias("first_id"), "text"),
-                                "first_id", members.select("first_id"))
-    pairs = links_in_blocks(members, texts, n, percent, links_by_sketch)
-    groups = connected_components(copies.unionByName(pairs.toDF("doc_id", "first_id")))
-    component = F.coalesce("component", "doc_id")
-    return found.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    with passing_tables(docs.sparkSession) as keep:
+        found = keep(map_batches(
+            docs.select(F.col("doc_id").cast("long"), "text"), lambda batch: _sketch(batch, n, bands, rows),
+            "doc_id long, n_shingles long, set_id long, set_check long, bands array<long>, sketch array<long>"), "odd-sketches")
+        linked = found.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        key = ["set_id", "set_check", "n_shingles"]
+        sets = keep(linked.groupBy(*key).agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("first"))
+                    .select(*key, F.col("first.doc_id").alias("first_id"), "first.bands", "first.sketch"), "distinct-sets")
+        copies = linked.select("doc_id", *key).join(sets.select("first_id", *key), key).where("doc_id > first_id").select("doc_id", "first_id")
+        members = keep(sets.select("set_id", "n_shingles", "first_id", F.col("first_id").alias("item"))
+                       .join(_groups(sets, _most_bits(bands * rows, percent)), "set_id"), "members")
+        texts = with_likely_partner(docs.select(F.col("doc_id").cast("long").alias("first_id"), "text"),
+                                    "first_id", members.select("first_id"))
+        pairs = links_in_blocks(members, texts, n, percent, links_by_sketch)
+        groups = connected_components(copies.unionByName(pairs.toDF("doc_id", "first_id")))
+        component = F.coalesce("component", "doc_id")
+        return store(found.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")),
+            "near-duplicates")
 
 
 def odd_sketches(samples: np.ndarray) -> np.ndarray:

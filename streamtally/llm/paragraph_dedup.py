@@ -19,7 +19,7 @@ from streamtally.llm.blocks import common_keys, links_in_blocks, set_id
 from streamtally.llm.components import connected_components
 from streamtally.llm.hash_filter import with_likely_partner
 from streamtally.llm.minhash import band_keys, band_shape
-from streamtally.llm.tables import map_batches, store
+from streamtally.llm.tables import map_batches, passing_tables, store
 from streamtally.llm.words import hash_words, shingles, slices
 
 RECALL = 0.9999
@@ -41,27 +41,28 @@ def repeated_paragraphs(docs: DataFrame, n: int = 5, percent: int = 80, min_word
     repeated rows, all occurrences of a paragraph count as the same one.
     """
     bands, rows = band_shape(percent / 100, RECALL, MOST_HASHES)
-    found = store(map_batches(
-        docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text"),
-        lambda batch: _sketch(batch, n, min_words, bands, rows),
-        "doc_id long, paragraph int, n_words int, n_shingles long, set_id long, bands array<long>"), "paragraphs")
-    keys = found.select("set_id", F.explode("bands").alias("key"))
-    blocks = connected_components(keys.join(common_keys(keys), "key").select("set_id", "leader")).toDF("set_id", "block")
-    sets = found.groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "paragraph", "n_shingles")).alias("first"), F.count("*").alias("uses"))
-    members = store(sets.join(blocks, "set_id").select("first.*", "set_id", "block", F.col("set_id").alias("item")), "members")
-    texts = with_likely_partner(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", members.select("doc_id"))
-    lines = (texts
-             .join(members.groupBy("doc_id").agg(F.collect_set("paragraph").alias("wanted")), "doc_id")
-             .select("doc_id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("paragraph"))
-             .select("doc_id", "paragraph", F.get("lines", "paragraph").alias("text")))
-    alike = connected_components(links_in_blocks(members, lines, n, percent)).toDF("set_id", "component")
-    clusters = (sets.join(alike, "set_id", "left").where("uses > 1 OR component IS NOT NULL")
-                .select("set_id", "first", F.coalesce("component", "set_id").alias("cluster_id")))
-    kept = clusters.groupBy("cluster_id").agg(F.min("first").alias("kept"))
-    return (found.drop("bands").join(clusters.drop("first").join(kept, "cluster_id"), "set_id")
-            .select("doc_id", "paragraph", "n_words", "cluster_id",
-                    (F.struct("doc_id", "paragraph") != F.struct("kept.doc_id", "kept.paragraph")).alias("repeated")))
+    with passing_tables(docs.sparkSession) as keep:
+        found = keep(map_batches(
+            docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text"),
+            lambda batch: _sketch(batch, n, min_words, bands, rows),
+            "doc_id long, paragraph int, n_words int, n_shingles long, set_id long, bands array<long>"), "paragraphs")
+        keys = found.select("set_id", F.explode("bands").alias("key"))
+        blocks = connected_components(keys.join(common_keys(keys), "key").select("set_id", "leader")).toDF("set_id", "block")
+        sets = found.groupBy("set_id").agg(
+            F.min(F.struct("doc_id", "paragraph", "n_shingles")).alias("first"), F.count("*").alias("uses"))
+        members = keep(sets.join(blocks, "set_id").select("first.*", "set_id", "block", F.col("set_id").alias("item")), "members")
+        texts = with_likely_partner(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", members.select("doc_id"))
+        lines = (texts
+                 .join(members.groupBy("doc_id").agg(F.collect_set("paragraph").alias("wanted")), "doc_id")
+                 .select("doc_id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("paragraph"))
+                 .select("doc_id", "paragraph", F.get("lines", "paragraph").alias("text")))
+        alike = connected_components(links_in_blocks(members, lines, n, percent)).toDF("set_id", "component")
+        clusters = (sets.join(alike, "set_id", "left").where("uses > 1 OR component IS NOT NULL")
+                    .select("set_id", "first", F.coalesce("component", "set_id").alias("cluster_id")))
+        kept = clusters.groupBy("cluster_id").agg(F.min("first").alias("kept"))
+        return store(found.drop("bands").join(clusters.drop("first").join(kept, "cluster_id"), "set_id")
+                .select("doc_id", "paragraph", "n_words", "cluster_id",
+                        (F.struct("doc_id", "paragraph") != F.struct("kept.doc_id", "kept.paragraph")).alias("repeated")), "repetitions")
 
 
 def without_repetitions(docs: DataFrame, n: int = 5, percent: int = 80, min_words: int = 40) -> DataFrame:

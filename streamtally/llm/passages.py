@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamtally.llm.hash_filter import split_by_likely_partner, with_likely_partner
-from streamtally.llm.tables import map_batches, store
+from streamtally.llm.tables import map_batches, passing_tables, store
 from streamtally.llm.words import NOT_SPACE, hash_words, shingles, slices, text_bytes, word_spans
 
 
@@ -35,21 +35,23 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     count as one.
     """
     length = min_words * 7 // 10
-    rows = store(map_batches(docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text"),
-                             lambda batch: _windows(batch, length, max(1, (min_words - length) // 2 - 1)),
-                             "key long, doc_id long, first_word int"), "windows")
     place = F.struct("doc_id", "first_word")
-    common = store(rows.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-                   .select("key", "first"), "common-windows")
-    found = with_likely_partner(rows, "key", common.select("key")).join(common, "key").select(
-        "key", "doc_id", "first_word", (place != F.col("first")).alias("repeated")).distinct()
-    one_text = Window.partitionBy("doc_id", "repeated").orderBy("first_word")
-    begins = F.coalesce(F.col("first_word") > F.lag("first_word").over(one_text) + length, F.lit(True))
-    return (found.withColumn("begins", begins.cast("int")).withColumn("passage", F.sum("begins").over(one_text))
-            .groupBy("doc_id", "repeated", "passage")
-            .agg(F.min("first_word").alias("first_word"), (F.max("first_word") - F.min("first_word") + length).alias("n_words"),
-                 F.min_by("key", "first_word").alias("cluster_id"))
-            .select("doc_id", "first_word", "n_words", "cluster_id", "repeated"))
+    with passing_tables(docs.sparkSession) as keep:
+        rows = keep(map_batches(docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text"),
+                                lambda batch: _windows(batch, length, max(1, (min_words - length) // 2 - 1)),
+                                "key long, doc_id long, first_word int"), "windows")
+        common = keep(rows.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+                      .select("key", "first"), "common-windows")
+        found = with_likely_partner(rows, "key", common.select("key")).join(common, "key").select(
+            "key", "doc_id", "first_word", (place != F.col("first")).alias("repeated")).distinct()
+        one_text = Window.partitionBy("doc_id", "repeated").orderBy("first_word")
+        begins = F.coalesce(F.col("first_word") > F.lag("first_word").over(one_text) + length, F.lit(True))
+        return store(found.withColumn("begins", begins.cast("int")).withColumn("passage", F.sum("begins").over(one_text))
+                     .groupBy("doc_id", "repeated", "passage")
+                     .agg(F.min("first_word").alias("first_word"),
+                          (F.max("first_word") - F.min("first_word") + length).alias("n_words"),
+                          F.min_by("key", "first_word").alias("cluster_id"))
+                     .select("doc_id", "first_word", "n_words", "cluster_id", "repeated"), "passages")
 
 
 def without_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:

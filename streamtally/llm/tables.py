@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from streamtally.session import new_work_dir, ship_package
@@ -16,7 +17,20 @@ def store(df: DataFrame, name: str) -> DataFrame:
 
     Cuts the lineage: a lost executor costs no more than the tasks it ran.
     """
-    path = new_work_dir(df.sparkSession, name) + "/rows"
+    return _written(df, new_work_dir(df.sparkSession, name) + "/rows")
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A :func:`store` whose tables are removed at the end of the ``with`` block; only results outlive it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(new_work_dir(spark, "passing"))
+    try:
+        yield lambda df, name: _written(df, f"{folder.toString()}/{name}")
+    finally:
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
