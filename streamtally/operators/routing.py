@@ -13,7 +13,7 @@ use fixed-width hex text, which orders exactly as the numbers do.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.hashing import decimal_to_hex, routing_hash_hex
@@ -37,10 +37,32 @@ def shard_ranges(shards: DataFrame) -> DataFrame:
         decimal_to_hex(F.col("ending_hash_key")).alias("end_hex"))
 
 
-def _open_at(at: Column | None) -> Column:
-    if at is None:
-        return F.col("closed_at").isNull()
-    return (F.col("opened_at") <= at) & (F.col("closed_at").isNull() | (at < F.col("closed_at")))
+def routing_index(shards: DataFrame, any_time: bool) -> DataFrame:
+    """Hash ranges that don't overlap, each with the one shard that takes its records.
+
+    Where open shards overlap, the latest opened takes the records (of several,
+    the one with the larger shard_id).  Covers the shards open now, or, with
+    ``any_time``, every span of time from ``since`` to before ``until`` (null: no end).
+
+    Ranges run from ``low`` to before ``high``, as text: a hash sorts before
+    ``end_hex || '~'`` exactly if it is at most ``end_hex``.
+    """
+    ranges = shard_ranges(shards).withColumnRenamed("start_hex", "start").withColumn("end", F.concat("end_hex", F.lit("~"))).drop("end_hex")
+    if not any_time:
+        ranges = ranges.where("closed_at IS NULL")
+
+    def pieces(rows: DataFrame, keys: list[str], cuts: Column, low: str, high: str) -> DataFrame:
+        found = rows.select(*keys, F.explode(cuts).alias(low)).distinct()
+        return found.where(F.col(low).isNotNull()).withColumn(high, F.lead(low).over(Window.partitionBy(*keys).orderBy(low)))
+
+    covered = pieces(ranges, ["stream_name"], F.array("start", "end"), "low", "high").join(ranges, "stream_name").where(
+        "start <= low AND low < end")
+    keys = ["stream_name", "low", "high"]
+    if any_time:
+        spans = pieces(covered, keys, F.array("opened_at", "closed_at"), "since", "until")
+        covered = covered.join(spans, keys).where("opened_at <= since AND (closed_at IS NULL OR since < closed_at)")
+        keys += ["since", "until"]
+    return covered.groupBy(*keys).agg(F.max(F.struct("opened_at", "shard_id"))["shard_id"].alias("shard_id"))
 
 
 def assign_shard(records: DataFrame, shards: DataFrame, stream: Column, key: Column,
@@ -48,18 +70,16 @@ def assign_shard(records: DataFrame, shards: DataFrame, stream: Column, key: Col
     """Add ``name``: the shard of ``stream`` whose range holds the key's hash.
 
     Only shards open at ``at`` qualify (currently open ones when ``at`` is
-    None).  Records whose hash no open shard holds get NULL.
+    None), of several the latest opened.  Records whose hash no open shard
+    holds get NULL.  Every record gives one row.
     """
     ship_package(records.sparkSession)
-    ranges = broadcast_if_small(shard_ranges(shards), MAX_BROADCAST_SHARDS)
     tagged = records.withColumn("_hash", routing_hash_hex(key)).withColumn("_stream", stream)
+    index = routing_index(shards, at is not None).withColumnsRenamed(
+        {"stream_name": "_of", "shard_id": name, "low": "_low", "high": "_high", "since": "_since", "until": "_until"})
+    found = (F.col("_stream") == F.col("_of")) & (F.col("_low") <= F.col("_hash")) & (F.col("_hash") < F.col("_high"))
     if at is not None:
         tagged = tagged.withColumn("_at", at)
-    at_col = F.col("_at") if at is not None else None
-    r = ranges.select(F.col("stream_name").alias("_rs"), F.col("shard_id").alias(name),
-                      "opened_at", "closed_at", "start_hex", "end_hex")
-    cond = ((F.col("_stream") == F.col("_rs")) & (F.col("start_hex") <= F.col("_hash"))
-            & (F.col("_hash") <= F.col("end_hex")) & _open_at(at_col))
-    out = tagged.join(r, on=cond, how="left").drop("_rs", "opened_at", "closed_at", "start_hex", "end_hex",
-                                                   "_stream")
-    return out.drop("_at") if at is not None else out
+        found &= (F.col("_since") <= F.col("_at")) & (F.col("_until").isNull() | (F.col("_at") < F.col("_until")))
+    return tagged.join(broadcast_if_small(index, MAX_BROADCAST_SHARDS), found, "left").drop(
+        "_of", "_stream", "_at", "_low", "_high", "_since", "_until")

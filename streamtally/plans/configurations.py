@@ -34,7 +34,7 @@ def file_to_channel(lines: DataFrame, channel: str, checkpoint: str):
 
 
 def file_to_keyed_stream(lines: DataFrame, shard_map: DataFrame, client_factory, stream: str,
-                         batch_id: int = 0) -> tuple[DataFrame, DataFrame]:
+                         batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Lines -> events -> routing by Target -> JSON -> the sharded stream.
 
     Returns (published events, events set aside for lacking a Target).

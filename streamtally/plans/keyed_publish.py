@@ -1,132 +1,48 @@
-"""Publishing jobs: event lines and synthetic events into the sharded streams.
-
-The service is reached through a client factory (see
-:mod:`streamtally.sources.keyed_stream`); these jobs register the given
-shard map with a folder-backed service under the session's checkpoint folder
-and publish to it.  The shard map is control-plane metadata of at most a few
-thousand rows, so it is the only thing read on the driver.
-"""
+"""Publishing jobs: event lines and synthetic events into a sharded stream, through the user's client."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.hashing import synthetic_payload
 from streamtally.functions.json_codec import encode_json
 from streamtally.functions.tsv import EVENT_FIELDS, parse_events
-from streamtally.session import new_work_dir
 from streamtally.sinks.keyed_stream import publish_keyed, route_events, split_by_key, wait_until_active
-from streamtally.sinks.tables import write_table
-from streamtally.sources.keyed_stream import FolderStreamClient
-from streamtally.sources.tables import COUNTER_TICKS, NEWS_LINES, STREAM_SHARDS, read_table
+from streamtally.sources.keyed_stream import StreamServiceError
 
 NEWS_STREAM = "news-events"
-MAX_SHARDS = 100_000
 RANDOM_STREAM = "random-events"
 
-_OPEN_SHARD = """(SELECT * FROM stream_shards WHERE stream_name = '{s}' AND closed_at IS NULL)"""
-
-_JSON_MEMBERS = ", ".join(
-    f"CASE WHEN f[{i + 1}] IS NOT NULL THEN '\"{n}\":' || to_json(f[{i + 1}]) END" for i, n in enumerate(EVENT_FIELDS))
-
-TSV_FILES_TO_KEYED_STREAM_SQL = f"""
-WITH p AS (SELECT file_name, line_no, string_split(replace(line, chr(10), ''), chr(9)) AS f FROM news_lines),
-a AS (SELECT *, f[3] AS partition_key, ('0x' || md5(f[3]))::UHUGEINT AS hk FROM p WHERE f[3] IS NOT NULL AND f[3] <> '')
-SELECT a.file_name, a.line_no, a.partition_key, CAST(a.hk AS VARCHAR) AS hash_key,
-       '{{' || array_to_string(list_filter([{_JSON_MEMBERS}], lambda x: x IS NOT NULL), ',') || '}}' AS value,
-       s.shard_id
-FROM a LEFT JOIN {_OPEN_SHARD.format(s=NEWS_STREAM)} s
-  ON a.hk BETWEEN s.starting_hash_key::UHUGEINT AND s.ending_hash_key::UHUGEINT
-"""
-
-PUBLISH_SYNTHETIC_EVENTS_SQL = f"""
-WITH e AS (SELECT run_id, value AS id,
-                  array_to_string(list_transform(range(1, 33), lambda i: substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789',
-                    CAST(('0x' || substr(md5('42:' || value || ':' || i), 1, 8))::BIGINT % 36 + 1 AS INTEGER), 1)), '') AS data
-           FROM counter_ticks),
-a AS (SELECT *, CAST(id AS VARCHAR) AS partition_key, ('0x' || md5(CAST(id AS VARCHAR)))::UHUGEINT AS hk FROM e)
-SELECT a.run_id, a.partition_key, CAST(a.hk AS VARCHAR) AS hash_key,
-       '{{"id":' || a.id || ',"data":' || to_json(a.data) || '}}' AS value, s.shard_id
-FROM a LEFT JOIN {_OPEN_SHARD.format(s=RANDOM_STREAM)} s
-  ON a.hk BETWEEN s.starting_hash_key::UHUGEINT AND s.ending_hash_key::UHUGEINT
-"""
-
-
-def service_status(shards: DataFrame) -> DataFrame:
-    """Per stream of the shard map: ACTIVE with an open shard, DELETING when all are closed."""
-    return shards.groupBy("stream_name").agg(
-        F.when(F.max(F.col("closed_at").isNull()), F.lit("ACTIVE")).otherwise(F.lit("DELETING")).alias("status"))
-
 
-def register_streams(spark: SparkSession, shards: DataFrame, root: str) -> FolderStreamClient:
-    """Create every stream of ``shards`` in a folder-backed service at ``root``."""
-    client = FolderStreamClient(root)
-    if shards.limit(MAX_SHARDS + 1).count() > MAX_SHARDS:
-        raise ValueError(f"a shard map of more than {MAX_SHARDS} rows is not control-plane metadata")
-    rows = (shards.dropDuplicates(["stream_name", "shard_id"])
-            .select("stream_name", "shard_id", "parent_shard_id", "adjacent_parent_shard_id",
-                    F.col("closed_at").isNotNull().alias("closed"))
-            .orderBy("stream_name", "shard_id").collect())
-    status = {r["stream_name"]: r["status"] for r in service_status(shards).collect()}
-    by_stream: dict[str, list[dict]] = {}
-    for r in rows:
-        by_stream.setdefault(r["stream_name"], []).append(
-            {"shard_id": r["shard_id"], "parent_shard_id": r["parent_shard_id"],
-             "adjacent_parent_shard_id": r["adjacent_parent_shard_id"], "closed": bool(r["closed"])})
-    for stream, shard_list in by_stream.items():
-        client.create_stream(stream, shard_list, status=status.get(stream, "CREATING"))
-    return client
+def publish_event_lines(lines: DataFrame, shards: DataFrame, client_factory: Callable, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Parse ``lines``, route each event by its Target and publish it as JSON to the news stream.
 
-
-def _factory(root: str):
-    return lambda: FolderStreamClient(root)
-
-
-def tsv_files_to_keyed_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Parse lines, set aside lines without Target, route by Target and publish as JSON."""
-    shards = read_table(spark, sf_dir, STREAM_SHARDS)
-    work = new_work_dir(spark, "tsv_files_to_keyed_stream")
-    register_streams(spark, shards, f"{work}/service")
-    events = parse_events(read_table(spark, sf_dir, NEWS_LINES), keep=["file_name", "line_no"])
+    Returns the published events (file_name, line_no, partition_key, hash_key,
+    value, shard_id) and the lines set aside for having no Target.
+    """
+    events = parse_events(lines, keep=["file_name", "line_no"])
     accepted, rejected = split_by_key(events, F.col("Target"))
-    write_table(rejected, f"{work}/rejected")
-    routed = route_events(accepted, F.col("Target"), encode_json(EVENT_FIELDS), NEWS_STREAM, shards)
-    routed = routed.select("file_name", "line_no", "partition_key", "hash_key", "value", "shard_id")
-    publish_keyed(routed, _factory(f"{work}/service"), NEWS_STREAM, batch_id=0, order=["file_name", "line_no"])
-    return routed
+    routed = route_events(accepted, F.col("Target"), encode_json(EVENT_FIELDS), NEWS_STREAM, shards).select(
+        "file_name", "line_no", "partition_key", "hash_key", "value", "shard_id")
+    publish_keyed(routed, client_factory, NEWS_STREAM, batch_id, order=["file_name", "line_no"])
+    return routed, rejected
 
 
-def publish_synthetic_events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Counter values as synthetic events, routed by id and published to the random-events stream."""
-    shards = read_table(spark, sf_dir, STREAM_SHARDS)
-    work = new_work_dir(spark, "publish_synthetic_events")
-    register_streams(spark, shards, f"{work}/service")
-    ticks = read_table(spark, sf_dir, COUNTER_TICKS)
+def publish_counter_events(ticks: DataFrame, shards: DataFrame, client_factory: Callable, batch_id: int) -> DataFrame:
+    """Turn counter values into synthetic events and publish them, routed by id, to the random stream."""
     events = ticks.select("run_id", F.col("value").alias("id"), synthetic_payload(F.col("value")).alias("data"))
-    value = F.to_json(F.struct(F.col("id"), F.col("data")))
-    routed = route_events(events, F.col("id"), value, RANDOM_STREAM, shards).select(
+    routed = route_events(events, F.col("id"), F.to_json(F.struct("id", "data")), RANDOM_STREAM, shards).select(
         "run_id", "partition_key", "hash_key", "value", "shard_id")
-    publish_keyed(routed, _factory(f"{work}/service"), RANDOM_STREAM, batch_id=0)
+    publish_keyed(routed, client_factory, RANDOM_STREAM, batch_id)
     return routed
 
 
-def stream_readiness_check(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Check every stream of the shard map for readiness before publishing.
-
-    The service's status of a stream follows its shard map (ACTIVE while it
-    has an open shard).  Returns per stream: status, whether publishing may
-    start, the number of status calls and the error, if any.
-    """
-    shards = read_table(spark, sf_dir, STREAM_SHARDS)
-    work = new_work_dir(spark, "stream_readiness_check")
-    client = register_streams(spark, shards, f"{work}/service")
-    out = []
-    for r in service_status(shards).orderBy("stream_name").collect():
-        try:
-            calls = wait_until_active(client, r["stream_name"], timeout_s=5.0, poll_s=0.5)
-            out.append((r["stream_name"], r["status"], True, calls, None))
-        except Exception as e:
-            out.append((r["stream_name"], r["status"], False, 1, str(e)))
-    return spark.createDataFrame(out, "stream_name string, status string, ready boolean, status_calls int, "
-                                      "error string")
+def readiness(client: object, stream: str, timeout_s: float = 60.0) -> tuple[bool, int, str | None]:
+    """Whether publishing to ``stream`` may start, the status calls that took, and otherwise the reason."""
+    try:
+        return True, wait_until_active(client, stream, timeout_s=timeout_s, poll_s=0.5), None
+    except StreamServiceError as e:
+        return False, 1, str(e)

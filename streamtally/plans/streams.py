@@ -10,6 +10,8 @@ a batch DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from streamtally.functions.json_codec import parse_variant, string_member
 from streamtally.sinks.callback import callback_sink
 from streamtally.sinks.console import console_sink
 from streamtally.sinks.tables import merge_batch, read_merged
-from streamtally.sources.keyed_stream import KeyedStreamDataSource
+from streamtally.sources.keyed_stream import keyed_stream
 from streamtally.streaming.channel import channel_stream, landing_stream, start_channel_writer
 from streamtally.streaming.counts import read_counts, start_counts, start_watermarked_minute_counts
 from streamtally.streaming.runner import await_backlog, finish
@@ -167,19 +169,16 @@ def stored_minute_groups(spark: SparkSession, work: str, time_type) -> DataFrame
     return read_merged(spark, f"{work}/counts", schema, ["minute_key"], how="replace")
 
 
-def start_shard_minute_counts(spark: SparkSession, root: str, stream: str, consumer: str, work: str,
+def start_shard_minute_counts(spark: SparkSession, client_factory: Callable, stream: str, work: str,
                               by_worker: bool = False) -> StreamingQuery:
     """Consume every shard of ``stream`` and count reads per minute of the consumer's clock.
 
-    Reads go through the ``keyed_stream`` source (one partition per shard,
-    children after their parents, positions kept per consumer and in the
-    checkpoint); each micro-batch is stamped with the processing time and its
-    running counts are stored per batch.  With ``by_worker`` the counts are
-    also split per shard.
+    Reads through the user's client (:func:`~streamtally.sources.keyed_stream.keyed_stream`).
+    Each micro-batch is stamped with the processing time and its running
+    counts are stored per batch.  With ``by_worker`` the counts are also split
+    per shard.
     """
-    spark.dataSource.register(KeyedStreamDataSource)
-    records = (spark.readStream.format("keyed_stream").option("root", root).option("stream", stream)
-               .option("consumer", consumer).load().withColumn("_read_at", F.current_timestamp()))
+    records = keyed_stream(spark, client_factory, stream).withColumn("_read_at", F.current_timestamp())
     keys = [F.col("stream_name"), F.col("shard_id")] if by_worker else []
     keys.append(minute_key(records, "_read_at").alias("minute_key"))
     return start_counts(records, keys, f"{work}/counts", f"{work}/cp", trigger_available_now=False)

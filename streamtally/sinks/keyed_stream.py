@@ -12,8 +12,14 @@ Executors publish their own partitions, one client per task, in chunks of at
 most ``max_batch`` records per shard and call, in the partition's order; no
 shuffle is needed, so a hot key never lands in one task.  Each call carries
 (batch id, task, chunk), so a retried task or batch is recognisable and the
-service replaces, rather than repeats, what it had.  A failing call fails
-the job with the cause attached.
+service can leave out what it has.  A failing call fails the job with the
+cause attached.
+
+The client that the user's factory makes has two calls for this:
+
+* ``status(stream)``: ``'ACTIVE'``, ``'DELETING'`` or any other state that may become active
+* ``put_records(stream, shard_id, records, batch_id, task, chunk)``: adds records, dicts with
+  ``partition_key`` and ``data``, unless it had the same batch_id, task and chunk before
 """
 
 from __future__ import annotations
@@ -99,9 +105,7 @@ def _publisher(client_factory, stream: str, batch_id: int, max_batch: int):
             shard = row["shard_id"]
             if shard is None:
                 raise StreamServiceError(f"no open shard of {stream} holds key {row['partition_key']!r}")
-            rec = {"partition_key": row["partition_key"], "data": row["value"],
-                   "arrived_at_us": int(time.time() * 1_000_000)}
-            pending.setdefault(shard, []).append(rec)
+            pending.setdefault(shard, []).append({"partition_key": row["partition_key"], "data": row["value"]})
             if len(pending[shard]) >= max_batch:
                 flush(shard)
         for shard in list(pending):
@@ -109,10 +113,13 @@ def _publisher(client_factory, stream: str, batch_id: int, max_batch: int):
     return publish
 
 
-def publish_keyed(routed: DataFrame, client_factory, stream: str, batch_id: int = 0,
+def publish_keyed(routed: DataFrame, client_factory: Callable, stream: str, batch_id: int,
                   max_batch: int = MAX_BATCH, order: list[str] | None = None,
                   readiness_timeout_s: float = 60.0) -> None:
-    """Publish routed events (see :func:`route_events`) to ``stream``."""
+    """Publish routed events (see :func:`route_events`) to ``stream``.
+
+    ``batch_id`` tells this run from all others; only a retry of it takes the same one.
+    """
     wait_until_active(client_factory(), stream, readiness_timeout_s)
     ship_package(routed.sparkSession)
     rows = routed.select("partition_key", "value", "shard_id", *(order or []))

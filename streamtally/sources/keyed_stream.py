@@ -1,41 +1,34 @@
-"""Sharded keyed streams: a client protocol, a folder-backed service, a reader.
-
-Publishing and consuming talk to the stream service through a client with
-these calls (all names as in the folder-backed :class:`FolderStreamClient`):
-
-* ``status(stream)`` -> ``'ACTIVE'``, ``'CREATING'``, ``'UPDATING'`` or ``'DELETING'``
-* ``put_records(stream, shard_id, records, batch_id, task, chunk)`` -> sequence numbers
-* ``shards(stream)`` -> the shard map as dicts (``shard_id``, ``parent_shard_id``,
-  ``adjacent_parent_shard_id``, ``closed``)
-* ``latest(stream, shard_id)`` -> the last sequence number in the shard, or None
-* ``read(stream, shard_id, after, upto)`` -> records after ``after`` up to ``upto``
-
-:class:`FolderStreamClient` keeps a stream in a shared folder, one folder per
-shard and one file per published chunk.  A chunk's file name and sequence
-numbers derive from (batch id, task, chunk), so a retried task rewrites the
-same file and the service never holds a record twice.  It stands in for a
-hosted stream service in tests and local runs; no network is involved.
-
-:class:`KeyedStreamDataSource` is a Spark Python data source (``keyed_stream``)
-whose streaming reader polls every shard: one input partition per shard per
-micro-batch, per-shard positions as the offset stored in the checkpoint, and
-a child shard read only after all its parents are closed and an earlier
-micro-batch has reached their last record.  The consumer's committed
-positions are also kept in the service folder (like a consumer's lease
-table), so this holds across restarts and a child's position never moves
-back.
+"""Reading a sharded keyed stream through a client that the user supplies.
+
+:func:`keyed_stream` polls every shard of a stream as a Structured Streaming
+source.  It reaches the service through a client factory, a function without
+arguments that Spark's driver and executors call.  A client has
+
+* ``shards(stream)``: a dict per shard with ``shard_id``, ``parent_shard_id``,
+  ``adjacent_parent_shard_id`` and ``closed``; a closed shard gets no more records
+* ``latest(stream, shard_id)``: the last sequence number in the shard, or None
+* ``read(stream, shard_id, after, upto)``: dicts with ``sequence_number``,
+  ``partition_key``, ``data`` and ``arrived_at``, in order, after ``after``
+  (None: from the start) up to ``upto``, both sequence numbers
+
+and, for publishing, the calls that :mod:`streamtally.sinks.keyed_stream` names.
+
+Positions live in the query's checkpoint and nowhere else: the offset holds,
+for each shard, the last sequence number taken and whether the shard is
+exhausted, that is, closed and read to its end.  A child shard is left until
+a checkpointed offset has all its parents exhausted.
 """
 
 from __future__ import annotations
 
-import glob
-import json
-import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from streamtally.session import ship_package
+
 RECORD_SCHEMA = StructType([
     StructField("stream_name", StringType()), StructField("shard_id", StringType()),
     StructField("sequence_number", StringType()), StructField("partition_key", StringType()),
@@ -47,166 +40,99 @@ class StreamServiceError(Exception):
     """A call to the stream service failed; the cause is attached."""
 
 
-class FolderStreamClient:
-    """A sharded stream service kept in a folder shared by driver and executors."""
-
-    def __init__(self, root: str):
-        self.root = root
-
-    # -- administration -------------------------------------------------------
-    def create_stream(self, stream: str, shards: list[dict], status: str = "ACTIVE") -> None:
-        d = os.path.join(self.root, stream)
-        os.makedirs(d, exist_ok=True)
-        with open(os.path.join(d, "_shards.json"), "w", encoding="utf-8") as fh:
-            json.dump(shards, fh)
-        self.set_status(stream, status)
-
-    def set_status(self, stream: str, status: str) -> None:
-        with open(os.path.join(self.root, stream, "_status"), "w", encoding="utf-8") as fh:
-            fh.write(status)
-
-    # -- calls ----------------------------------------------------------------
-    def status(self, stream: str) -> str:
-        try:
-            with open(os.path.join(self.root, stream, "_status"), encoding="utf-8") as fh:
-                return fh.read().strip()
-        except FileNotFoundError as e:
-            raise StreamServiceError(f"stream {stream!r} does not exist") from e
-
-    def shards(self, stream: str) -> list[dict]:
-        with open(os.path.join(self.root, stream, "_shards.json"), encoding="utf-8") as fh:
-            return json.load(fh)
-
-    def put_records(self, stream: str, shard_id: str, records: list[dict], batch_id: int, task: int,
-                    chunk: int) -> list[str]:
-        ordinal = [s["shard_id"] for s in self.shards(stream)].index(shard_id)
-        d = os.path.join(self.root, stream, shard_id)
-        os.makedirs(d, exist_ok=True)
-        prefix = f"49{ordinal:05d}{int(batch_id):012d}{int(task):06d}{int(chunk):06d}"
-        seqs = [f"{prefix}{i:06d}" for i in range(len(records))]
-        name = f"{prefix}.jsonl"
-        tmp = os.path.join(d, "." + name + ".tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for seq, rec in zip(seqs, records):
-                fh.write(json.dumps({"sequence_number": seq, **rec}, ensure_ascii=False) + "\n")
-        os.replace(tmp, os.path.join(d, name))
-        return seqs
-
-    def _files(self, stream: str, shard_id: str) -> list[str]:
-        return sorted(glob.glob(os.path.join(self.root, stream, shard_id, "49*.jsonl")))
-
-    def latest(self, stream: str, shard_id: str) -> str | None:
-        files = self._files(stream, shard_id)
-        if not files:
-            return None
-        with open(files[-1], encoding="utf-8") as fh:
-            last = None
-            for line in fh:
-                last = line
-        return json.loads(last)["sequence_number"] if last else None
-
-    def read(self, stream: str, shard_id: str, after: str | None, upto: str | None) -> Iterator[dict]:
-        for f in self._files(stream, shard_id):
-            first = os.path.basename(f)[:-len(".jsonl")]
-            if upto is not None and int(first + "000000") > int(upto):
-                break
-            with open(f, encoding="utf-8") as fh:
-                for line in fh:
-                    rec = json.loads(line)
-                    seq = int(rec["sequence_number"])
-                    if after is not None and seq <= int(after):
-                        continue
-                    if upto is not None and seq > int(upto):
-                        return
-                    yield rec
-
-
-class _ShardPartition(InputPartition):
-    def __init__(self, shard_id: str, after: str | None, upto: str):
-        self.shard_id, self.after, self.upto = shard_id, after, upto
-
-
-class _KeyedStreamReader(DataSourceStreamReader):
-    def __init__(self, root: str, stream: str, consumer: str):
-        self.client = FolderStreamClient(root)
-        self.stream = stream
-        self.positions_file = os.path.join(root, stream, "_consumers", f"{consumer}.json")
-
-    def _committed(self) -> dict:
-        """Per-shard positions of this consumer's planned micro-batches (empty for a new consumer)."""
-        try:
-            with open(self.positions_file, encoding="utf-8") as fh:
-                return json.load(fh)
-        except FileNotFoundError:
-            return {}
+def keyed_stream(spark: SparkSession, client_factory: Callable, stream: str) -> DataFrame:
+    """The records of ``stream`` as a streaming DataFrame of :data:`RECORD_SCHEMA`.
 
-    def initialOffset(self) -> dict:
-        return {s["shard_id"]: None for s in self.client.shards(self.stream)}
+    Each record comes once, also across restarts from a checkpoint.  Children
+    of a shard come in a later micro-batch than its last record; so with the
+    ``availableNow`` trigger, which fixes its end at the start, they come in
+    the next run.  Only the first micro-batch after a restart may hold both; a
+    task then reads a shard before its children.
+    """
+    ship_package(spark)
+    spark.dataSource.register(type("KeyedStream", (_KeyedStream,), {"client_factory": staticmethod(client_factory), "stream": stream}))
+    return spark.readStream.format(_KeyedStream.name()).load()
 
-    def latestOffset(self) -> dict:
-        shards = self.client.shards(self.stream)
-        ends = {s["shard_id"]: self.client.latest(self.stream, s["shard_id"]) for s in shards}
-        closed = {s["shard_id"]: bool(s.get("closed")) for s in shards}
-        committed = self._committed()
-
-        def exhausted(parent: str) -> bool:
-            # Closed, and an earlier micro-batch already reached its last record.
-            if parent not in ends:
-                return True
-            return closed[parent] and committed.get(parent) == ends[parent]
-
-        out = {}
-        for s in shards:
-            parents = [p for p in (s.get("parent_shard_id"), s.get("adjacent_parent_shard_id")) if p]
-            ready = all(exhausted(p) for p in parents)
-            out[s["shard_id"]] = ends[s["shard_id"]] if ready else committed.get(s["shard_id"])
-        return out
 
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        # Spark logs a planned micro-batch before planning it here and re-runs it after a
-        # failure, so its end positions are the consumer's positions from now on.
-        self._save(end)
-        parts = []
-        for shard_id, upto in end.items():
-            after = start.get(shard_id)
-            if upto is not None and (after is None or int(upto) > int(after)):
-                parts.append(_ShardPartition(shard_id, after, upto))
-        return parts
+class _KeyedStream(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "keyed_stream"
 
-    def read(self, partition: _ShardPartition):
-        from datetime import datetime, timezone
-        for rec in self.client.read(self.stream, partition.shard_id, partition.after, partition.upto):
-            arrived = rec.get("arrived_at_us")
-            yield (self.stream, partition.shard_id, rec["sequence_number"], rec.get("partition_key"),
-                   rec.get("data"),
-                   None if arrived is None else datetime.fromtimestamp(arrived / 1e6, tz=timezone.utc))
+    def schema(self) -> StructType:
+        return RECORD_SCHEMA
 
-    def commit(self, end: dict) -> None:
-        self._save(end)
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _Reader(self.client_factory, self.stream)
 
-    def _save(self, end: dict) -> None:
-        """Store the consumer's positions, like a stream consumer's lease table."""
-        os.makedirs(os.path.dirname(self.positions_file), exist_ok=True)
-        tmp = self.positions_file + ".tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            json.dump(end, fh)
-        os.replace(tmp, self.positions_file)
 
+class _Shards(InputPartition):
+    """Shards that one task reads in turn, each with its range of sequence numbers."""
 
-class KeyedStreamDataSource(DataSource):
-    """``spark.readStream.format("keyed_stream").option("root", ...).option("stream", ...)``.
+    def __init__(self, ranges: list[tuple[str, str | None, str]]):
+        self.ranges = ranges
 
-    Option ``consumer`` names the consuming application (default ``default``);
-    its committed positions decide when a child shard may be read.
-    """
 
-    @classmethod
-    def name(cls) -> str:
-        return "keyed_stream"
+def _parents(shard: dict) -> list[str]:
+    return [p for p in (shard.get("parent_shard_id"), shard.get("adjacent_parent_shard_id")) if p]
 
-    def schema(self) -> StructType:
-        return RECORD_SCHEMA
 
-    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _KeyedStreamReader(self.options["root"], self.options["stream"],
-                                  self.options.get("consumer", "default"))
+class _Reader(DataSourceStreamReader):
+    def __init__(self, client_factory: Callable, stream: str):
+        self.client_factory, self.stream = client_factory, stream
+        self.offset: dict | None = None  # unknown after a restart, until Spark plans a batch
+
+    def initialOffset(self) -> dict:
+        self.offset = {}
+        return {}
+
+    def latestOffset(self) -> dict:
+        client = self.client_factory()
+        shards = client.shards(self.stream)  # before the last numbers, so that a closed shard's is final
+        known = {s["shard_id"] for s in shards}
+        end = dict(self.offset or {})
+        for shard in shards:
+            waits = self.offset is not None and not all(
+                self.offset.get(p, {}).get("exhausted") for p in _parents(shard) if p in known)
+            if not waits:
+                end[shard["shard_id"]] = {"after": client.latest(self.stream, shard["shard_id"]), "exhausted": bool(shard["closed"])}
+        return dict(sorted(end.items()))
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        self.offset = end
+        ranges = {}
+        for shard_id, at in end.items():
+            after, upto = start.get(shard_id, {}).get("after"), at["after"]
+            if upto is not None and (after is None or int(upto) > int(after)):
+                ranges[shard_id] = (shard_id, after, upto)
+        return [_Shards([ranges[s] for s in family]) for family in self._families(set(ranges))]
+
+    def _families(self, wanted: set[str]) -> list[list[str]]:
+        """``wanted`` shards in groups that lineage connects, parents before their children."""
+        parents = {s["shard_id"]: _parents(s) for s in self.client_factory().shards(self.stream)}
+        family: dict[str, list[str]] = {}
+
+        def place(shard_id: str) -> list[str]:
+            if shard_id not in family:
+                family[shard_id] = own = []
+                for parent in parents.get(shard_id, []):
+                    if parent in wanted and (other := place(parent)) is not own:
+                        own.extend(other)
+                        for member in other:
+                            family[member] = own
+                own.append(shard_id)
+            return family[shard_id]
+
+        for shard_id in sorted(wanted):
+            place(shard_id)
+        return list({id(members): members for members in family.values()}.values())
+
+    def read(self, partition: _Shards) -> Iterator[tuple]:
+        client = self.client_factory()
+        for shard_id, after, upto in partition.ranges:
+            for record in client.read(self.stream, shard_id, after, upto):
+                yield (self.stream, shard_id, record["sequence_number"], record.get("partition_key"), record.get("data"),
+                       record.get("arrived_at"))
+
+    def commit(self, end: dict) -> None:
+        """Nothing to do: the checkpoint has the positions."""

@@ -43,32 +43,32 @@ def stop_when_idle(query: StreamingQuery, idle_s: float = IDLE_SECONDS, poll_s:
                    timeout_s: float | None = None) -> int:
     """Stop ``query`` once no input has arrived for ``idle_s`` seconds; returns rows consumed.
 
-    Idleness is judged from the query's progress reports, so the query
-    itself stops, not only its output.  The clock starts with the first
-    report, not while the query still starts up.
+    The query itself stops, not only its output.  The clock starts with the
+    first progress report, not while the query still starts up.  Before it
+    stops, the query finishes the micro-batch at work and all that its source
+    holds by then; if that was anything, it goes on.
     """
-    seen_batches: set[int] = set()
-    consumed = 0
-    last_input = time.monotonic()
-    start = last_input
-    while True:
+    consumed: dict[int, int] = {}
+
+    def arrived() -> int:
         if query.exception() is not None:
             raise RuntimeError(f"streaming query failed: {query.exception()}")
-        for p in query.recentProgress:
-            bid = p["batchId"]
-            if bid in seen_batches:
-                continue
-            if not seen_batches:
-                last_input = time.monotonic()
-            seen_batches.add(bid)
-            n = int(p.get("numInputRows", 0) or 0)
-            if n > 0:
-                consumed += n
-                last_input = time.monotonic()
-        now = time.monotonic()
-        if seen_batches and now - last_input >= idle_s and not query.status.get("isDataAvailable", False):
-            query.stop()
-            return consumed
+        for report in query.recentProgress:
+            consumed[report["batchId"]] = max(consumed.get(report["batchId"], 0), int(report["numInputRows"] or 0))
+        return sum(consumed.values())
+
+    start = last_input = time.monotonic()
+    total, begun = 0, False
+    while True:
+        now, rows = time.monotonic(), arrived()
+        if rows > total or not begun:
+            total, last_input, begun = rows, now, bool(consumed)
+        elif now - last_input >= idle_s:
+            query.processAllAvailable()
+            if arrived() == total:
+                query.stop()
+                return total
+            continue
         if timeout_s is not None and now - start > timeout_s:
             query.stop()
             raise TimeoutError("stream did not become idle in time")

@@ -7,9 +7,11 @@ import time
 from pyspark.sql import functions as F
 
 from landing import fresh_dir
+from stream_service import FolderStream, shard_dicts
 from streamtally.operators.timed_groups import timed_group_count_sequential
 from streamtally.plans import configurations as cfg
 from streamtally.sources.counter import counter_stream, range_source
+from streamtally.sources.tables import read_table
 from streamtally.streaming.timed_groups import read_timed_groups
 
 
@@ -47,18 +49,11 @@ def test_counter_to_console_payloads(spark):
 
 
 def test_file_to_keyed_stream_publishes_lines_with_a_target(spark, tiny_dir):
-    import os
-    from streamtally.plans.keyed_publish import register_streams
-    from streamtally.sources.keyed_stream import FolderStreamClient
-    from streamtally.sources.tables import read_table
-    root = fresh_dir()
+    client = FolderStream(fresh_dir())
     shards = read_table(spark, tiny_dir, "stream_shards")
-    register_streams(spark, shards, root)
+    client.create_stream("news-events", shard_dicts(shards.where("stream_name = 'news-events'")))
     lines = read_table(spark, tiny_dir, "news_lines")
-    routed, rejected = cfg.file_to_keyed_stream(lines, shards, lambda: FolderStreamClient(root), "news-events")
+    routed, rejected = cfg.file_to_keyed_stream(lines, shards, lambda: client, "news-events", batch_id=3)
     assert routed.count() + rejected.count() == lines.count()
-    client = FolderStreamClient(root)
-    stored = sum(len(list(client.read("news-events", s["shard_id"], None, None)))
-                 for s in client.shards("news-events"))
+    stored = sum(len(list(client.read("news-events", s["shard_id"], None, None))) for s in client.shards("news-events"))
     assert stored == routed.count()
-    assert os.path.isdir(os.path.join(root, "news-events"))

@@ -117,3 +117,25 @@ def test_records_go_to_the_shard_that_holds_their_hash(spark):
     records = spark.createDataFrame([(k,) for k in keys], "key string")
     got = {r.key: r.shard_id for r in assign_shard(records, shards, F.lit("s"), F.col("key")).collect()}
     assert got == {k: f"shard-{bisect_right(starts, h) - 1}" for k, h in hashes.items()}
+
+
+def test_of_overlapping_shards_the_latest_opened_takes_the_record(spark):
+    # A made-up shard map: b overlaps a for some time, c (opened with b) overlaps both.
+    top = 2 ** 128 - 1
+    rows = [("s", "a", "0", str(top), 1, None), ("s", "b", str(2 ** 126), str(2 ** 127), 5, 9), ("s", "c", str(2 ** 127), str(top), 5, None),
+            ("t", "d", "0", str(top), 1, 4)]
+    shards = spark.createDataFrame(rows, "stream_name string, shard_id string, starting_hash_key string, ending_hash_key string, o int, c int").select(
+        "*", F.timestamp_seconds("o").alias("opened_at"), F.timestamp_seconds("c").alias("closed_at"))
+    records = spark.createDataFrame([(s, f"k{k}", t, k) for s in "st" for k in range(40) for t in (0, 1, 4, 5, 8, 9, 20)],
+                                    "stream string, key string, t int, low int")
+
+    def expected(r, now):
+        number = int(md5(r.key.encode()).hexdigest(), 16)
+        fits = [(o, shard) for s, shard, low, high, o, c in rows if s == r.stream and int(low) <= number <= int(high)
+                and (c is None if now else o <= r.t and (c is None or r.t < c))]
+        return max(fits)[1] if fits else None
+
+    for at in (None, F.timestamp_seconds("t")):
+        routed = assign_shard(records, shards, F.col("stream"), F.col("key"), at).collect()
+        assert len(routed) == records.count()
+        assert all(r.shard_id == expected(r, at is None) for r in routed)

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from landing import fresh_dir
-from streamtally.plans.keyed_publish import register_streams
+from stream_service import FolderStream, shard_dicts
 from streamtally.sinks.callback import JsonLinesRecorder, callback_sink
 from streamtally.sinks.console import format_row
 from streamtally.sinks.keyed_stream import (StreamNotReady, publish_keyed, route_events, wait_until_active)
 from streamtally.sinks.tables import merge_batch, read_merged
-from streamtally.sources.keyed_stream import FolderStreamClient, KeyedStreamDataSource, StreamServiceError
+from streamtally.sources.keyed_stream import StreamServiceError, keyed_stream
+from streamtally.streaming.channel import start_channel_writer
+from streamtally.streaming.runner import stop_when_idle
 
 SCHEMA = StructType([StructField("k", StringType()), StructField("n", LongType())])
 
@@ -93,23 +95,23 @@ def _shard_map(spark):
 def test_publish_then_read_every_shard_children_after_parents(spark):
     root = fresh_dir()
     shards = _shard_map(spark)
-    client = register_streams(spark, shards, root)
+    client = FolderStream(root)
+    client.create_stream("t", shard_dicts(shards))
     # Records in the closed parent were published before the split (made-up history).
     client.put_records("t", "shardId-0", [{"partition_key": "old", "data": "{}"}], 0, 0, 0)
     events = spark.range(0, 2000).select(F.col("id").cast("string").alias("k"))
     routed = route_events(events, F.col("k"), F.to_json(F.struct("k")), "t", shards)
     assert routed.where("shard_id IS NULL OR shard_id = 'shardId-0'").count() == 0
-    publish_keyed(routed.repartition(3), lambda: FolderStreamClient(root), "t", batch_id=1, max_batch=100)
-    publish_keyed(routed.repartition(3), lambda: FolderStreamClient(root), "t", batch_id=1, max_batch=100)
+    publish_keyed(routed.repartition(3), lambda: FolderStream(root), "t", batch_id=1, max_batch=100)
+    publish_keyed(routed.repartition(3), lambda: FolderStream(root), "t", batch_id=1, max_batch=100)
 
-    spark.dataSource.register(KeyedStreamDataSource)
-    q = (spark.readStream.format("keyed_stream").option("root", root).option("stream", "t").load()
+    q = (keyed_stream(spark, lambda: FolderStream(root), "t")
          .writeStream.format("memory").queryName("keyed_read").start())
     q.processAllAvailable()
     q.stop()
     got = spark.table("keyed_read")
     assert got.count() == 2001
-    assert got.select("sequence_number").distinct().count() == 2001
+    assert got.select("shard_id", "sequence_number").distinct().count() == 2001
     by_shard = {r.shard_id: r.n for r in got.groupBy("shard_id").agg(F.count("*").alias("n")).collect()}
     assert by_shard["shardId-0"] == 1
     expected = {r.shard_id: r.n for r in routed.groupBy("shard_id").agg(F.count("*").alias("n")).collect()}
@@ -117,31 +119,30 @@ def test_publish_then_read_every_shard_children_after_parents(spark):
 
 
 def test_failing_publish_fails_the_job_with_its_cause(spark):
-    class Broken(FolderStreamClient):
+    class Broken(FolderStream):
         def put_records(self, *a, **k):
             raise TimeoutError("service timed out")
 
     root = fresh_dir()
     shards = _shard_map(spark)
-    register_streams(spark, shards, root)
+    FolderStream(root).create_stream("t", shard_dicts(shards))
     routed = route_events(spark.range(0, 10).select(F.col("id").cast("string").alias("k")), F.col("k"),
                           F.lit("{}"), "t", shards)
     with pytest.raises(Exception, match="service timed out"):
-        publish_keyed(routed, lambda: Broken(root), "t")
+        publish_keyed(routed, lambda: Broken(root), "t", batch_id=1)
 
 
 def test_children_are_read_in_a_later_batch_than_their_parents(spark):
     root = fresh_dir()
-    client = FolderStreamClient(root)
+    client = FolderStream(root)
     parent = {"shard_id": "shardId-0", "parent_shard_id": None, "adjacent_parent_shard_id": None, "closed": False}
     child = {"shard_id": "shardId-1", "parent_shard_id": "shardId-0", "adjacent_parent_shard_id": None,
              "closed": False}
     # A shard map and records made up for the test: the parent is split while being read.
     client.create_stream("t", [parent, child])
     client.put_records("t", "shardId-0", [{"partition_key": "p", "data": "{}"}] * 3, 0, 0, 0)
-    spark.dataSource.register(KeyedStreamDataSource)
     out = fresh_dir()
-    q = (spark.readStream.format("keyed_stream").option("root", root).option("stream", "t").load()
+    q = (keyed_stream(spark, lambda: FolderStream(root), "t")
          .writeStream.foreachBatch(lambda b, bid: b.withColumn("batch", F.lit(bid)).write.mode("append")
                                    .parquet(out + "/rows"))
          .option("checkpointLocation", out + "/cp").start())
@@ -164,19 +165,17 @@ def test_children_are_read_in_a_later_batch_than_their_parents(spark):
 
 def test_shard_reader_resumes_after_a_restart_without_repeats(spark):
     root = fresh_dir()
-    client = FolderStreamClient(root)
+    client = FolderStream(root)
     # Shards and records made up for the test: a closed parent and its open child.
     client.create_stream("t", [
         {"shard_id": "shardId-0", "parent_shard_id": None, "adjacent_parent_shard_id": None, "closed": True},
         {"shard_id": "shardId-1", "parent_shard_id": "shardId-0", "adjacent_parent_shard_id": None, "closed": False}])
     client.put_records("t", "shardId-0", [{"partition_key": "p", "data": "{}"}] * 3, 0, 0, 0)
     client.put_records("t", "shardId-1", [{"partition_key": "c", "data": "{}"}] * 2, 1, 0, 0)
-    spark.dataSource.register(KeyedStreamDataSource)
     out = fresh_dir()
 
     def run():
-        q = (spark.readStream.format("keyed_stream").option("root", root).option("stream", "t")
-             .option("consumer", "counter").load()
+        q = (keyed_stream(spark, lambda: FolderStream(root), "t")
              .writeStream.format("parquet").option("path", out + "/rows").option("checkpointLocation", out + "/cp")
              .start())
         q.processAllAvailable()
@@ -194,7 +193,7 @@ def test_shard_reader_resumes_after_a_restart_without_repeats(spark):
 def test_shard_minute_counts_count_every_published_record_once(spark):
     from streamtally.plans import streams
     root = fresh_dir()
-    client = FolderStreamClient(root)
+    client = FolderStream(root)
     # Shards and records made up for the test.
     client.create_stream("t", [
         {"shard_id": "shardId-0", "parent_shard_id": None, "adjacent_parent_shard_id": None, "closed": True},
@@ -203,7 +202,7 @@ def test_shard_minute_counts_count_every_published_record_once(spark):
     for shard, n in [("shardId-0", 4), ("shardId-1", 3), ("shardId-2", 5)]:
         client.put_records("t", shard, [{"partition_key": "k", "data": "{}"}] * n, 0, 0, 0)
     work = fresh_dir()
-    q = streams.start_shard_minute_counts(spark, root, "t", "minute-counter", work, by_worker=True)
+    q = streams.start_shard_minute_counts(spark, lambda: FolderStream(root), "t", work, by_worker=True)
     try:
         q.processAllAvailable()
         q.processAllAvailable()
@@ -229,15 +228,32 @@ def test_rewriting_minute_counts_replaces_their_days(spark, tiny_dir):
     assert all(isinstance(day, str) for day, _, _ in stored)
 
 
+def test_two_publish_runs_while_a_consumer_restarts_lose_nothing(spark):
+    root, out = fresh_dir(), fresh_dir()
+    shards = _shard_map(spark)
+    client = FolderStream(root)
+    # Made-up history: the split shard already holds records when reading starts.
+    client.create_stream("t", shard_dicts(shards))
+    client.put_records("t", "shardId-0", [{"partition_key": "old", "data": "{}"}] * 7, 0, 0, 0)
+    routed = route_events(spark.range(900).select(F.col("id").cast("string").alias("k")), F.col("k"), F.to_json(F.struct("k")), "t", shards)
+    for batch_id, part in enumerate((routed.where("k % 2 = 0"), routed.where("k % 2 = 1")), 1):
+        query = start_channel_writer(keyed_stream(spark, lambda: FolderStream(root), "t"), out + "/rows", out + "/cp", available_now=False)
+        publish_keyed(part, lambda: FolderStream(root), "t", batch_id)
+        stop_when_idle(query, idle_s=0.5, poll_s=0.1)
+    got = spark.read.parquet(out + "/rows").collect()
+    assert len(got) == len({(r.shard_id, r.sequence_number) for r in got}) == 907
+    assert sorted(r.partition_key for r in got if r.partition_key != "old") == sorted(str(k) for k in range(900))
+
+
 def test_retried_publish_task_leaves_no_stale_chunks():
     from streamtally.sinks.keyed_stream import _publisher
     root = fresh_dir()
-    client = FolderStreamClient(root)
+    client = FolderStream(root)
     # A two-shard stream and rows made up for the test.
     client.create_stream("t", [{"shard_id": s, "parent_shard_id": None, "adjacent_parent_shard_id": None,
                                 "closed": False} for s in ("shardId-0", "shardId-1")])
     rows = [{"shard_id": f"shardId-{i % 2}", "partition_key": str(i), "value": "{}"} for i in range(23)]
-    publish = _publisher(lambda: FolderStreamClient(root), "t", batch_id=4, max_batch=5)
+    publish = _publisher(lambda: FolderStream(root), "t", batch_id=4, max_batch=5)
     publish(iter(rows))
     publish(iter(sorted(rows, key=lambda r: r["shard_id"], reverse=True)))  # the retry sees another order
     stored = {s: len(list(client.read("t", s, None, None))) for s in ("shardId-0", "shardId-1")}
