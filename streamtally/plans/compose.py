@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from streamtally.functions.hashing import synthetic_payload
@@ -24,6 +25,7 @@ from streamtally.operators.timed_groups import timed_group_count
 from streamtally.session import new_work_dir, ship_package
 from streamtally.sinks.tables import read_stored, write_table
 from streamtally.sources.tables import COUNTER_TICKS, NEWS_LINES, STREAM_RECORDS, read_table
+from streamtally.streaming.timed_groups import start_timed_counts
 
 
 def map_events(df: DataFrame, builder: Callable, schema: StructType | None = None,
@@ -120,6 +122,17 @@ def count(source: DataFrame, key_builder: Callable[[DataFrame], DataFrame], time
     return sink(timed_group_count(keyed, "key", time_col, group_seconds=group_seconds))
 
 
+def count_stream(source: DataFrame, key_builder: Callable[[DataFrame], DataFrame], time_col: str,
+                 sinks: list[Callable[[DataFrame, int], object]], work: str, available_now: bool = False) -> StreamingQuery:
+    """:func:`count` for a streaming ``source``: one running query that keeps every sink up to date.
+
+    A sink gets each micro-batch's new and changed counts with the batch id
+    (see :func:`~streamtally.streaming.timed_groups.start_timed_counts`).  The
+    job's own tables and checkpoint are in ``work``.
+    """
+    return start_timed_counts(source, key_builder, time_col, sinks, f"{work}/counts", f"{work}/checkpoint", available_now=available_now)
+
+
 COUNT_EVENTS_SQL = """
 WITH RECURSIVE e AS (SELECT substr(partition_key, 1, 3) AS key, arrived_at AS ts FROM stream_records),
 nxt AS MATERIALIZED (

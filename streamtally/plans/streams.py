@@ -28,8 +28,7 @@ from streamtally.sources.keyed_stream import keyed_stream
 from streamtally.streaming.channel import channel_stream, landing_stream, start_channel_writer
 from streamtally.streaming.counts import read_counts, start_counts, start_watermarked_minute_counts
 from streamtally.streaming.runner import await_backlog, finish
-from streamtally.streaming.timed_groups import (read_timed_groups, read_timed_groups_from_log,
-                                                start_timed_group_count, start_timed_group_log)
+from streamtally.streaming.timed_groups import read_timed_groups, start_timed_group_count
 
 MINUTE_KEY_SCHEMA = StructType([StructField("minute_key", StringType())])
 TYPE_MINUTE_SCHEMA = StructType([StructField("event_type", StringType()), StructField("minute_key", StringType())])
@@ -230,10 +229,10 @@ def wall_clock_minute_counts(spark: SparkSession, landing: str, schema: StructTy
 
 
 def streaming_timed_groups(spark: SparkSession, landing: str, schema: StructType, key: str, time_col: str,
-                           work: str, watermark_delay: str = "48 hours") -> StreamingQuery:
-    """Start the stateful 64-second timed group count over landed rows."""
-    rows = landing_stream(spark, landing, schema)
-    return start_timed_group_count(rows, key, time_col, f"{work}/groups", f"{work}/cp", watermark_delay)
+                           work: str, max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Start the 64-second timed group count over landed rows."""
+    rows = landing_stream(spark, landing, schema, max_files_per_trigger)
+    return start_timed_group_count(rows, key, time_col, f"{work}/groups", f"{work}/cp")
 
 
 def stored_timed_groups(spark: SparkSession, work: str) -> DataFrame:
@@ -241,18 +240,6 @@ def stored_timed_groups(spark: SparkSession, work: str) -> DataFrame:
     return read_timed_groups(spark, f"{work}/groups")
 
 
-def logged_timed_groups(spark: SparkSession, landing: str, schema: StructType, key: str, time_col: str,
-                        work: str) -> StreamingQuery:
-    """Start logging landed rows for timed groups without streaming state (any lateness)."""
-    rows = landing_stream(spark, landing, schema)
-    return start_timed_group_log(rows, key, time_col, f"{work}/log", f"{work}/cp")
-
-
-def timed_groups_of_log(spark: SparkSession, work: str) -> DataFrame:
-    """Groups of everything :func:`logged_timed_groups` has logged in ``work``."""
-    return read_timed_groups_from_log(spark, f"{work}/log")
-
-
 def upsert_stream_minute_counts(batch: DataFrame, batch_id: int, table: str) -> None:
     """Merge one micro-batch's per-stream read-minute counts into the keyed result table.
 

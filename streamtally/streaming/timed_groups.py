@@ -1,186 +1,114 @@
-"""Timed group count as a streaming job: stateful, or as a compacted log.
-
-Groups open at a key's first event and hold ``[opened_at, opened_at + 64 s)``
-(see :mod:`streamtally.operators.timed_groups`).  Records may arrive far out
-of time order, so a key's state keeps:
-
-* the open group that is already final up to the watermark
-  (``anchor``, ``count``), and
-* the pending events newer than the watermark, as sorted distinct times
-  with multiplicities.
-
-Events older than the watermark are settled in time order; a group is
-emitted as ``final`` once the watermark passes its deadline, which also
-happens while its key keeps receiving events.  An event-time timeout at the
-deadline settles keys that receive nothing more.  Every call also emits the
-key's provisional groups (what the key's unsettled events would give if no
-more arrived) as one replaceable set, so the stored result is complete when
-input ends, open groups included.  The watermark delay must exceed the
-largest disorder of the input; rows older than the watermark are dropped by
-Spark.
-
-When disorder is large (a key's state would hold everything newer than the
-watermark), :func:`start_timed_group_log` keeps no state at all: every
-micro-batch appends its events, compacted to (key, time, count), to a log
-under its batch id, and :func:`read_timed_groups_from_log` resolves the
-groups with the distributed batch operator, spreading each key over time
-segments.  Any lateness is then exact and replayed batches rewrite, never
-add.
+"""Timed group counts of a stream, for any sinks and however late its rows come.
+
+A group opens at a key's first event and holds ``[opened_at, opened_at + 64 s)``
+(see :mod:`streamtally.operators.timed_groups`).  An event can only change the
+group that holds it and later ones of its key.  So each micro-batch
+
+1. adds its events, as counts per (key, time), to the log of all events;
+2. regroups, for the keys that it holds, the log from the group that their
+   earliest new event falls into;
+3. stores the groups that differ from before, and hands them to every sink.
+
+A group that a late event did away with is handed over with a count of 0.  Log
+and groups are Parquet tables in the job's folder, partitioned by day and keyed
+by batch id, so a batch that runs again rewrites its own rows and nothing else.
+No event is ever too late, no task holds a whole key, and the counts of groups
+that are still open are there as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (ArrayType, DataType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampType
 
-from streamtally.functions.timekeys import GROUP_SECONDS, as_instant
+from streamtally.functions.timekeys import GROUP_SECONDS, as_instant, day_key
 from streamtally.operators.timed_groups import timed_group_count
-from streamtally.sinks.tables import merge_batch, read_stored
-from streamtally.session import ship_package
-
-_MICROS = 1_000_000
-FINAL = "final"
-OPEN = "open"
-
-_STATE = StructType([
-    StructField("anchor", LongType()), StructField("count", LongType()),
-    StructField("pending_t", ArrayType(LongType())), StructField("pending_c", ArrayType(LongType())),
-])
-
-
-def _groups(u: np.ndarray, c: np.ndarray, width: int, anchor, count) -> list[tuple[int, int]]:
-    """(start, n) groups of sorted distinct times ``u`` with counts ``c``, after an open group."""
-    out: list[tuple[int, int]] = []
-    cum = np.concatenate(([0], np.cumsum(c)))
-    i = 0
-    if anchor is not None:
-        e = int(np.searchsorted(u, anchor + width, side="left"))
-        out.append((anchor, count + int(cum[e])))
-        i = e
-    n = len(u)
-    while i < n:
-        e = int(np.searchsorted(u, u[i] + width, side="left"))
-        out.append((int(u[i]), int(cum[e] - cum[i])))
-        i = e
-    return out
-
-
-def _state_fn(width: int):
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        k = key[0]
-        if state.exists:
-            anchor, count, pt, pc = state.get
-            pt = np.asarray(pt if pt is not None else [], dtype=np.int64)
-            pc = np.asarray(pc if pc is not None else [], dtype=np.int64)
-        else:
-            anchor, count = None, 0
-            pt = np.zeros(0, dtype=np.int64)
-            pc = np.zeros(0, dtype=np.int64)
-        if not state.hasTimedOut:
-            frames = [p["_t"].to_numpy(dtype=np.int64) for p in pdfs]
-            if frames:
-                new = np.concatenate(frames)
-                allt = np.concatenate((pt, new))
-                allc = np.concatenate((pc, np.ones(len(new), dtype=np.int64)))
-                order = np.argsort(allt, kind="stable")
-                allt, allc = allt[order], allc[order]
-                pt, idx = np.unique(allt, return_index=True)
-                pc = np.add.reduceat(allc, idx) if len(allt) else allc
-        wm = state.getCurrentWatermarkMs() * 1000
-        rows: list[tuple] = []
-        # Settle pending events older than the watermark, in time order.
-        settle = int(np.searchsorted(pt, wm, side="left"))
-        if settle:
-            st, sc = pt[:settle], pc[:settle]
-            groups = _groups(st, sc, width, anchor, count)
-            for start, n in groups[:-1]:
-                rows.append((k, start, n, FINAL))
-            anchor, count = groups[-1]
-            pt, pc = pt[settle:], pc[settle:]
-        if anchor is not None and anchor + width <= wm:
-            rows.append((k, anchor, count, FINAL))
-            anchor, count = None, 0
-        provisional = _groups(pt, pc, width, anchor, count) if (anchor is not None or len(pt)) else []
-        if provisional:
-            rows.extend((k, s, n, OPEN) for s, n in provisional)
-        else:
-            rows.append((k, None, None, OPEN))
-        if anchor is None and len(pt) == 0:
-            state.remove()
-        else:
-            state.update((anchor, count, pt.tolist(), pc.tolist()))
-            nxt = anchor + width if anchor is not None else int(pt[0]) + 1
-            state.setTimeoutTimestamp(max(nxt // 1000 + 1, wm // 1000 + 1))
-        yield pd.DataFrame(rows, columns=["key", "_start", "n", "_kind"])
-    return step
+from streamtally.sinks.tables import merge_batch, read_merged, read_stored
+
+Sink = Callable[[DataFrame, int], object]
+
+
+def _schema(key_type: DataType, time: str) -> StructType:
+    return StructType([StructField("key", key_type), StructField(time, TimestampType()), StructField("n", LongType()),
+                       StructField("day", StringType())])
+
+
+def start_timed_counts(stream: DataFrame, key_builder: Callable[[DataFrame], DataFrame], time_col: str, sinks: list[Sink],
+                       result_path: str, checkpoint: str, group_seconds: int = GROUP_SECONDS,
+                       available_now: bool = True) -> StreamingQuery:
+    """Start counting ``stream`` in timed groups of the ``key`` that ``key_builder`` adds.
+
+    Each sink is called with the changed groups (key, opened_at, n) and the
+    batch id.  The latest count of a (key, opened_at) is the valid one, and 0
+    means that there is no such group any more.  A batch may be delivered
+    again, with the same rows and id.  :func:`read_timed_groups` reads all
+    groups from ``result_path``.  Rows with a NULL time are not counted.
+    """
+    def count(batch: DataFrame, batch_id: int) -> None:
+        count_batch(key_builder(batch), batch_id, time_col, sinks, result_path, group_seconds)
+
+    query = stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
+    return (query.trigger(availableNow=True) if available_now else query).start()
+
+
+def count_batch(keyed: DataFrame, batch_id: int, time_col: str, sinks: list[Sink], result_path: str,
+                group_seconds: int = GROUP_SECONDS) -> None:
+    """Add the events of one batch to the log, store the groups that change and hand them to ``sinks``."""
+    spark, key_type = keyed.sparkSession, keyed.schema["key"].dataType
+    log, groups = f"{result_path}/events", f"{result_path}/groups"
+    events = keyed.select("key", as_instant(keyed, time_col).alias("event_time")).where("event_time IS NOT NULL").groupBy(
+        "key", "event_time").agg(F.count(F.lit(1)).alias("n"))
+    merge_batch(events.withColumn("day", day_key(events, "event_time")), log, batch_id, ["day"])
+    reach = F.make_dt_interval(secs=F.lit(group_seconds))
+    logged = read_stored(spark, log, _schema(key_type, "event_time").add("batch_id", LongType())).where(F.col("batch_id") <= batch_id)
+    new = logged.where(F.col("batch_id") == batch_id)
+    earliest = new.agg((F.min("event_time") - reach).alias("since"))
+    day = earliest.select(day_key(earliest, "since")).first()[0]
+    if day is None:
+        return
+    known = _current_groups(spark, groups, key_type, batch_id).where(F.col("day") >= day)
+
+    # Per key, the start of the group that its earliest new event falls into, or that event itself.
+    first = new.groupBy("key").agg(F.min("event_time").alias("first"))
+    held = first.join(known.withColumnRenamed("key", "_key"), F.col("key").eqNullSafe(F.col("_key")) & (F.col("opened_at") <= F.col("first"))
+                      & (F.col("opened_at") + reach > F.col("first")), "left")
+    changed = held.groupBy(F.col("key").alias("_key")).agg(F.coalesce(F.max("opened_at"), F.min("first")).alias("_since"))
+
+    def touched(rows: DataFrame, time: str) -> DataFrame:
+        return rows.join(changed, F.col("key").eqNullSafe(F.col("_key")) & (F.col(time) >= F.col("_since"))).drop("_key", "_since")
+
+    after = timed_group_count(touched(logged.where(F.col("day") >= day), "event_time"), "key", "event_time", group_seconds, weight="n")
+    before = touched(known, "opened_at")
+    differing = after.select("key", "opened_at", "n", F.lit(0).alias("old")).unionByName(
+        before.select("key", "opened_at", F.lit(0).alias("n"), F.col("n").alias("old"))).groupBy("key", "opened_at").agg(
+        F.sum("n").alias("n"), F.sum("old").alias("old")).where("n <> old").drop("old")
+    merge_batch(differing.withColumn("day", day_key(differing, "opened_at")), groups, batch_id, ["day"])
+    stored = read_stored(spark, groups, _schema(key_type, "opened_at").add("batch_id", LongType())).where(F.col("batch_id") == batch_id)
+    for sink in sinks:
+        sink(stored.select("key", "opened_at", "n"), batch_id)
+
+
+def _current_groups(spark: SparkSession, groups: str, key_type: DataType, before: int) -> DataFrame:
+    """The groups that batches up to, but without, ``before`` have stored."""
+    schema = _schema(key_type, "opened_at")
+    if before == 0:
+        return spark.createDataFrame([], schema)
+    rows = read_stored(spark, groups, StructType(schema.fields).add("batch_id", LongType())).where(F.col("batch_id") < before)
+    return rows.groupBy("key", "opened_at", "day").agg(F.max_by("n", "batch_id").alias("n")).where("n > 0")
 
 
 def start_timed_group_count(stream: DataFrame, key: str, time_col: str, result_path: str, checkpoint: str,
-                            watermark_delay: str = "48 hours", group_seconds: int = GROUP_SECONDS,
-                            available_now: bool = True) -> StreamingQuery:
-    """Start the streaming timed group count; results go to ``result_path``."""
-    ship_package(stream.sparkSession)
-    key_type: DataType = stream.schema[key].dataType
-    events = (stream.select(F.col(key).alias("key"), as_instant(stream, time_col).alias("_ts"))
-              .withColumn("_t", F.unix_micros("_ts"))
-              .withWatermark("_ts", watermark_delay))
-    out_schema = StructType([StructField("key", key_type), StructField("_start", LongType()),
-                             StructField("n", LongType()), StructField("_kind", StringType())])
-    grouped = events.groupBy("key").applyInPandasWithState(
-        _state_fn(group_seconds * _MICROS), out_schema, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, result_path, batch_id)
-
-    w = grouped.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+                            group_seconds: int = GROUP_SECONDS, available_now: bool = True) -> StreamingQuery:
+    """:func:`start_timed_counts` by the column ``key``, without further sinks."""
+    return start_timed_counts(stream, lambda df: df.withColumn("key", F.col(key)), time_col, [], result_path, checkpoint,
+                              group_seconds, available_now)
 
 
 def read_timed_groups(spark: SparkSession, result_path: str, key_type: DataType = StringType()) -> DataFrame:
-    """Stored groups: every final group plus each key's latest provisional set."""
-    schema = StructType([StructField("key", key_type), StructField("_start", LongType()),
-                         StructField("n", LongType()), StructField("_kind", StringType()),
-                         StructField("batch_id", LongType())])
-    rows = read_stored(spark, result_path, schema)
-    final = rows.where(F.col("_kind") == FINAL).groupBy("key", "_start").agg(F.max_by("n", "batch_id").alias("n"))
-    opened = rows.where(F.col("_kind") == OPEN)
-    latest = opened.groupBy("key").agg(F.max("batch_id").alias("batch_id"))
-    current = (opened.join(latest, on=[opened["key"].eqNullSafe(latest["key"]),
-                                       opened["batch_id"] == latest["batch_id"]], how="left_semi")
-               .where(F.col("_start").isNotNull()).select("key", "_start", "n"))
-    return (final.unionByName(current)
-            .select("key", F.timestamp_micros("_start").alias("opened_at"), F.col("n").cast("bigint").alias("n")))
-
-
-
-def start_timed_group_log(stream: DataFrame, key: str, time_col: str, log_path: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
-    """Append each micro-batch's events, compacted to (key, time, count), to the log at ``log_path``."""
-    events = stream.select(F.col(key).alias("key"), as_instant(stream, time_col).alias("event_time"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.groupBy("key", "event_time").agg(F.count(F.lit(1)).alias("n")), log_path, batch_id)
-
-    w = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
-
-
-def read_timed_groups_from_log(spark: SparkSession, log_path: str, key_type: DataType = StringType(),
-                               group_seconds: int = GROUP_SECONDS) -> DataFrame:
-    """Timed groups of everything logged so far, resolved by the batch operator."""
-    schema = StructType([StructField("key", key_type), StructField("event_time", TimestampType()),
-                         StructField("n", LongType()), StructField("batch_id", LongType())])
-    return timed_group_count(read_stored(spark, log_path, schema), "key", "event_time",
-                             group_seconds=group_seconds, weight="n")
+    """All groups so far: key, opened_at, n."""
+    return read_merged(spark, f"{result_path}/groups", _schema(key_type, "opened_at"), ["key", "opened_at"]).where("n > 0").select(
+        "key", "opened_at", "n")

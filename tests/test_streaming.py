@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
 
 from landing import fresh_dir, land_batches
+from streamtally.operators.timed_groups import timed_group_count_sequential
 from streamtally.plans import streams
+from streamtally.sinks.tables import merge_batch, read_merged
 from streamtally.streaming.runner import await_backlog
+from streamtally.streaming.timed_groups import count_batch, read_timed_groups
 
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
 KT = pa.schema([("key", pa.string()), ("ts", pa.timestamp("us", tz="UTC"))])
@@ -48,20 +52,31 @@ def test_streaming_timed_groups_tolerate_disorder_and_restart(spark):
     assert got == [(10, 3), (74, 3), (138, 1), (300, 1)]
 
 
-def test_logged_timed_groups_take_any_lateness(spark):
-    # A row far older than everything before it, arriving after a restart.
-    batches = [_rows("a", [300, 10]), _rows("a", [137, 74]), _rows("b", [5]), _rows("a", [50, 73, 138, 100])]
-    folder = fresh_dir()
-    land_batches(batches[:3], KT, folder)
-    work = fresh_dir()
-    schema = _spark_schema(spark, folder)
-    await_backlog(streams.logged_timed_groups(spark, folder, schema, "key", "ts", work))
-    land_batches([batches[3]], KT, folder, first=9)
-    await_backlog(streams.logged_timed_groups(spark, folder, schema, "key", "ts", work))
-    got = sorted((r.key, int((r.opened_at.replace(tzinfo=timezone.utc) - T0).total_seconds()), r.n)
-                 for r in streams.timed_groups_of_log(spark, work).collect())
-    assert got == [("a", 10, 3), ("a", 74, 3), ("a", 138, 1), ("a", 300, 1), ("b", 5, 1)]
+def test_timed_counts_reach_every_sink_however_late_rows_come(spark):
+    work, rng = fresh_dir(), random.Random(8)
+    delivered: dict = {}
+
+    def remember(counts, batch_id):
+        delivered.update({(r.key, r.opened_at): r.n for r in counts.collect()})
+
+    sinks = [remember, lambda counts, batch_id: merge_batch(counts, work + "/table", batch_id)]
+    rows = [(rng.choice(["a", "b", None]), T0 + timedelta(seconds=rng.randrange(400), days=-3 * (k % 7 == 6))) for k in range(300)]
+    rows.append(("a", None))
+    # Rows of three days ago come in every batch; the second batch comes twice.
+    for batch_id, part in ((0, rows[:100]), (1, rows[100:180]), (1, rows[100:180]), (2, rows[180:])):
+        count_batch(spark.createDataFrame(part, "key string, ts timestamp"), batch_id, "ts", sinks, work + "/counts")
+    expected = {}
+    for key in ("a", "b", None):
+        times = [int(t.timestamp()) for k, t in rows if k == key and t is not None]
+        expected |= {(key, start): n for start, n in timed_group_count_sequential(times)}
+
+    def found(groups):
+        return {(k, int(t.timestamp())): n for (k, t), n in groups.items() if n}
 
+    assert found(delivered) == expected
+    assert found({(r.key, r.opened_at): r.n for r in read_timed_groups(spark, work + "/counts").collect()}) == expected
+    table = read_merged(spark, work + "/table", spark.read.parquet(work + "/table").drop("batch_id").schema, ["key", "opened_at"])
+    assert found({(r.key, r.opened_at): r.n for r in table.collect()}) == expected
 
 def _minute_counts(spark, batches, delay):
     folder = land_batches(batches, KT)
