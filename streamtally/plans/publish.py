@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.functions.json_codec import parse_variant
 from streamtally.functions.timekeys import day_key, hour_key, instant_micros, seconds_between
 from streamtally.functions.tsv import EVENT_FIELDS, event_field_columns, split_line
 from streamtally.operators.ranking import position_within
@@ -201,7 +202,7 @@ def payload_fidelity_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 def payload_matches_line(data: Column, line: Column) -> Column:
     """True when JSON ``data`` is exactly the object of ``line``'s present fields (never NULL)."""
     expected = F.to_json(F.parse_json(F.to_json(F.struct(*event_field_columns(split_line(line))))))
-    actual = F.to_json(F.try_parse_json(data))
+    actual = F.to_json(parse_variant(data))
     return F.coalesce(line.isNotNull() & (actual == expected), F.lit(False))
 
 
@@ -336,3 +337,25 @@ def publish_batches(accepted: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
 def batched_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accepted attempts per shard in ordered batches of at most 500."""
     return publish_batches(publish_log(spark, sf_dir).where(F.col("shard_id").isNotNull()))
+
+
+PUBLISH_RETRY_OUTCOMES_SQL = """
+SELECT file_name, line_no,
+       list(CASE WHEN sequence_number IS NOT NULL THEN 'accepted' WHEN error_code = 'ProvisionedThroughputExceeded' THEN 'throttled'
+                 WHEN error_code = 'Timeout' THEN 'timed_out' ELSE 'failed' END ORDER BY attempted_at, attempt_id) AS outcomes,
+       min(attempted_at) AS first_attempt_at, min(attempted_at) FILTER (WHERE sequence_number IS NOT NULL) AS accepted_at,
+       (epoch_us(min(attempted_at) FILTER (WHERE sequence_number IS NOT NULL)) - epoch_us(min(attempted_at))) / 1000000 AS seconds_to_acceptance
+FROM publish_log GROUP BY 1, 2
+"""
+
+
+def publish_retry_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per published line: how its attempts ended, in order, and the time from the first one to acceptance."""
+    accepted = F.col("sequence_number").isNotNull()
+    outcome = (F.when(accepted, "accepted").when(F.col("error_code") == "ProvisionedThroughputExceeded", "throttled")
+               .when(F.col("error_code") == "Timeout", "timed_out").otherwise("failed"))
+    lines = publish_log(spark, sf_dir).groupBy(*LINE_KEY).agg(
+        F.sort_array(F.collect_list(F.struct("attempted_at", "attempt_id", outcome.alias("outcome")))).alias("attempts"),
+        F.min("attempted_at").alias("first_attempt_at"), F.min(F.when(accepted, F.col("attempted_at"))).alias("accepted_at"))
+    return lines.select(*LINE_KEY, F.col("attempts.outcome").alias("outcomes"), "first_attempt_at", "accepted_at",
+                        seconds_between(F.col("accepted_at"), F.col("first_attempt_at")).alias("seconds_to_acceptance"))

@@ -8,11 +8,13 @@ ancestry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamtally.operators.routing import broadcast_if_small
-from streamtally.session import checkpoint_root
+from streamtally.functions.hashing import hex_to_decimal, routing_hash_hex
+from streamtally.operators.routing import broadcast_if_small, shard_ranges
+from streamtally.session import checkpoint_root, new_work_dir
+from streamtally.sinks.tables import write_table
 from streamtally.sources.tables import STREAM_RECORDS, STREAM_SHARDS, read_table
 
 SHARD_LINEAGE_SQL = """
@@ -119,3 +121,68 @@ def child_before_parent_reads(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (done.join(counted, ["stream_name", "shard_id"], "left")
             .select("stream_name", "shard_id", F.coalesce("reads", F.lit(0)).alias("reads"),
                     F.coalesce("early_reads", F.lit(0)).alias("early_reads"), "parents_done_at"))
+
+
+SHARD_SPLIT_PLAN_SQL = """
+WITH o AS (SELECT DISTINCT stream_name, shard_id, starting_hash_key::UHUGEINT AS a, ending_hash_key::UHUGEINT AS b
+           FROM stream_shards WHERE closed_at IS NULL),
+r AS (SELECT stream_name, shard_id, ('0x' || md5(min(partition_key)))::UHUGEINT AS h FROM stream_records
+      GROUP BY stream_name, shard_id, sequence_number),
+k AS (SELECT o.stream_name, o.shard_id, h, count(*) AS c FROM r JOIN o USING (stream_name, shard_id) WHERE h BETWEEN a AND b GROUP BY ALL),
+w AS (SELECT *, (sum(c) OVER p - c)::BIGINT AS lower_records, (sum(c) OVER (PARTITION BY stream_name, shard_id))::BIGINT AS total
+      FROM k WINDOW p AS (PARTITION BY stream_name, shard_id ORDER BY h)),
+best AS (SELECT * FROM w WHERE lower_records > 0
+         QUALIFY row_number() OVER (PARTITION BY stream_name, shard_id ORDER BY greatest(lower_records, total - lower_records), h) = 1)
+SELECT o.stream_name, o.shard_id, coalesce((SELECT sum(c) FROM k WHERE k.stream_name = o.stream_name AND k.shard_id = o.shard_id), 0)::BIGINT AS records,
+       best.h::VARCHAR AS split_hash_key, best.lower_records, total - best.lower_records AS upper_records
+FROM o LEFT JOIN best USING (stream_name, shard_id)
+"""
+
+SHARD = ["stream_name", "shard_id"]
+HASH_DIGITS = 32
+PREFIX_STEP = 4  # hex digits: at most 65,536 prefixes of a shard are put in order at once
+
+
+def split_plan(records: DataFrame, shards: DataFrame) -> DataFrame:
+    """For each open shard, the hash key at which a split leaves the most even load.
+
+    ``records`` has a row per record: stream_name, shard_id, partition_key.
+    The median record's hash is found digit by digit: the records of each
+    prefix are counted, and only the prefix in which half of the records is
+    reached goes on.  So no task puts all keys of a busy shard in order.
+    """
+    open_shards = shard_ranges(shards.where("closed_at IS NULL")).select(*SHARD, "start_hex", "end_hex").distinct()
+    keys = records.groupBy(*SHARD, routing_hash_hex(F.col("partition_key")).alias("hash")).agg(F.count(F.lit(1)).alias("n"))
+    keys = keys.join(open_shards, SHARD).where("hash BETWEEN start_hex AND end_hex").select(*SHARD, "hash", "n")
+    path = new_work_dir(records.sparkSession, "split-plan") + "/keys"
+    write_table(keys, path)
+    keys = records.sparkSession.read.schema(keys.schema).parquet(path)
+
+    totals = keys.groupBy(*SHARD).agg(F.sum("n").alias("records"))
+    middle = totals.select(*SHARD, "records", F.lit("").alias("prefix"), F.lit(0).cast("long").alias("before"))
+    in_order = Window.partitionBy(*SHARD).orderBy("next").rowsBetween(Window.unboundedPreceding, -1)
+    for digits in range(PREFIX_STEP, HASH_DIGITS + 1, PREFIX_STEP):
+        inside = keys.join(middle, SHARD).where(F.col("hash").startswith(F.col("prefix")))
+        counts = inside.groupBy(*SHARD, "records", "before", F.substring("hash", 1, digits).alias("next")).agg(F.sum("n").alias("n"))
+        below = counts.withColumn("before", F.col("before") + F.coalesce(F.sum("n").over(in_order), F.lit(0)))
+        middle = below.where("2 * before <= records AND records < 2 * (before + n)").select(
+            *SHARD, "records", F.col("next").alias("prefix"), "before", "n")
+        middle = middle if digits == HASH_DIGITS else middle.drop("n")
+    # The split is at the median record's key or at the next one.
+    after = keys.join(middle.select(*SHARD, "prefix"), SHARD).where("hash > prefix").groupBy(*SHARD).agg(F.min("hash").alias("after"))
+    halves = middle.join(after, SHARD, "left")
+    own = F.when(F.col("before") > 0, F.struct((F.col("records") - F.col("before")).alias("larger"), F.col("prefix").alias("hash"),
+                                               F.col("before").alias("lower")))
+    following = F.when(F.col("after").isNotNull(), F.struct((F.col("before") + F.col("n")).alias("larger"), F.col("after").alias("hash"),
+                                                            (F.col("before") + F.col("n")).alias("lower")))
+    chosen = halves.select(*SHARD, F.array_min(F.array_compact(F.array(own, following))).alias("split"))
+    return open_shards.select(*SHARD).join(totals, SHARD, "left").join(chosen, SHARD, "left").select(
+        *SHARD, F.coalesce("records", F.lit(0)).alias("records"), hex_to_decimal(F.col("split.hash")).alias("split_hash_key"),
+        F.col("split.lower").alias("lower_records"), (F.col("records") - F.col("split.lower")).alias("upper_records"))
+
+
+def shard_split_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where to split each open shard, by the records that it has received."""
+    records = read_table(spark, sf_dir, STREAM_RECORDS).groupBy("stream_name", "shard_id", "sequence_number").agg(
+        F.min("partition_key").alias("partition_key"))
+    return split_plan(records, read_table(spark, sf_dir, STREAM_SHARDS))

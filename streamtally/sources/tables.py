@@ -15,6 +15,7 @@ NEWS_LINES = "news_lines"
 PUBLISH_LOG = "publish_log"
 STREAM_RECORDS = "stream_records"
 STREAM_SHARDS = "stream_shards"
+CONSUMER_READS = "consumer_reads"
 COUNTER_TICKS = "counter_ticks"
 EVENTS = "events"
 

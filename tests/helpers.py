@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["news_lines", "publish_log", "stream_records", "stream_shards", "counter_ticks", "events"]
+TABLES = ["news_lines", "publish_log", "stream_records", "stream_shards", "counter_ticks", "events", "consumer_reads"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
