@@ -28,7 +28,7 @@ from streamtally.operators.timed_groups import timed_group_count
 from streamtally.operators.validation import record_problems
 from streamtally.session import new_work_dir
 from streamtally.sinks.console import console_sink
-from streamtally.sinks.tables import read_stored, write_table
+from streamtally.sinks.tables import merge_batch, read_merged, read_stored, write_table
 from streamtally.sources.tables import STREAM_RECORDS, STREAM_SHARDS, read_table as read_source
 
 RECORD_KEY = ["stream_name", "shard_id", "sequence_number"]
@@ -539,14 +539,18 @@ def acceptance_minute_counts(records: DataFrame) -> DataFrame:
                   minute_key(records, "arrived_at").alias("minute_key"))
 
 
-def write_minute_counts(counts: DataFrame, path: str) -> None:
-    """Store minute counts partitioned by day; rewriting replaces the days written."""
-    (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+def write_minute_counts(counts: DataFrame, path: str, batch_id: int) -> None:
+    """Store a batch's minute counts by day; writing the batch again replaces its own counts and no others."""
+    merge_batch(counts, path, batch_id, ["day"])
+
+
+def read_minute_count_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored counts, summed over all batches."""
+    return read_merged(spark, path, RESULT_SCHEMA, ["day", "minute_key"], how="add", value_cols=["n"]).select("day", "minute_key", "n")
 
 
 def result_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per-minute counts stored by day and read back with an explicit schema."""
+    """Per-minute counts stored by day and read back."""
     path = new_work_dir(spark, "result_sink")
-    write_minute_counts(acceptance_minute_counts(stream_records(spark, sf_dir)), path)
-    return read_stored(spark, path, RESULT_SCHEMA).select("day", "minute_key", "n")
+    write_minute_counts(acceptance_minute_counts(stream_records(spark, sf_dir)), path, batch_id=0)
+    return read_minute_count_table(spark, path)

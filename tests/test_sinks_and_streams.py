@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from landing import fresh_dir
 from stream_service import FolderStream, shard_dicts
+from streamtally.plans import records
 from streamtally.sinks.callback import JsonLinesRecorder, callback_sink
 from streamtally.sinks.console import format_row
 from streamtally.sinks.keyed_stream import (StreamNotReady, publish_keyed, route_events, wait_until_active)
@@ -215,16 +216,14 @@ def test_shard_minute_counts_count_every_published_record_once(spark):
     assert per_shard == {"shardId-0": 4, "shardId-1": 3, "shardId-2": 5}
 
 
-def test_rewriting_minute_counts_replaces_their_days(spark, tiny_dir):
-    from streamtally.plans import records
-    from streamtally.sinks.tables import read_stored
+def test_minute_counts_of_one_day_add_up_over_batches(spark, tiny_dir):
     path = fresh_dir() + "/counts"
-    counts = records.acceptance_minute_counts(records.stream_records(spark, tiny_dir))
-    records.write_minute_counts(counts, path)
-    records.write_minute_counts(counts, path)  # the same batch written again
-    once = sorted(map(tuple, counts.select("day", "minute_key", "n").collect()))
-    stored = sorted(map(tuple, read_stored(spark, path, records.RESULT_SCHEMA).select("day", "minute_key", "n").collect()))
-    assert stored == once
+    read = records.stream_records(spark, tiny_dir)
+    parts = [records.acceptance_minute_counts(read.where(f"crc32(sequence_number) % 2 = {k}")) for k in (0, 1)]
+    for batch_id, part in ((0, parts[0]), (1, parts[1]), (1, parts[1])):  # the second batch is written twice
+        records.write_minute_counts(part, path, batch_id)
+    stored = sorted(map(tuple, records.read_minute_count_table(spark, path).collect()))
+    assert stored == sorted(map(tuple, records.acceptance_minute_counts(read).select("day", "minute_key", "n").collect()))
     assert all(isinstance(day, str) for day, _, _ in stored)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import time
 
 from landing import fresh_dir
@@ -80,3 +81,23 @@ def test_landing_listing_round_trip(spark, tiny_dir):
     got = read_event_files(spark, root, root=root).toPandas()
     want = sorted(zip(listing["file_name"], listing["line_no"], listing["line"]))
     assert sorted(zip(got["file_name"], got["line_no"], got["line"])) == want
+
+
+def test_a_file_of_several_splits_keeps_its_line_numbers_and_ends(spark):
+    root = fresh_dir()
+    texts = {"a.tsv": "".join(f"{k}\t{'é' * (k % 50)}\r\n" for k in range(3000)), "b.tsv": "\n" * 700 + "end",
+             "c.tsv": "\ufeffx\ny\n", "d.tsv": "\ufeffx\ny", "e.tsv": ""}
+    for name, text in texts.items():
+        with open(os.path.join(root, name), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k in before:
+            spark.conf.set(k, "4000")
+        lines = read_event_files(spark, root, root=root)
+        assert lines.rdd.getNumPartitions() > 20
+        got = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == sorted((n, k, line) for n, t in texts.items() for k, line in enumerate(re.findall(r"[^\n]*\n|[^\n]+", t), 1))
