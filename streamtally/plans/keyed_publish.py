@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.hashing import synthetic_payload
 from streamtally.functions.json_codec import encode_json
 from streamtally.functions.tsv import EVENT_FIELDS, parse_events
-from streamtally.sinks.keyed_stream import publish_keyed, route_events, split_by_key, wait_until_active
+from streamtally.sinks.keyed_stream import publish_keyed, publish_with_log, route_events, split_by_key, wait_until_active
 from streamtally.sources.keyed_stream import StreamServiceError
 
 NEWS_STREAM = "news-events"
@@ -40,6 +41,30 @@ def publish_counter_events(ticks: DataFrame, shards: DataFrame, client_factory:
     return routed
 
 
+def republish_undelivered(lines: DataFrame, attempts: DataFrame, records: DataFrame, shards: DataFrame, client_factory: Callable,
+                          batch_id: int, log_path: str) -> DataFrame:
+    """Publish each line that never reached the news stream again, to the shard now open for its Target.
+
+    ``attempts`` is the log of publish calls and ``records`` holds what
+    consumers have read.  Lines without a Target stay out.  The calls of this
+    job are logged below ``log_path``, and lines that one of its runs has
+    delivered are left out by the next; ``batch_id`` grows from run to run.
+    Returns this run's log: file_name, line_no, partition_key, shard_id,
+    sequence_number, error.
+    """
+    line, record = ["file_name", "line_no"], ["stream_name", "shard_id", "sequence_number"]
+    reached = attempts.join(records.select(*record), record, "left_semi").select(*line)
+    try:
+        own = lines.sparkSession.read.parquet(log_path).where((F.col("batch_id") < batch_id) & F.col("sequence_number").isNotNull())
+        reached = reached.unionByName(own.select(*line))
+    except AnalysisException:  # the first run
+        pass
+    events = parse_events(lines.dropDuplicates(line).join(reached, line, "left_anti"), keep=line)
+    accepted, _ = split_by_key(events, F.col("Target"))
+    routed = route_events(accepted, F.col("Target"), encode_json(EVENT_FIELDS), NEWS_STREAM, shards)
+    return publish_with_log(routed, client_factory, NEWS_STREAM, batch_id, line, f"{log_path}/batch_id={batch_id}")
+
+
 def readiness(client: object, stream: str, timeout_s: float = 60.0) -> tuple[bool, int, str | None]:
     """Whether publishing to ``stream`` may start, the status calls that took, and otherwise the reason."""
     try:

@@ -25,8 +25,9 @@ The client that the user's factory makes has two calls for this:
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,3 +127,39 @@ def publish_keyed(routed: DataFrame, client_factory: Callable, stream: str, batc
     if order:
         rows = rows.sortWithinPartitions(*order)
     rows.foreachPartition(_publisher(client_factory, stream, batch_id, max_batch))
+
+
+def publish_with_log(routed: DataFrame, client_factory: Callable, stream: str, batch_id: int, keep: list[str],
+                     path: str, max_batch: int = MAX_BATCH) -> DataFrame:
+    """Publish routed events and log every record's call with its outcome, instead of failing at the first error.
+
+    The log, written to ``path`` and returned, has the columns ``keep`` of each
+    event, partition_key, shard_id, sequence_number (NULL if the call failed)
+    and error (NULL if it did not).  ``batch_id`` is as in :func:`publish_keyed`.
+    """
+    wait_until_active(client_factory(), stream)
+    ship_package(routed.sparkSession)
+    rows = routed.select(*keep, "partition_key", "shard_id", "value")
+    schema = rows.drop("value").schema.add("sequence_number", "string").add("error", "string")
+
+    def publish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        client, task, chunk = client_factory(), TaskContext.get().partitionId(), 0
+        for batch in batches:
+            for shard, events in batch.groupby("shard_id", dropna=False, sort=True):
+                for at in range(0, len(events), max_batch):
+                    part = events.iloc[at:at + max_batch]
+                    records = [{"partition_key": k, "data": v} for k, v in zip(part["partition_key"], part["value"])]
+                    numbers, error = None, None
+                    if shard is None or shard != shard:
+                        error = "no open shard holds the key"
+                    else:
+                        try:
+                            numbers = client.put_records(stream, shard, records, batch_id, task, chunk)
+                        except Exception as e:  # any failure of the user's client is an outcome to log
+                            error = str(e)
+                        chunk += 1
+                    yield part.drop(columns="value").assign(sequence_number=numbers, error=error)
+
+    # Sorted by the event's own columns, so that a task that runs again makes the same calls.
+    rows.sortWithinPartitions(*keep).mapInPandas(publish, schema).write.mode("overwrite").parquet(path)
+    return routed.sparkSession.read.schema(schema).parquet(path)
