@@ -5,13 +5,16 @@ template lies whole in a window not much longer than itself.  MinHash bands of
 one value each then retrieve the templates a window may hold: at the least
 similarity such a window can have, a template is missed with a chance of about
 ``MISSED``.  The exact share of the template's shingles decides.
+
+Related licences share most of their words.  Where two of them claim the same
+words, the shingles that only one of them has tell which it is.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,7 @@ from streamtally.llm.words import ALPHANUMERIC, hash_words, shingles, slices
 SHINGLE_WORDS = 3
 CONTAINED = 0.8
 MISSED = 1e-4
+FLAGS = 1 << 14
 
 
 class TemplateIndex:
@@ -43,8 +47,17 @@ class TemplateIndex:
         # Least similarity: CONTAINED of half a window's shingle count plus one, in a full window.
         least = CONTAINED / (3 + 1 - CONTAINED)
         self.bands = math.ceil(math.log(MISSED) / math.log(1 - least))
-        self.minima = np.array([[((own + SHIFTS[k]) * MULTIPLIERS[k]).min() if len(own) else 0 for own in self.sets]
-                                for k in range(self.bands)], np.uint64)
+        # For each band and size of window: the templates of each minimum, and flags of the minima's last bits.
+        self.minima: list[dict[int, dict[int, list[int]]]] = []
+        self.flags: list[dict[int, np.ndarray]] = []
+        for k in range(self.bands):
+            self.minima.append({level: {} for level in self.levels})
+            self.flags.append({level: np.zeros(FLAGS, bool) for level in self.levels})
+            for level, numbers in self.levels.items():
+                for number in numbers:
+                    least_value = int(((self.sets[number] + SHIFTS[k]) * MULTIPLIERS[k]).min())
+                    self.minima[k][level].setdefault(least_value, []).append(number)
+                    self.flags[k][level][least_value % FLAGS] = True
 
     def candidates(self, hashes: np.ndarray) -> set[tuple[int, int, int]]:
         """(template, first shingle, last shingle + 1) of windows that share a band with a template."""
@@ -54,13 +67,12 @@ class TemplateIndex:
             for level in range(max(self.levels, default=-1) + 1):
                 if level:  # minima of runs of 2 ** level shingles
                     values = np.minimum(values[::2], np.append(values[1::2], values[-1:])[:len(values[::2])])
-                own = self.levels.get(level)
-                if own and len(values):
+                if level in self.levels and len(values):
                     windows = np.minimum(np.minimum(values, np.append(values[1:], values[-1:])), np.append(values[2:], values[-2:])[:len(values)])
-                    wanted = self.minima[k, own]
-                    for at in np.flatnonzero(np.isin(windows, wanted)).tolist():
+                    places = np.flatnonzero(self.flags[k][level][(windows % np.uint64(FLAGS)).astype(np.int64)])
+                    for at, value in zip(places.tolist(), windows[places].tolist()):
                         found.update((number, at << level, min(at + 3 << level, len(hashes)))
-                                     for number, value in zip(own, wanted) if value == windows[at])
+                                     for number in self.minima[k][level].get(value, ()))
         return found
 
 
@@ -72,8 +84,9 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = LICE
     digits, in any case.  Returns doc_id, license, first_word and last_word
     (from 0), and contained: the share of the template's three-word shingles
     found there, at least 0.8.  Overlapping finds of one licence are one
-    row; of several licences, those with the largest share count.  Null and empty texts have no rows; repeated documents each have
-    their own.
+    row.  Of several licences that claim the same words, one goes if most of
+    what it doesn't share with another is missing.  Null and empty texts have
+    no rows; repeated documents each have their own.
     """
     index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates))
 
@@ -94,28 +107,51 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = LICE
                        "doc_id long, license string, first_word int, last_word int, contained double")
 
 
+class _Find(NamedTuple):
+    text: int
+    number: int  # of the template
+    places: np.ndarray  # of its shingles
+    hashes: np.ndarray
+    share: float
+
+
 def _statements(index: TemplateIndex, hashes: np.ndarray, bounds: np.ndarray) -> list[tuple[int, str, int, int, float]]:
     """(text, license, first and last matching shingle, share of the template) of the verified candidates."""
-    found = []
+    found: dict[int, list[_Find]] = {}
     for number, start, end in index.candidates(hashes):
         wanted = index.sets[number]
         places = start + np.flatnonzero(np.isin(hashes[start:end], wanted))
         owners = np.searchsorted(bounds, places, "right") - 1  # a window may reach into the next text
         for owner in np.unique(owners).tolist():
             own = places[owners == owner]
-            share = len(np.unique(hashes[own])) / len(wanted)
-            if share >= CONTAINED:
-                found.append((owner, index.names[number], int(own[0]), int(own[-1]), share))
-    best: dict[int, list[tuple[int, str, int, int, float]]] = {}
-    for row in sorted(found, key=lambda x: -x[4]):  # a version's text nearly holds another's: the fuller one wins its place
-        own = best.setdefault(row[0], [])
-        if not any(x[1] != row[1] and x[4] > row[4] and x[2] <= row[3] and row[2] <= x[3] for x in own):
-            own.append(row)
+            held = np.unique(hashes[own])
+            if len(held) >= CONTAINED * len(wanted):
+                found.setdefault(owner, []).append(_Find(owner, number, own, held, len(held) / len(wanted)))
+    rows = []
+    for finds in found.values():
+        kept: list[_Find] = []
+        for find in sorted(finds, key=lambda x: (-x.share, x.number, int(x.places[0]))):
+            if not any(_yields(index, find, other) for other in kept):
+                kept = [other for other in kept if not _yields(index, other, find)] + [find]
+        rows += [(x.text, index.names[x.number], int(x.places[0]), int(x.places[-1]), x.share) for x in kept]
     merged: list[tuple[int, str, int, int, float]] = []
-    for row in sorted(chain.from_iterable(best.values())):
+    for row in sorted(rows):
         last = merged[-1] if merged else None
         if last and last[:2] == row[:2] and row[2] <= last[3]:
             merged[-1] = (*last[:3], max(last[3], row[3]), max(last[4], row[4]))
         else:
             merged.append(row)
     return merged
+
+
+def _yields(index: TemplateIndex, find: _Find, other: _Find) -> bool:
+    """Whether the words that both claim belong to ``other``, a statement of another licence."""
+    if index.names[find.number] == index.names[other.number] or not np.isin(find.places, other.places).any():
+        return False
+
+    def telling(x: _Find, y: _Find) -> float:
+        only = np.setdiff1d(index.sets[x.number], index.sets[y.number])
+        return float(np.isin(only, x.hashes).mean()) if len(only) else 0.0
+
+    own = telling(find, other)
+    return own < 0.5 and (own, find.share) < (telling(other, find), other.share)

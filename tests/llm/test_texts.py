@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 
 import numpy as np
@@ -19,7 +20,7 @@ from streamtally.llm.license_templates import LICENSE_TEMPLATES
 from streamtally.llm.quality import abusive_words, accepted_documents, learn_quality, score_quality
 from streamtally.llm.token_shards import BLOCKS, Block, Encoder, read_token_index, write_token_shards
 
-from .texts import ODD_TEXTS, sentence
+from .texts import ODD_TEXTS, changed, sentence
 
 
 def table(spark, texts):
@@ -35,6 +36,56 @@ def test_licences_are_found_in_any_surroundings(spark):
     assert scan_licenses(table(spark, texts).limit(0)).count() == 0
 
 
+GNU_NOTICE = ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+              "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+BSD = """Copyright (c) 2020, Example Ltd. Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+RELATED_LICENSES = [
+    ("LGPL-2.1", GNU_NOTICE.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", GNU_NOTICE.format("Lesser General Public License", "3")),
+    ("AGPL-3.0", GNU_NOTICE.format("Affero General Public License", "3")),
+    ("GPL-2.0", GNU_NOTICE.format("General Public License", "2")),
+    ("GPL-2.0", "This file is under the GNU General Public License version 2."),
+    ("LGPL-2.1", "Under the GNU Lesser General Public License, version 2.1, see below"),
+    ("BSD-2-Clause", BSD + 'THIS SOFTWARE IS PROVIDED "AS IS"'),
+    ("BSD-3-Clause", BSD + """3. Neither the name of Example Ltd. nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission. THIS SOFTWARE IS PROVIDED "AS IS\""""),
+    ("CC-BY-NC-SA-4.0", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-3.0", "This work is licensed under the Creative Commons Attribution 3.0 Unported License."),
+    ("CC-BY-NC-4.0", "see https://creativecommons.org/licenses/by-nc/4.0/"),
+    ("0BSD", ISC + '. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES'),
+    ("ISC", ISC + ', provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS"'),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE"),
+    ("GPL-3.0", "https://www.gnu.org/licenses/gpl-3.0.html"),
+]
+
+
+def test_related_licences_are_told_apart(spark):
+    texts = [f"{sentence(k, 9)} {text} {sentence(-k, 9)}" for k, (_, text) in enumerate(RELATED_LICENSES)]
+    both = f"{RELATED_LICENSES[1][1]} Parts are under these terms: {RELATED_LICENSES[7][1]}"
+    found = {(r.doc_id, r.license) for r in scan_licenses(table(spark, [*texts, both, both])).collect()}
+    twice = {(len(texts) + k, name) for k in range(2) for name in ("LGPL-3.0", "BSD-3-Clause")}
+    assert found == {(k, name) for k, (name, _) in enumerate(RELATED_LICENSES)} | twice
+
+
+def test_licence_retrieval_equals_brute_force(spark):
+    def runs(text):
+        words = re.findall("[0-9a-z\x80-\U0010ffff]+", text.lower())
+        return {tuple(words[k:k + 3]) for k in range(len(words) - 2)}
+
+    templates = tuple((f"own-{k}", sentence(500 + k, 4 + 9 * k)) for k in range(12))
+    texts = [f"{sentence(k, 30)} {changed(text, k + 50 * j, share)} {sentence(-k, 30)}"
+             for j, share in enumerate((0.0, 0.02, 0.05, 0.1)) for k, (_, text) in enumerate(templates)]
+    expected = {(k, name) for k, text in enumerate(texts) for name, own in templates if len(runs(own) & runs(text)) >= 0.8 * len(runs(own))}
+    assert len(expected) < len(texts)
+    assert {(r.doc_id, r.license) for r in scan_licenses(table(spark, texts), templates).collect()} == expected
+
+
 def test_automaton_reads_exactly_the_substrings():
     text = b"abcbcabbacbc"
     moves = suffix_automaton(np.frombuffer(text, np.uint8))
