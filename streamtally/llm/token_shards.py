@@ -34,7 +34,7 @@ SLOTS = 1 << 18
 PIECE_SLOTS = 1 << 21
 MOST_PIECES = 2_000_000
 BLOCKS = ("shard int, block int, ids_before long, doc_ids array<long>, symbol_ends array<int>, id_ends array<int>, "
-          "first_rule int, left_parts binary, right_parts binary, symbols binary")
+          "first_rule int, left_parts binary, right_parts binary, rule_lengths binary, symbols binary")
 
 
 def _kind(*ranges: tuple[int, int]) -> np.ndarray:
@@ -182,27 +182,29 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return symbols, symbol_ends, np.concatenate(left), np.concatenate(right), first
 
 
+def expansion_lengths(left: np.ndarray, right: np.ndarray, first: int) -> np.ndarray:
+    """The number of ids that each rule stands for."""
+    sizes = np.ones(first + len(left), np.int64)
+    sizes[first:] = 0
+    todo = np.arange(len(left))
+    while len(todo):  # rules only use earlier rounds' symbols
+        a, b = sizes[left[todo]], sizes[right[todo]]
+        sizes[first + todo] = np.where((a > 0) & (b > 0), a + b, 0)
+        todo = todo[sizes[first + todo] == 0]
+    return sizes[first:]
+
+
 class Block:
     """Reader of one stored block."""
 
     def __init__(self, row: dict):
         self.first = row["first_rule"]
-        self.left, self.right, self.symbols = (
-            np.frombuffer(row[k], "<u4").astype(np.int64) for k in ("left_parts", "right_parts", "symbols"))
+        self.left, self.right, self.lengths, self.symbols = (
+            np.frombuffer(row[k], "<u4").astype(np.int64) for k in ("left_parts", "right_parts", "rule_lengths", "symbols"))
         self.doc_ids = row["doc_ids"]
         self.symbol_ends = np.concatenate(([0], row["symbol_ends"])).astype(np.int64)
         self.id_ends = np.concatenate(([0], row["id_ends"])).astype(np.int64)
 
-    def lengths(self) -> np.ndarray:
-        """The number of ids that each symbol stands for."""
-        sizes = np.ones(self.first + len(self.left), np.int64)
-        todo = np.arange(len(self.left))
-        sizes[self.first:] = 0
-        while len(todo):  # rules only use earlier rounds' symbols
-            sizes[self.first + todo] = np.where((a := sizes[self.left[todo]]) * (b := sizes[self.right[todo]]) > 0, a + b, 0)
-            todo = todo[sizes[self.first + todo] == 0]
-        return sizes
-
     def expand(self, symbols: np.ndarray) -> np.ndarray:
         while (rule := symbols >= self.first).any():
             place = np.cumsum(rule + 1) - rule - 1
@@ -215,7 +217,10 @@ class Block:
     def read(self, document: int, start: int = 0, stop: int | None = None) -> np.ndarray:
         """Ids ``start`` to ``stop`` of the block's document of that number, end id included."""
         own = self.symbols[self.symbol_ends[document]:self.symbol_ends[document + 1]]
-        ends = np.cumsum(self.lengths()[own]) if len(own) else np.zeros(0, np.int64)
+        rule = own >= self.first
+        sizes = np.ones(len(own), np.int64)
+        sizes[rule] = self.lengths[own[rule] - self.first]
+        ends = np.cumsum(sizes)
         size = int(ends[-1]) if len(ends) else 0
         stop = size + 1 if stop is None else min(stop, size + 1)
         low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, min(stop, size), "left") + 1
@@ -262,6 +267,7 @@ def _block(shard: int, number: int, ids_before: int, parts: list[tuple[list[int]
     row = {"shard": shard, "block": number, "ids_before": ids_before, "doc_ids": [x for docs, _, _ in parts for x in docs],
            "symbol_ends": symbol_ends.tolist(), "id_ends": ends.tolist(), "first_rule": first,
            "left_parts": left.astype("<u4").tobytes(), "right_parts": right.astype("<u4").tobytes(),
+           "rule_lengths": expansion_lengths(left.astype(np.int64), right.astype(np.int64), first).astype("<u4").tobytes(),
            "symbols": symbols.astype("<u4").tobytes()}
     types = {"shard": pa.int32(), "block": pa.int32(), "ids_before": pa.int64(), "doc_ids": pa.list_(pa.int64()), "symbol_ends": pa.list_(pa.int32()),
              "id_ends": pa.list_(pa.int32()), "first_rule": pa.int32()}
