@@ -80,8 +80,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 50) ->
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored.  Returns doc_id, item_id, windows
-    (shared with the item), item_windows, and reworded: whether values differ
-    from the item's.  An item of fewer than five words is found only in a
+    (shared with the item), item_windows, and reworded: false if one place
+    holds all windows of the item with its own values.  An item of fewer than five words is found only in a
     document that has no other words.  Null and empty texts, and rows without
     an id, hold and match nothing; rows of one doc_id are one document.
     """
@@ -95,16 +95,18 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 50) ->
     totals = items.groupBy("item_id").agg(F.countDistinct("place").alias("item_windows"))
     matches = found.join(items.select("item_id", "window", F.col("place").alias("item_place"), F.col("values").alias("item_values")), "window")
     # A copy of an item has all its windows at one distance from the item's own places.
+    own = F.col("item_values") == F.col("values")
     lines = matches.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("distance")).agg(
-        F.collect_set("item_place").alias("places"),
+        F.collect_set("item_place").alias("places"), F.collect_set(F.when(own, F.col("item_place"))).alias("unchanged"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_values", "values")))).alias("pairs"))
     originals = F.array_distinct(F.transform("pairs", lambda p: p["item_values"]))
     consistent = lines.where(F.size(originals) == F.size("pairs"))
     return (consistent.groupBy("doc_id", "item_id").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("windows"),
-        F.max(F.exists("pairs", lambda p: p["item_values"] != p["values"])).alias("reworded"))
+        F.max(F.size("unchanged")).alias("unchanged"))
         .join(totals, "item_id").where(F.col("windows") * 100 >= F.col("item_windows") * percent)
-        .select("doc_id", "item_id", "windows", F.col("item_windows").cast("int"), "reworded"))
+        .select("doc_id", "item_id", "windows", F.col("item_windows").cast("int"),
+                (F.col("unchanged") < F.col("item_windows")).alias("reworded")))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 50) -> DataFrame:

@@ -164,6 +164,10 @@ def test_benchmark_items_with_other_values(spark):
     found = {r.doc_id: (r.item_id, r.windows, r.item_windows, r.reworded) for r in benchmark_leaks(docs, items).collect()}
     assert set(found) == {0, 1} and found[0] == (7, 19, 19, False) and found[1][3]
     assert without_leaks(docs, items).count() == 2 + len(ODD_TEXTS)
+    start = "Miller keeps bees in the old garden behind the mill. Jones buys the honey every autumn for his shop."
+    texts = [start, start.replace("Jones", "Baker"), f"{start.replace('Jones', 'Baker')} {start}"]
+    found = benchmark_leaks(table(spark, texts * 2), spark.createDataFrame([(1, start)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.reworded for r in found} == {0: False, 1: True, 2: False, 3: False, 4: True, 5: False}
     assert benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
@@ -201,6 +205,7 @@ def test_tokens_round_trip(spark, tmp_path, tokenizer_file):
         start += len(own)
     for row in spark.read.schema(BLOCKS).parquet(path).collect():
         block = Block(row.asDict())
+        assert [len(block.expand(np.array([block.first + k]))) for k in range(len(block.left))] == block.lengths.tolist()
         for k, doc_id in enumerate(row.doc_ids):
             own = expected[doc_id]
             assert block.read(k).tolist() == own
