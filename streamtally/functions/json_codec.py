@@ -11,7 +11,7 @@ type-checked before it is read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.tsv import EVENT_FIELDS
@@ -29,7 +29,10 @@ def parse_variant(text: Column) -> Column:
 
     The JSON parser stops after the first value, so the text is parsed as the
     first element of an array that must end with a marker right after it.
+    Of a name that an object repeats, the last value counts; Spark rejects
+    such objects unless the session allows them, so this allows them there.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", True)
     whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end~"]')))
     ends = F.try_variant_get(whole, "$[1]", "string") == "~end~"
     alone = F.variant_get(whole, "$[2]", "variant").isNull()

@@ -163,3 +163,12 @@ def test_payload_decoding_in_steps_equals_column_decoding(spark):
     columns = sorted(map(tuple, df.select("data", parse_variant(F.col("data")).alias("_v"))
                          .select("data", *decode_event_columns(F.col("_v"))).collect()), key=str)
     assert stepped == columns
+
+
+def test_a_repeated_name_is_valid_in_a_plain_session(spark):
+    from streamtally.functions.json_codec import decode_payloads
+
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    df = spark.createDataFrame([('{"data": "a", "id": 1, "data": "b"}',), ('{"id": 2} more',)], "data string")
+    found = decode_payloads(df, "data", []).select("id", "payload", "corrupt").collect()
+    assert [tuple(row) for row in found] == [(1, "b", False), (None, None, True)]

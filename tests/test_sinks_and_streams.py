@@ -5,6 +5,9 @@ from __future__ import annotations
 import glob
 import json
 import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +55,22 @@ def test_console_lines_keep_values_whole():
     assert json.loads(format_row(Row(a=long, b=None))) == {"a": long, "b": None}
 
 
+PRINT_ROWS = """
+from streamtally.session import build_session
+from streamtally.sinks.console import console_sink
+spark = build_session("local[2]")
+console_sink(spark.range(40).selectExpr("id", "repeat('x', 300) AS text").repartition(4))
+spark.stop()
+"""
+
+
+def test_console_prints_every_row_in_full():
+    done = subprocess.run([sys.executable, "-c", PRINT_ROWS], cwd=Path(__file__).parent.parent, capture_output=True, text=True, timeout=120)
+    printed = [json.loads(line) for line in (done.stdout + done.stderr).splitlines() if line.startswith('{"id"')]
+    assert sorted(row["id"] for row in printed) == list(range(40))
+    assert {row["text"] for row in printed} == {"x" * 300}
+
+
 class ScriptedClient:
     """A stand-in service whose status answers follow a script (made up for the test)."""
 
