@@ -43,5 +43,6 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.
         for batch in batches:
             if batch.num_rows:
                 yield from function(batch)
+        pa.default_memory_pool().release_unused()  # the worker lives on beside those of later stages
 
     return df.mapInArrow(run, schema)

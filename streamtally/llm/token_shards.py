@@ -33,6 +33,7 @@ LEAST_GAIN = 0.04
 SLOTS = 1 << 18
 PIECE_SLOTS = 1 << 21
 MOST_PIECES = 2_000_000
+PIECES_AT_ONCE = 2048
 BLOCKS = ("shard int, block int, ids_before long, doc_ids array<long>, symbol_ends array<int>, id_ends array<int>, "
           "first_rule int, left_parts binary, right_parts binary, rule_lengths binary, symbols binary")
 
@@ -83,7 +84,9 @@ class Encoder:
         if len(missing):
             new, first, place = np.unique(hashes[missing], return_index=True, return_inverse=True)
             pieces = [data[a:b].tobytes().decode() for a, b in zip(starts[missing[first]].tolist(), ends[missing[first]].tolist())]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            # The tokenizer's results hold far more than ids, so only few of them exist at a time.
+            found = [x.ids for at in range(0, len(pieces), PIECES_AT_ONCE)
+                     for x in self.tokenizer.encode_batch_fast(pieces[at:at + PIECES_AT_ONCE], add_special_tokens=False)]
             number = np.arange(len(new), dtype=np.int32) + len(self.starts) - 1
             numbers[missing] = number[place]
             into = (new % np.uint64(PIECE_SLOTS)).astype(np.int64)
