@@ -20,18 +20,26 @@ def test_search_equals_brute_force(spark):
     vectors += [(60, [0.0, 0.0, 1.0]), (61, vectors[5][1]), (61, vectors[5][1])]
     odd = [(70, None), (71, [1.0, None]), (72, [float("nan")]), (73, [float("inf")]), (None, [1.0])]
     fixed = fixed_point(spark.createDataFrame(vectors + odd, "vec_id long, embedding array<float>"))
-    ints = {r.vec_id: r.weights for r in fixed.collect()}
-    assert set(ints) == set(range(62)) and ints[60] == [0, 0, 1024]
+    rows = fixed.collect()
+    ints = {r.vec_id: r.weights for r in rows}
+    assert sorted(r.vec_id for r in rows) == [*range(62), 61] and ints[60] == [0, 0, 1024]
     found = top_k(fixed.where("vec_id % 5 = 0"), fixed, 7).orderBy("query_id", "rank").collect()
     expected = []
     for q in range(0, 62, 5):
-        scores = sorted((-sum(a * b for a, b in zip(ints[q], w)), v) for v, w in ints.items() if v != q)
+        scores = sorted((-sum(a * b for a, b in zip(ints[q], r.weights)), r.vec_id) for r in rows if r.vec_id != q)
         expected += [(q, k + 1, v, -s) for k, (s, v) in enumerate(scores[:7])]
     assert [tuple(r) for r in found] == expected
     assert top_k(fixed.where("vec_id = 0"), fixed.where("vec_id < 3"), 7).count() == 2
     assert top_k(fixed.limit(0), fixed, 7).count() == 0
 
 
+def test_every_copy_of_a_candidate_has_a_rank(spark):
+    rows = spark.createDataFrame([(0, [1.0]), (0, [1.0]), (1, [3.0]), (1, [3.0]), (2, [2.0])], "vec_id long, embedding array<float>")
+    fixed = fixed_point(rows, 1)
+    found = top_k(fixed.where("vec_id = 0"), fixed, 3).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 1, 3), (0, 2, 1, 3), (0, 3, 2, 2)]
+
+
 def test_boundaries_are_the_best():
     lengths, counts = [1, 2, 3, 9, 10, 30, 31], [4, 1, 7, 2, 2, 5, 1]
 
