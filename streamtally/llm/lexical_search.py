@@ -27,6 +27,7 @@ from streamtally.llm.words import ALPHANUMERIC, hash_words, slices
 from streamtally.session import ship_package
 
 BLOCK_BYTES = 4 << 20
+BLOCKS_PER_FILE = 4
 TERMS_AT_ONCE = 1_000_000
 
 # A stratum's normaliser: SHORTEST for a text without length, 100 for one of average length.
@@ -60,7 +61,7 @@ def build_index(docs: DataFrame) -> DataFrame:
             yield from _block(part.column("doc_id").to_numpy(), *hash_words(part.column("text"), ALPHANUMERIC),
                               total_docs, total_terms)
 
-    return store(map_batches(texts, invert, INDEX), "lexical-index")
+    return store(map_batches(texts, invert, INDEX), "lexical-index", BLOCKS_PER_FILE)
 
 
 def search(index: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:

@@ -12,12 +12,14 @@ from pyspark.sql.types import StructType
 from streamtally.session import new_work_dir, ship_package
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """``df`` written as Parquet to the shared folder and read again.
 
     Cuts the lineage: a lost executor costs no more than the tasks it ran.
+    Tables with rows of several MB need a limit of ``rows_per_file``: Parquet
+    is written and read by numbers of rows, whatever their size.
     """
-    return _written(df, new_work_dir(df.sparkSession, name) + "/rows")
+    return _written(df, new_work_dir(df.sparkSession, name) + "/rows", rows_per_file)
 
 
 @contextmanager
@@ -30,8 +32,8 @@ def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], D
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+def _written(df: DataFrame, path: str, rows_per_file: int = 0) -> DataFrame:
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamtally.llm import lexical_search
 from streamtally.llm.lexical_search import build_index, search
@@ -57,6 +58,13 @@ def test_equals_a_loop_over_all_documents(spark, docs, monkeypatch, block_bytes,
     assert sorted(map(tuple, found.collect())) == ranked(docs, items, 5)
 
 
+def test_files_of_the_index_hold_few_blocks(spark, docs, monkeypatch):
+    monkeypatch.setattr(lexical_search, "BLOCK_BYTES", 3000)
+    index = build_index(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1))
+    sizes = [r["count"] for r in index.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) > 1 and max(sizes) <= lexical_search.BLOCKS_PER_FILE
+
+
 def test_empty_tables(spark, docs):
     none = spark.createDataFrame([], "doc_id long, text string")
     some = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
