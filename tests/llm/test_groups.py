@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.components import connected_components
 from streamtally.llm.minhash import band_shape
-from streamtally.llm.ngram_join import ngram_groups, one_of_each_group
+from streamtally.llm.ngram_join import _shared, ngram_groups, one_of_each_group
 from streamtally.llm.paragraph_dedup import repeated_paragraphs, without_repetitions
 from streamtally.llm.signature_tree import links
 
@@ -41,6 +41,17 @@ def test_groups_equal_brute_force(spark, rows, n, percent):
     assert {r.doc_id for r in one_of_each_group(docs, n, percent).collect()} == {i for i in sets if label[i] == i}
 
 
+def test_shared_shingles_of_all_kinds(spark):
+    rows = [(1, 0, [5, 6]), (2, 0, [5, 7]), (2, 0, [5, 7]), (3, 0, [8])]
+    table = spark.createDataFrame(rows, "set_id long, skip int, tokens array<long>")
+    nothing = table.limit(0)
+    for found in (_shared(table, nothing), _shared(nothing, table)):
+        assert sorted((r.set_id, r.key, r.uses, r.leader) for r in found.collect()) == [(1, 5, 3, 1), (2, 5, 3, 1)]
+    # Rare shingles cross the network once.
+    plan = _shared(nothing, table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [") == 1 and "SortMergeJoin" not in plan
+
+
 def test_groups_of_repeated_rows_and_missing_ids(spark):
     text = sentence(5, 50)
     docs = spark.createDataFrame([(2, text), (2, text), (1, text), (None, text), (2, "else")], "doc_id long, text string")
