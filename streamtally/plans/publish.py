@@ -16,6 +16,7 @@ from streamtally.functions.json_codec import parse_variant
 from streamtally.functions.timekeys import day_key, hour_key, instant_micros, seconds_between
 from streamtally.functions.tsv import EVENT_FIELDS, event_field_columns, split_line
 from streamtally.operators.ranking import position_within
+from streamtally.operators.routing import broadcast_if_small
 from streamtally.sources.tables import NEWS_LINES, PUBLISH_LOG, STREAM_RECORDS, read_table
 
 LINE_KEY = ["file_name", "line_no"]
@@ -272,7 +273,8 @@ def unlogged_records_with_payload(spark: SparkSession, sf_dir: str) -> DataFrame
     """Unlogged records (see :func:`unlogged_records`) with their payload."""
     log = publish_log(spark, sf_dir)
     records = read_table(spark, sf_dir, STREAM_RECORDS)
-    logged_streams = log.select("stream_name").distinct()
+    # A join by stream name would bring all records of a stream to one task.
+    logged_streams = broadcast_if_small(log.select("stream_name").distinct(), 100_000)
     once = (records.join(logged_streams, "stream_name", "left_semi").groupBy(*RECORD_KEY)
             .agg(F.min("partition_key").alias("partition_key"), F.min("data").alias("data"),
                  F.min("arrived_at").alias("arrived_at")))
