@@ -24,6 +24,7 @@ from streamtally.session import checkpoint_root
 
 
 BUCKET_ROWS = 200_000
+MAX_CUTS = 10_000_000
 
 
 def position_within(df: DataFrame, group_cols: list[str], order_cols: list[Column],
@@ -41,12 +42,14 @@ def position_within(df: DataFrame, group_cols: list[str], order_cols: list[Colum
     # the shared checkpoint folder rather than recompute its shuffles three times.
     checkpoint_root(df.sparkSession)
     keyed = df.withColumn("_bk", bucket_key.cast("double")).checkpoint(eager=True)
+    groups, largest = keyed.groupBy(*group_cols).count().agg(F.count("*"), F.max("count")).first()
     if buckets is None:
-        largest = keyed.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
-        buckets = max(64, -(-largest // BUCKET_ROWS))
+        buckets = max(64, -(-(largest or 0) // BUCKET_ROWS))
     fractions = [i / buckets for i in range(1, buckets)]
     cuts = keyed.groupBy(*group_cols).agg(
         F.percentile_approx("_bk", fractions, accuracy).alias("_cuts"))
+    if groups * buckets <= MAX_CUTS:  # a join by group would bring all rows of a group to one task
+        cuts = F.broadcast(cuts)
     bucketed = keyed.join(cuts, on=group_cols, how="left").withColumn(
         "_bucket", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col("_bk")))
     ).drop("_cuts", "_bk")

@@ -351,7 +351,7 @@ def positioned_records(records: DataFrame) -> DataFrame:
     once = unique_records(records).withColumnRenamed("read_at", "first_read_at")
     # Numbers of one shard share their first 20 or so digits: only their distance from the first one tells them apart as doubles.
     shard = ["stream_name", "shard_id"]
-    first = once.groupBy(*shard).agg(F.min(sequence_value()).alias("_first"))
+    first = broadcast_if_small(records.groupBy(*shard).agg(F.min(sequence_value()).alias("_first")), 100_000)
     ranked = position_within(once.join(first, shard), shard, [sequence_value()],
                              bucket_key=(sequence_value() - F.col("_first")).cast("double"))
     return ranked.select("stream_name", "shard_id", "sequence_number", "position", "partition_key", "data",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from bisect import bisect_right
 from collections import Counter
 from hashlib import md5
@@ -30,6 +31,17 @@ def test_position_within_matches_sorting(spark):
         assert [got[(g, v)] for v in vals] == list(range(1, len(vals) + 1))
 
 
+def test_no_join_gathers_a_group_in_one_task(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.range(300).select((F.col("id") % 2).alias("g"), F.col("id").alias("v"))
+        ranked = position_within(df, ["g"], [F.col("v")], bucket_key=F.col("v"))
+        plans = [x._jdf.queryExecution().executedPlan().toString() for x in (ranked, publish.unlogged_records(spark, small_dir))]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not re.search(r"SortMergeJoin \[(g|stream_name)#\d+L?\]", "".join(plans))
+
+
 def test_top_k_per_group_matches_full_sort(spark):
     rng = random.Random(5)
     rows = [(s, f"k{rng.randrange(300)}", rng.randrange(20)) for s in ["x", "y"] for _ in range(600)]
