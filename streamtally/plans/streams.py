@@ -21,6 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from streamtally.functions.timekeys import minute_key
 from streamtally.functions.tsv import EVENT_FIELDS, parse_events
 from streamtally.functions.json_codec import parse_variant, string_member
+from streamtally.operators.layout import spread
 from streamtally.sinks.callback import callback_sink
 from streamtally.sinks.console import console_sink
 from streamtally.sinks.tables import merge_batch, read_merged
@@ -193,7 +194,7 @@ def print_stream(spark: SparkSession, landing: str, schema: StructType, builder,
     rows = landing_stream(spark, landing, schema)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        built = builder(batch).persist()
+        built = builder(spread(batch)).persist()  # a landed file may be a single split
         console_sink(built)
         merge_batch(built, f"{work}/printed", batch_id)
         built.unpersist()
