@@ -188,3 +188,11 @@ def test_printing_an_empty_landing_folder_returns_no_rows(spark):
     schema = spark.createDataFrame([], "key string, ts timestamp").schema
     got = streams.print_stream(spark, folder, schema, lambda df: df.select("key", F.lit(1).alias("one")), fresh_dir())
     assert got.count() == 0 and got.columns == ["key", "one"]
+
+
+def test_a_landed_file_is_printed_on_several_cores(spark):
+    from pyspark.sql import functions as F
+    folder = land_batches([_rows("a", list(range(200)))], KT)
+    got = streams.print_stream(spark, folder, _spark_schema(spark, folder),
+                               lambda df: df.select("key", F.spark_partition_id().alias("part")), fresh_dir())
+    assert got.count() == 200 and got.select("part").distinct().count() > 1
