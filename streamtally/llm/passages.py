@@ -63,7 +63,8 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame
     cuts = store(repeated_passages(docs, min_words).where("repeated").groupBy(F.col("doc_id").alias("__doc")).agg(
         F.collect_list(F.array("first_word", F.col("first_word") + F.col("n_words"))).alias("__cut")), "cuts")
     unsure, untouched = split_by_likely_partner(docs, "doc_id", cuts.select("__doc"))
-    joined = unsure.join(cuts, F.col("doc_id") == F.col("__doc"), "left").drop("__doc")
+    # The shuffle ends the filter's tasks: after a broadcast, each task would need a second Python worker for the cuts.
+    joined = unsure.join(cuts.hint("merge"), F.col("doc_id") == F.col("__doc"), "left").drop("__doc")
     left = map_batches(joined, _without_words, StructType(joined.schema.fields))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.col("__cut").isNull(), F.col("n_chars")).otherwise(F.length("text")))

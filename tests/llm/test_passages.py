@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from streamtally.llm.passages import repeated_passages, without_repeated_passages
 
 from .texts import ODD_TEXTS, sentence
@@ -62,3 +64,22 @@ def test_a_text_that_repeats_itself_keeps_its_first_part(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages(docs).count() == without_repeated_passages(docs).count() == 0
+
+
+def python_workers(plan: str) -> int:
+    """The most Python workers that one task of a printed plan needs at a time."""
+    above, most = [], 0
+    for line in plan.splitlines():
+        indent, name = re.match(r"([ :+-]*)(?:\*\(\d+\) )?(\w*)", line).groups()
+        above = [(depth, workers) for depth, workers in above if depth < len(indent)]
+        workers = 0 if name.endswith("Exchange") else (above[-1][1] if above else 0) + (name == "MapInArrow")
+        above.append((len(indent), workers))
+        most = max(most, workers)
+    return most
+
+
+def test_cutting_needs_one_python_worker_a_task(spark, capsys):
+    passage = sentence(1, 60)
+    docs = spark.createDataFrame([(k, f"{sentence(10 + k, 20)} {passage}") for k in range(4)], "doc_id long, text string")
+    without_repeated_passages(docs).explain()
+    assert python_workers(capsys.readouterr().out) == 1
