@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.llm.hash_filter import FILTER_BITS, occurring
+from streamtally.llm.hash_filter import may_occur, shared_filter
 from streamtally.llm.tables import map_batches, store
 from streamtally.llm.words import ALPHANUMERIC, hash_spans, hash_words, lower, shingles, slices, text_bytes, word_spans
 
@@ -55,13 +55,13 @@ def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _windows(batch: pa.RecordBatch, key: str, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """A row per window: its text's key, place, hash and the values in it; ``wanted`` marks the hashes to keep."""
+    """A row per window: its text's key, place, hash and the values in it; ``wanted`` is a filter of the hashes to keep."""
     for part in slices(batch, "text"):
         words, values, bounds = templates(part.column("text"))
         hashes, ends, first = shingles(words, bounds, WINDOW_WORDS)
         owner = np.repeat(np.arange(len(bounds) - 1), np.diff(ends))
         if wanted is not None:
-            kept = np.flatnonzero(wanted[hashes % np.uint64(FILTER_BITS)])
+            kept = np.flatnonzero(may_occur(wanted, hashes))
             hashes, owner, first = hashes[kept], owner[kept], first[kept]
         within = first[:, None] + np.arange(WINDOW_WORDS)
         inside = within < bounds[owner + 1][:, None]
@@ -88,7 +88,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 50) ->
     items = store(map_batches(
         benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct(),
         lambda batch: _windows(batch, "item_id", None), "item_id long, place int, window long, values array<long>"), "items")
-    wanted = docs.sparkSession.sparkContext.broadcast(occurring(items.select("window")))
+    wanted = shared_filter(items.select("window"))
     found = map_batches(
         docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text"),
         lambda batch: _windows(batch, "doc_id", wanted.value), "doc_id long, place int, window long, values array<long>")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.llm.tables import map_batches, store
+from streamtally.llm.tables import map_batches, passing_tables
 from streamtally.llm.words import NOT_SPACE, hash_spans, hash_words, lower, mix, shingles, slices, text_bytes, word_spans
 
 FEATURES = 1 << 16
@@ -187,9 +187,6 @@ def abusive_words(docs: DataFrame, labels: DataFrame) -> np.ndarray:
         return NO_WORDS
     total = F.when(F.col("toxic"), totals[True]).otherwise(totals.get(False, 1))
     sample = marked.where(F.pmod(F.xxhash64("doc_id"), total) < LABELLED_TEXTS)
-    # At most about twice LABELLED_TEXTS short rows, so the texts stay where they are read.
-    chosen = store(docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long"), "text").join(F.broadcast(sample), "doc_id")
-                   .groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled-texts")
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for part in slices(batch, "text", SLICE_BYTES):
@@ -203,12 +200,16 @@ def abusive_words(docs: DataFrame, labels: DataFrame) -> np.ndarray:
                 "word": found.view(np.int64), "toxic": np.bincount(place[in_toxic], minlength=len(found)),
                 "clean": np.bincount(place[~in_toxic], minlength=len(found))})
 
-    counted = map_batches(chosen, count, "word long, toxic long, clean long").groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     # How many texts of each kind a chosen one stands for.
     per_toxic, per_clean = (max(1, totals.get(kind, 0) / LABELLED_TEXTS) for kind in (True, False))
-    words = counted.where((F.col("toxic") >= LEAST_TOXIC) & (F.col("clean") * per_clean <= MOST_CLEAN * F.col("toxic") * per_toxic))
-    return np.sort(words.select("word").toArrow().column("word").to_numpy().view(np.uint64))
+    with passing_tables(docs.sparkSession) as keep:
+        # At most about twice LABELLED_TEXTS short rows, so the texts stay where they are read.
+        chosen = keep(docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long"), "text").join(F.broadcast(sample), "doc_id")
+                      .groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled-texts")
+        counted = map_batches(chosen, count, "word long, toxic long, clean long").groupBy("word").agg(
+            F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        words = counted.where((F.col("toxic") >= LEAST_TOXIC) & (F.col("clean") * per_clean <= MOST_CLEAN * F.col("toxic") * per_toxic))
+        return np.sort(words.select("word").toArrow().column("word").to_numpy().view(np.uint64))
 
 
 def learn_quality(docs: DataFrame, learned_words: np.ndarray = NO_WORDS) -> np.ndarray:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from streamtally.llm.components import connected_components
+from streamtally.llm.components import _to_smallest, connected_components
 from streamtally.llm.minhash import band_shape
 from streamtally.llm.ngram_join import _shared, ngram_groups, one_of_each_group
 from streamtally.llm.paragraph_dedup import repeated_paragraphs, without_repetitions
@@ -71,6 +71,13 @@ def test_components_of_chains_loops_and_nulls(spark):
     assert found == {**{k: 0 for k in range(41)}, 60: 60, 61: 60}
 
 
+def test_a_step_of_components_reads_the_joined_edges_once(spark):
+    edges = spark.createDataFrame([(5, 2), (5, 3), (9, 5), (7, 6)], "a long, b long")
+    moved = _to_smallest(edges, F.lit(True))
+    assert sorted(map(tuple, moved.collect())) == [(3, 2), (5, 2), (7, 6), (9, 5)]
+    assert "Union" not in moved._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tree_links_what_brute_force_links():
     rng = np.random.default_rng(7)
     base = [rng.integers(0, 2 ** 64, n, dtype=np.uint64) for n in (3, 20, 60, 200)]

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from streamtally.llm import near_duplicates as module
-from streamtally.llm.hash_filter import occurring
+from streamtally.llm.hash_filter import FILTER_BITS, occurring, split_by_likely_partner
 from streamtally.llm.near_duplicates import links_by_sketch, near_duplicates, odd_sketches
 
 from .texts import ODD_TEXTS, changed, components, sentence, shingle_set
@@ -64,3 +65,14 @@ def test_filter_holds_every_value(spark):
     values = [0, 1, -1, 7, 32767, 32768, (1 << 24) + 5, -(1 << 40), 2 ** 63 - 1]
     found = occurring(spark.createDataFrame([(v,) for v in values], "value long"))
     assert sorted(np.flatnonzero(found).tolist()) == sorted({v % (1 << 24) for v in values})
+
+
+def test_filter_ships_a_bit_for_each_remainder(spark, monkeypatch):
+    sizes, ship = [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda self, value: sizes.append(value.nbytes) or ship(self, value))
+    values = [0, 1, -1, 7, 32767, 32768, (1 << 24) + 5, -(1 << 40) + 9, 2 ** 63 - 1]
+    docs = spark.createDataFrame([(v,) for v in [*values, None, 2, 8, 6, 10, 32766, 1 << 23]], "doc_id long")
+    likely, others = split_by_likely_partner(docs, "doc_id", spark.createDataFrame([(v,) for v in values], "value long"))
+    assert sorted(r.doc_id for r in likely.collect()) == sorted(values)
+    assert sorted(str(r.doc_id) for r in others.collect()) == sorted(map(str, [None, 2, 8, 6, 10, 32766, 1 << 23]))
+    assert sizes == [FILTER_BITS // 8]

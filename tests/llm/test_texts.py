@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import re
 import zlib
@@ -19,6 +20,8 @@ from streamtally.llm.license_scan import scan_licenses
 from streamtally.llm.license_templates import LICENSE_TEMPLATES
 from streamtally.llm.quality import abusive_words, accepted_documents, learn_quality, score_quality
 from streamtally.llm.token_shards import BLOCKS, Block, Encoder, read_token_index, write_token_shards
+from streamtally.llm.words import hash_words
+from streamtally.session import checkpoint_root
 
 from .texts import ODD_TEXTS, changed, sentence
 
@@ -153,6 +156,16 @@ def test_abuse_is_found_in_every_language(spark, small_dir):
     assert len(abusive_words(docs, labels.limit(0))) == 0
 
 
+def test_learning_words_leaves_no_copies_of_texts(spark):
+    def files():
+        return set(glob.glob(checkpoint_root(spark).removeprefix("file:") + "/streamtally/**/*.parquet", recursive=True))
+
+    before = files()
+    docs = table(spark, [f"{sentence(k, 20)} {'marked' if k < 4 else 'plain'}" for k in range(12)])
+    words = abusive_words(docs, docs.select("doc_id", (F.col("doc_id") < 4).cast("int").alias("toxic")))
+    assert hash_words(pa.array(["marked"]))[0][0] in words and files() == before
+
+
 ITEM = "In 2019 the farmer Miller bought 12 kg of apples from Jones and sold 7 kg of them in town for 30 dollars."
 
 
