@@ -54,40 +54,27 @@ def routing_hash_hex(partition_key: Column) -> Column:
     return F.md5(partition_key.cast("string"))
 
 
-# Powers of two of the four 32-bit limbs of a 128-bit number, each split as
-# (power div 10**19, power mod 10**19): 2**96, 2**64, 2**32 and 1.
-_LIMB_POWERS = [
-    (7922816251, 4264337593543950336),
-    (1, 8446744073709551616),
-    (0, 4294967296),
-    (0, 1),
-]
-_TEN19 = 10 ** 19
+# Powers of two of the four 32-bit limbs of a 128-bit number (2**96, 2**64, 2**32 and 1),
+# each in groups of nine decimal digits, the lowest group first.
+_LIMB_POWERS = [[2 ** bits // 10 ** (9 * group) % 10 ** 9 for group in range(4)] for bits in (96, 64, 32, 0)]
 
 
 def hex_to_decimal(hex_text: Column) -> Column:
     """32 hex digits (a 128-bit unsigned number) as decimal text, exactly, on the JVM.
 
-    The number is sum(limb_k * P_k) over its four 32-bit limbs.  With
-    P_k = D_k * 10**19 + M_k it is Q * 10**19 + R where
-    S = sum(limb_k * M_k), R = S mod 10**19 and Q = sum(limb_k * D_k) + S div 10**19;
-    every intermediate fits a DECIMAL(38, 0).
+    The number is the sum of its 32-bit limbs times their powers of two, added
+    up by groups of nine decimal digits, with a carry from group to group.  No
+    sum exceeds 7 * 10**18, so BIGINT holds them all; DECIMAL arithmetic takes
+    several times as long.
     """
-    limbs = [F.conv(F.substring(hex_text, 8 * k + 1, 8), 16, 10).cast("decimal(10,0)") for k in range(4)]
-    small = None
-    high = None
-    for limb, (d, m) in zip(limbs, _LIMB_POWERS):
-        term = limb * F.lit(str(m)).cast("decimal(20,0)")
-        small = term if small is None else small + term
-        if d:
-            hterm = limb * F.lit(str(d)).cast("decimal(10,0)")
-            high = hterm if high is None else high + hterm
-    ten19 = F.lit(str(_TEN19)).cast("decimal(20,0)")
-    rest = (small % ten19).cast("decimal(20,0)")
-    carry = F.floor(small / ten19).cast("decimal(20,0)")
-    top = (high + carry).cast("decimal(38,0)")
-    return F.when(top > 0, F.concat(top.cast("string"), F.lpad(rest.cast("string"), 19, "0"))) \
-        .otherwise(rest.cast("string"))
+    limbs = [F.conv(F.substring(hex_text, 8 * k + 1, 8), 16, 10).cast("bigint") for k in range(4)]
+    carry, groups = F.lit(0), []
+    for group in range(4):
+        total = sum((limb * power[group] for limb, power in zip(limbs, _LIMB_POWERS) if power[group]), carry)
+        groups.insert(0, F.lpad((total % 10 ** 9).cast("string"), 9, "0"))
+        carry = F.call_function("div", total, F.lit(10 ** 9))
+    digits = F.ltrim(F.concat(carry.cast("string"), *groups), F.lit("0"))
+    return F.when(digits == "", "0").otherwise(digits)
 
 
 @F.pandas_udf(StringType())

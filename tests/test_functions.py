@@ -133,6 +133,16 @@ def test_hash_hex_to_decimal_is_exact(spark):
     assert all(r.d == str(int(r.h, 16)) for r in got)
 
 
+def test_hash_hex_to_decimal_needs_no_decimal_arithmetic(spark):
+    from streamtally.functions.hashing import hex_to_decimal
+    # Texts made up for the test: a missing one, too short ones and one without hex digits.
+    df = spark.createDataFrame([(None,), ("",), ("12",), ("z" * 32,), ("0" * 24 + "3b9aca00",)], "h string").select(
+        "h", hex_to_decimal(F.col("h")).alias("d"))
+    assert {r.h: r.d for r in df.collect()} == {
+        None: None, "": None, "12": None, "z" * 32: "0", "0" * 24 + "3b9aca00": "1000000000"}
+    assert "decimal(" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_payload_comparison_is_exact(spark):
     from streamtally.plans.publish import payload_matches_line
     # Payloads made up for the test, against the line "a<TAB>b<TAB>c".
