@@ -18,26 +18,42 @@ from pyspark.sql import DataFrame
 from streamtally.session import ship_package
 
 
+# The tasks of an executor print through one pipe, which never mixes up writes of at most so many bytes.
+_WHOLE_BYTES = 4096
+
+
 def _plain(v):
+    """What JSON has no type for, as text."""
     if isinstance(v, (_dt.datetime, _dt.date)):
         return v.isoformat()
     if isinstance(v, decimal.Decimal):
         return str(v)
     if isinstance(v, (bytes, bytearray)):
         return v.hex()
-    return v
+    raise TypeError(f"a value of type {type(v).__name__} can't be printed as JSON")
+
+
+_encode = json.JSONEncoder(ensure_ascii=False, default=_plain).encode
 
 
 def format_row(row) -> str:
     """One row as a JSON line, keys in column order, values in full."""
-    return json.dumps({k: _plain(v) for k, v in row.asDict().items()}, ensure_ascii=False)
+    return _encode(row.asDict())
 
 
 def _print_partition(rows) -> None:
-    out = sys.stdout
+    """Prints several lines with each write, since a worker's output has no buffer."""
+    lines, size = [], 0
     for row in rows:
-        out.write(format_row(row) + "\n")
-    out.flush()
+        line = format_row(row) + "\n"
+        length = len(line.encode("utf-8", "surrogatepass"))
+        if lines and size + length > _WHOLE_BYTES:
+            sys.stdout.write("".join(lines))
+            lines, size = [], 0
+        lines.append(line)
+        size += length
+    sys.stdout.write("".join(lines))
+    sys.stdout.flush()
 
 
 def console_sink(df: DataFrame, checkpoint: str | None = None):

@@ -55,6 +55,30 @@ def test_console_lines_keep_values_whole():
     assert json.loads(format_row(Row(a=long, b=None))) == {"a": long, "b": None}
 
 
+def test_console_prints_several_whole_lines_with_each_write(monkeypatch):
+    from datetime import date, datetime
+    from decimal import Decimal
+    from pyspark.sql import Row
+    from streamtally.sinks import console
+
+    class Output(list):
+        write = list.append
+
+        def flush(self):
+            pass
+
+    rows = [Row(id=i, text="é" * (3000 if i == 50 else 40), none=None, at=datetime(2026, 3, 3, 6, 29, 48, 5), day=date(2026, 3, 3),
+                price=Decimal("1.50"), raw=bytearray(b"\x00\xff"), parts=[1, 2]) for i in range(100)]
+    monkeypatch.setattr(console.sys, "stdout", out := Output())
+    console._print_partition(iter(rows))
+    console._print_partition(iter([]))
+    assert "".join(out).splitlines() == [
+        f'{{"id": {r.id}, "text": "{r.text}", "none": null, "at": "2026-03-03T06:29:48.000005", "day": "2026-03-03", '
+        '"price": "1.50", "raw": "00ff", "parts": [1, 2]}' for r in rows]
+    assert len(out) < 20
+    assert all(text.endswith("\n") and (len(text.encode()) <= 4096 or text.count("\n") == 1) for text in out if text)
+
+
 PRINT_ROWS = """
 from streamtally.session import build_session
 from streamtally.sinks.console import console_sink
