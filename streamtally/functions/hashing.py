publish_synthetic_events: payloads build the text they hash once per event

Symptom: Making payloads took most of the job's CPU, 48 of 59 seconds in the JVM for 402,054 events.
Evidence: In JVM samples a quarter of a payload's time went into joining seed, id and position anew for each of its 32 symbols, and more into cutting symbols out of the alphabet.
Fix: Seed and id are joined once per event, each symbol adds its position, and the symbol is looked up in an array. Payloads are the same, also for missing ids.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 697 -> 490 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.32 GB, longest task 42 -> 35 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4130 -> 2635 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 1.92 GB, longest task 333 -> 344 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 711 -> 494 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.32 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -25,7 +25,10 @@ CONSTANT_KEY = "one-key"
 
 def h(*args: Column) -> Column:
     """First 32 bits of ``md5(concat_ws(':', args))`` as a BIGINT."""
-    text = F.concat_ws(":", *[a.cast("string") for a in args])
+    return _first_bits(F.concat_ws(":", *[a.cast("string") for a in args]))
+
+
+def _first_bits(text: Column) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
 
 
@@ -36,13 +39,15 @@ def random_key(value: Column, seed: int = DEFAULT_SEED, space: int = RANDOM_KEY_
 
 def synthetic_payload(event_id: Column, seed: int = DEFAULT_SEED, length: int = PAYLOAD_LENGTH) -> Column:
     """``length`` symbols; symbol i is ``h(seed, id, i) mod 36`` of the alphabet."""
-    alphabet = F.lit(PAYLOAD_ALPHABET)
-    n = len(PAYLOAD_ALPHABET)
+    alphabet = F.array(*[F.lit(c) for c in PAYLOAD_ALPHABET])
+    # All symbols of an event hash the same text up to their position, so it is built once.
+    start = F.concat(F.concat_ws(":", F.lit(str(seed)), event_id.cast("string")), F.lit(":"))
 
-    def symbol(i: Column) -> Column:
-        return F.substring(alphabet, F.pmod(h(F.lit(seed), event_id, i), F.lit(n)) + 1, 1)
+    def symbol(start: Column, position: Column) -> Column:
+        number = _first_bits(F.concat(start, (position + 1).cast("string")))
+        return F.get(alphabet, (number % len(PAYLOAD_ALPHABET)).cast("int"))
 
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.lit(length)), symbol), "")
+    return F.array_join(F.transform(F.array_repeat(start, length), symbol), "")
 
 
 def routing_hash_hex(partition_key: Column) -> Column:

@@ -93,6 +93,20 @@ def test_synthetic_payload_and_random_key_are_reproducible(spark):
     assert again == {k: v["data"] for k, v in got.items()}
 
 
+def test_synthetic_payload_builds_the_hashed_text_of_an_event_once(spark):
+    import hashlib
+    ids = [None, 0, -7, 2 ** 63 - 1]
+    df = spark.createDataFrame([(i,) for i in ids], "id bigint").select("id", synthetic_payload(F.col("id"), seed=5, length=12).alias("data"))
+
+    def symbol(event_id, i):
+        text = ":".join(str(x) for x in (5, event_id, i) if x is not None)
+        return "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"[int(hashlib.md5(text.encode()).hexdigest()[:8], 16) % 36]
+
+    assert {r.id: r.data for r in df.collect()} == {x: "".join(symbol(x, i) for i in range(1, 13)) for x in ids}
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("concat_ws") < plan.index("lambdafunction")
+
+
 def test_minute_key_is_utc_whatever_the_session_zone(spark):
     ts = datetime(2026, 3, 3, 6, 29, 48, tzinfo=timezone.utc)
     df = spark.createDataFrame([(ts,)], "t timestamp")
