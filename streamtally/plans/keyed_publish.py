publish_synthetic_events: events are built once, not for publishing and again for the result

Symptom: The payloads of all events were computed twice in each run.
Evidence: The stage that publishes and the one that writes the returned rows took 12 and 15 s of JVM CPU for 402,054 events, nearly all of it for payloads of 32 hashes each.
Fix: Run, id and payload are stored once in the run's work folder; publishing and the returned rows both read them there. The rows are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 697 -> 490 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.32 GB, longest task 42 -> 35 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4130 -> 2635 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 1.92 GB, longest task 333 -> 344 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 711 -> 494 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.32 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -12,6 +12,8 @@ from streamtally.functions.hashing import synthetic_payload
 from streamtally.functions.json_codec import encode_json
 from streamtally.functions.tsv import EVENT_FIELDS, parse_events
 from streamtally.sinks.keyed_stream import publish_keyed, publish_with_log, route_events, split_by_key, wait_until_active
+from streamtally.session import new_work_dir
+from streamtally.sinks.tables import read_stored, write_table
 from streamtally.sources.keyed_stream import StreamServiceError
 
 NEWS_STREAM = "news-events"
@@ -33,8 +35,16 @@ def publish_event_lines(lines: DataFrame, shards: DataFrame, client_factory: Cal
 
 
 def publish_counter_events(ticks: DataFrame, shards: DataFrame, client_factory: Callable, batch_id: int) -> DataFrame:
-    """Turn counter values into synthetic events and publish them, routed by id, to the random stream."""
+    """Turn counter values into synthetic events and publish them, routed by id, to the random stream.
+
+    A payload takes 32 hashes, far more work than reading it back, so the
+    events are stored once for both publishing and the returned rows.
+    """
+    spark = ticks.sparkSession
+    path = new_work_dir(spark, "publish_counter_events")
     events = ticks.select("run_id", F.col("value").alias("id"), synthetic_payload(F.col("value")).alias("data"))
+    write_table(events, path)
+    events = read_stored(spark, path, events.schema)
     routed = route_events(events, F.col("id"), F.to_json(F.struct("id", "data")), RANDOM_STREAM, shards).select(
         "run_id", "partition_key", "hash_key", "value", "shard_id")
     publish_keyed(routed, client_factory, RANDOM_STREAM, batch_id)

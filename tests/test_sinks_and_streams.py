@@ -162,6 +162,21 @@ def test_publish_then_read_every_shard_children_after_parents(spark):
     assert {k: v for k, v in by_shard.items() if k != "shardId-0"} == expected
 
 
+def test_counter_events_are_built_once_and_returned_as_published(spark):
+    from streamtally.plans.keyed_publish import RANDOM_STREAM, publish_counter_events
+    root = fresh_dir()
+    shards = _shard_map(spark).withColumn("stream_name", F.lit(RANDOM_STREAM))
+    FolderStream(root).create_stream(RANDOM_STREAM, shard_dicts(shards))
+    # Ticks made up for the test: one comes twice, one has no run.
+    ticks = spark.createDataFrame([(1, 0), (1, 1), (1, 1), (None, 0)], "run_id bigint, value bigint")
+    returned = publish_counter_events(ticks, shards, lambda: FolderStream(root), batch_id=0)
+    assert "lambda" not in returned._jdf.queryExecution().optimizedPlan().toString()
+    rows = returned.collect()
+    assert sorted((r.run_id or 0, r.partition_key) for r in rows) == [(0, "0"), (1, "0"), (1, "1"), (1, "1")]
+    published = [r for s in FolderStream(root).shards(RANDOM_STREAM) for r in FolderStream(root).read(RANDOM_STREAM, s["shard_id"], None, None)]
+    assert sorted(r["data"] for r in published) == sorted(r.value for r in rows)
+
+
 def test_failing_publish_fails_the_job_with_its_cause(spark):
     class Broken(FolderStream):
         def put_records(self, *a, **k):
