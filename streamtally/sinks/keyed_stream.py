@@ -66,7 +66,8 @@ def wait_until_active(client, stream: str, timeout_s: float = 60.0, poll_s: floa
 
 def split_by_key(events: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
     """(events with a routing key, events without one plus a ``rejected`` message)."""
-    has_key = key.isNotNull() & (key.cast("string") != "")
+    # Each mention of the key in a filter computes it anew (a line is split for it), so accepting names it once.
+    has_key = key.cast("string") != ""
     accepted = events.where(has_key)
     rejected = events.where(~has_key | key.isNull()).withColumn(
         "rejected", F.lit("no routing key: the partition key field is missing or empty"))

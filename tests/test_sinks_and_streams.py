@@ -162,6 +162,18 @@ def test_publish_then_read_every_shard_children_after_parents(spark):
     assert {k: v for k, v in by_shard.items() if k != "shardId-0"} == expected
 
 
+def test_events_with_a_key_are_found_with_one_more_split_of_the_line(spark):
+    from streamtally.functions.tsv import parse_events
+    from streamtally.sinks.keyed_stream import split_by_key
+    # Lines made up for the test: two with a third field, one where it is empty, one without it, an empty and a missing one.
+    lines = [(1, "a\tb\tc\td"), (2, "a\tb\t "), (3, "a\tb\t\td"), (4, "a\tb"), (5, ""), (6, None)]
+    events = parse_events(spark.createDataFrame(lines, "n int, line string").repartition(2), keep=["n"])
+    accepted, rejected = split_by_key(events, F.col("Target"))
+    assert sorted((r.n, r.Target) for r in accepted.collect()) == [(1, "c"), (2, " ")]
+    assert sorted(r.n for r in rejected.collect()) == [3, 4, 5, 6]
+    assert accepted._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2
+
+
 def test_counter_events_are_built_once_and_returned_as_published(spark):
     from streamtally.plans.keyed_publish import RANDOM_STREAM, publish_counter_events
     root = fresh_dir()
